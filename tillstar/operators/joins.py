@@ -1,0 +1,26 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a lookup side may have to be broadcast. A lookup
+# row here is a few short columns, so this stays well under executor memory.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str] | str,
+                how: str = "left", lookup_rows: int | None = None,
+                limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Joins ``rows`` to a lookup table.
+
+    The lookup side is broadcast when its row count (given, or counted here)
+    is within ``limit``; beyond that the join is a shuffle join, which
+    adaptive execution can still split for skewed keys.
+    """
+    n = lookup.count() if lookup_rows is None else lookup_rows
+    side = F.broadcast(lookup) if n <= limit else lookup
+    return rows.join(side, on, how)
