@@ -28,6 +28,7 @@ class Dimension:
 
     df: DataFrame
     rows: int
+    added: DataFrame | None = None  # rows this load appended (all on a first load)
 
 
 def fill_natural_keys(df: DataFrame, columns: Sequence[str], text: str = UNKNOWN,
@@ -79,14 +80,15 @@ def merge_dimension(candidates: DataFrame, natural_key: Sequence[str], key: str,
     """
     if existing is None:
         numbered, n = number_rows(candidates, natural_key, key)
-        return Dimension(materialize(numbered.select(*columns)), n)
+        dim = materialize(numbered.select(*columns))
+        return Dimension(dim, n, dim)
     existing = existing.select(*columns)
     new = candidates.join(existing.select(*natural_key), list(natural_key), "left_anti")
     stats = existing.agg(F.max(key).alias("m"), F.count(F.lit(1)).alias("n")).first()
     offset = int(stats["m"] or 0)
     numbered, n = number_rows(new, natural_key, key, offset)
-    merged = existing.unionByName(numbered.select(*columns))
-    return Dimension(materialize(merged), int(stats["n"]) + n)
+    added = materialize(numbered.select(*columns))
+    return Dimension(existing.unionByName(added), int(stats["n"]) + n, added)
 
 
 def dim_customer(rows: DataFrame, existing: DataFrame | None = None) -> Dimension:
@@ -138,14 +140,16 @@ def dim_date(rows: DataFrame, existing: DataFrame | None = None,
     hi = F.when(none, end).otherwise(F.col("hi"))
     days = bounds.select(F.explode(F.sequence(lo, hi, F.expr("interval 1 day"))).alias("date"))
     cal = calendar_rows(days)
-    if existing is not None:
-        existing = existing.select(
-            F.col("date_key").cast("int").alias("date_key"), "date", "year", "month", "day",
-            "day_of_week")
-        cal = existing.unionByName(cal.join(existing.select("date"), "date", "left_anti")
-                                   .select(*DATE_COLUMNS))
-    cal = materialize(cal.select(*DATE_COLUMNS))
-    return Dimension(cal, cal.count())
+    if existing is None:
+        cal = materialize(cal.select(*DATE_COLUMNS))
+        return Dimension(cal, cal.count(), cal)
+    existing = existing.select(
+        F.col("date_key").cast("int").alias("date_key"), "date", "year", "month", "day",
+        "day_of_week")
+    added = materialize(cal.join(existing.select("date"), "date", "left_anti")
+                        .select(*DATE_COLUMNS))
+    merged = existing.unionByName(added)
+    return Dimension(merged, existing.count() + added.count(), added)
 
 
 def empty_like(spark, schema: T.StructType) -> DataFrame:

@@ -24,11 +24,15 @@ from tillstar.operators.dimensions import merge_dimension, customer_candidates
 from tillstar.plans.silver import (
     PriorState, accepted_only, bronze_from_raw, monthly_sales, run_silver, tag_rows,
 )
+from tillstar.plans.bronze import Warehouse
+from tillstar.plans.pipeline import silver_job
 from tillstar.schema import CONTRACT_COLUMNS, CUSTOMER_COLUMNS, INT_COLUMNS
-from tillstar.session import run_timestamp
+from tillstar.session import run_timestamp, scratch_folder, use_utc
+from tillstar.sources import landing, tables
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    use_utc(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -386,3 +390,109 @@ def top_products_by_revenue(spark, tables_dir):
 
 def bottom_products_by_revenue(spark, tables_dir):
     return reports.bottom_products_by_revenue(_star(spark, tables_dir))
+
+
+# ---------------------------------------------------------- landing files
+
+def _landing_files(spark, tables_dir) -> DataFrame:
+    return read_table(spark, tables_dir, "landing_files")
+
+
+def filename_gate(spark, tables_dir):
+    return landing.filename_gate(_landing_files(spark, tables_dir))
+
+
+def normalize_headers(spark, tables_dir):
+    return landing.normalize_headers(_landing_files(spark, tables_dir))
+
+
+def schema_drift_check(spark, tables_dir):
+    return landing.schema_drift_check(_landing_files(spark, tables_dir))
+
+
+def incremental_files(spark, tables_dir):
+    return landing.incremental_files(_landing_files(spark, tables_dir),
+                                     read_table(spark, tables_dir, "ingest_ledger"))
+
+
+def skip_empty_files(spark, tables_dir):
+    """CSV files directly in landing/ with a header and no data line."""
+    files = _landing_files(spark, tables_dir)
+    csv = files.where(landing.in_folder(F.col("file_path"))
+                      & F.col("file_name").endswith(".csv") & F.col("header").isNotNull())
+    loaded = raw_rows(spark, tables_dir).select(F.col("source_file").alias("file_path"))
+    return csv.join(loaded, "file_path", "left_anti").select("file_path")
+
+
+def add_missing_columns(spark, tables_dir):
+    """Rows of valid-named landing files whose header lacks contract columns,
+    padded: present columns typed as declared, absent ones typed nulls."""
+    files = _landing_files(spark, tables_dir)
+    names = landing.header_columns(F.col("header"))
+    drift = landing.schema_drift(names)
+    lacking = files.where(landing.in_folder(F.col("file_path"))
+                          & landing.valid_file_name(F.col("file_name"))
+                          & F.col("header").isNotNull()
+                          & (F.size(drift["missing"]) > 0)).select(
+        F.col("file_path").alias("source_file"), names.alias("_names"))
+    rows = raw_rows(spark, tables_dir).join(lacking, "source_file")
+    present = rows.select(*LINEAGE, *[
+        F.when(F.array_contains("_names", c), F.col(c)).alias(c) for c in CONTRACT_COLUMNS])
+    return ops_bronze.add_missing_columns(present, LINEAGE)
+
+
+# ------------------------------------------------------------------ sinks
+
+def _warehouse(spark) -> Warehouse:
+    return Warehouse(scratch_folder(spark, "warehouse"))
+
+
+def _silver_job(spark, tables_dir, warehouse: Warehouse, batch_id: str = "retail_rows"):
+    return silver_job(spark, bronze_rows(spark, tables_dir), warehouse, batch_id)
+
+
+def silver_build(spark, tables_dir):
+    """Runs the Silver job into a fresh warehouse; returns the fact table
+    read back from storage."""
+    wh = _warehouse(spark)
+    result = _silver_job(spark, tables_dir, wh)
+    return spark.read.parquet(result.fact_path)
+
+
+def silver_build_rerun(spark, tables_dir):
+    """Runs the Silver job twice on the same batch; returns the reject store
+    after the second run (transaction_id, error_reason)."""
+    wh = _warehouse(spark)
+    _silver_job(spark, tables_dir, wh)
+    _silver_job(spark, tables_dir, wh)
+    return spark.read.parquet(wh.path("quarantine/rows")).select("transaction_id", "error_reason")
+
+
+def quarantine_sink(spark, tables_dir):
+    wh = _warehouse(spark)
+    _silver_job(spark, tables_dir, wh)
+    return spark.read.parquet(wh.path("quarantine/rows")).select("transaction_id", "error_reason")
+
+
+def error_records_json(spark, tables_dir):
+    wh = _warehouse(spark)
+    _silver_job(spark, tables_dir, wh)
+    return spark.read.parquet(wh.path("silver_errors")).select(
+        "transaction_id", "row_json", "error_reason")
+
+
+def create_or_append(spark, tables_dir):
+    """First load creates the fact table, an empty load changes nothing,
+    a third load appends the same rows again."""
+    fact = silver_run(spark, tables_dir).fact
+    target = f"{scratch_folder(spark, 'fact')}/silver_retail"
+    tables.create_or_append(fact, target)
+    tables.create_or_append(fact.limit(0), target)
+    tables.create_or_append(fact, target)
+    return spark.read.parquet(target)
+
+
+def dq_report_sink(spark, tables_dir):
+    wh = _warehouse(spark)
+    _silver_job(spark, tables_dir, wh)
+    return spark.read.parquet(wh.path("dq_report"))

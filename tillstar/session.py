@@ -42,3 +42,10 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 def run_timestamp() -> _dt.datetime:
     """The current UTC time, used as one run timestamp for every row."""
     return _dt.datetime.now(_dt.timezone.utc)
+
+
+def use_utc(spark: SparkSession) -> None:
+    """Pins the session time zone to UTC: transaction times carry no zone
+    and are read as UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
