@@ -21,6 +21,18 @@ DATE_LAYOUTS = (
     "yyyy/M/d",
 )
 
+# The text shape each layout can accept. A layout is only tried on text of
+# its shape, which spares the parser (and its exceptions) on most rows.
+_LAYOUT_SHAPES = {
+    "yyyy-M-d H:m:s": r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$",
+    "yyyy-M-d": r"^\d{4}-\d{1,2}-\d{1,2}$",
+    "d/M/yyyy": r"^\d{1,2}/\d{1,2}/\d{4}$",
+    "M/d/yyyy": r"^\d{1,2}/\d{1,2}/\d{4}$",
+    "MMM-d-yyyy": r"^[A-Za-z]{3}-\d{1,2}-\d{4}$",
+    "d-MMM-yyyy": r"^\d{1,2}-[A-Za-z]{3}-\d{4}$",
+    "yyyy/M/d": r"^\d{4}/\d{1,2}/\d{1,2}$",
+}
+
 UNKNOWN_CUSTOMER = "Unknown_Customer"
 UNKNOWN_PRODUCT = "Unknown_Product"
 
@@ -127,7 +139,12 @@ def parse_multi_format_date(text: Column | str, layouts=DATE_LAYOUTS) -> Column:
     Times are read in the session time zone, which jobs pin to UTC.
     """
     trimmed = F.trim(_col(text))
-    return F.coalesce(*[F.try_to_timestamp(trimmed, F.lit(f)) for f in layouts])
+    attempts = []
+    for layout in layouts:
+        parsed = F.try_to_timestamp(trimmed, F.lit(layout))
+        shape = _LAYOUT_SHAPES.get(layout)
+        attempts.append(F.when(trimmed.rlike(shape), parsed) if shape else parsed)
+    return F.coalesce(*attempts)
 
 
 def date_id(ts: Column | str) -> Column:

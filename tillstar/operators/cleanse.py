@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tillstar import functions as fn
 from tillstar.operators.joins import join_lookup
 from tillstar.schema import CLEAN_COLUMNS, MONEY, SILVER_COLUMNS
-from tillstar.session import materialize
 
 LINEAGE = ("source_file", "line_no")
 
@@ -92,8 +91,9 @@ def impute_amount(rows: DataFrame, group: str = "product_category") -> DataFrame
     """Fills a null ``amount`` with its group's mean over ``rows``, else the
     mean over all rows; both rounded to four places. Stays null when no
     amount is known at all."""
-    stats = materialize(rows.groupBy(group).agg(
-        F.sum("amount").alias("_sum"), F.count("amount").alias("_n")))
+    # One row per group; cached so the size check and the join share it.
+    stats = rows.groupBy(group).agg(
+        F.sum("amount").alias("_sum"), F.count("amount").alias("_n")).cache()
     overall = stats.agg(
         rounded_mean(F.sum("_sum"), F.sum("_n")).alias("_overall")).scalar()
     means = stats.where(F.col("_n") > 0).select(

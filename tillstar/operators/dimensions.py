@@ -17,7 +17,6 @@ from tillstar.schema import (
     CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, DATE_COLUMNS, PAYMENT_COLUMNS,
     PRODUCT_COLUMNS, PRODUCT_NATURAL_KEY, SHIPPING_COLUMNS,
 )
-from tillstar.session import materialize
 
 UNKNOWN = "unknown"
 
@@ -80,14 +79,16 @@ def merge_dimension(candidates: DataFrame, natural_key: Sequence[str], key: str,
     """
     if existing is None:
         numbered, n = number_rows(candidates, natural_key, key)
-        dim = materialize(numbered.select(*columns))
+        # The numbering reads a materialised input and is deterministic, so
+        # caching (recomputable on loss) is enough here.
+        dim = numbered.select(*columns).cache()
         return Dimension(dim, n, dim)
     existing = existing.select(*columns)
     new = candidates.join(existing.select(*natural_key), list(natural_key), "left_anti")
     stats = existing.agg(F.max(key).alias("m"), F.count(F.lit(1)).alias("n")).first()
     offset = int(stats["m"] or 0)
     numbered, n = number_rows(new, natural_key, key, offset)
-    added = materialize(numbered.select(*columns))
+    added = numbered.select(*columns).cache()
     return Dimension(existing.unionByName(added), int(stats["n"]) + n, added)
 
 
@@ -140,14 +141,14 @@ def dim_date(rows: DataFrame, existing: DataFrame | None = None,
     hi = F.when(none, end).otherwise(F.col("hi"))
     days = bounds.select(F.explode(F.sequence(lo, hi, F.expr("interval 1 day"))).alias("date"))
     cal = calendar_rows(days)
+    # The calendar is generated from two dates, so caching it is enough.
     if existing is None:
-        cal = materialize(cal.select(*DATE_COLUMNS))
+        cal = cal.select(*DATE_COLUMNS).cache()
         return Dimension(cal, cal.count(), cal)
     existing = existing.select(
         F.col("date_key").cast("int").alias("date_key"), "date", "year", "month", "day",
         "day_of_week")
-    added = materialize(cal.join(existing.select("date"), "date", "left_anti")
-                        .select(*DATE_COLUMNS))
+    added = cal.join(existing.select("date"), "date", "left_anti").select(*DATE_COLUMNS).cache()
     merged = existing.unionByName(added)
     return Dimension(merged, existing.count() + added.count(), added)
 

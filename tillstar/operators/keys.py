@@ -20,15 +20,16 @@ def number_rows(df: DataFrame, order: Sequence[str], key: str,
     """Adds ``key`` = ``offset`` + 1..N in ascending order of ``order``
     (binary order for text), which must be unique per row.
 
-    Returns the numbered rows and N. The input is materialised first so the
-    count and the numbering see the same rows. Small inputs are numbered by
-    one sorted window. Large inputs are range-partitioned on ``order`` and
-    materialised again (range bounds come from sampling, so they must be
-    fixed before positions are read); each row's key is then its partition's
-    starting offset, from a per-partition count, plus its position within
-    the partition. No task ever holds more than one range.
+    Returns the numbered rows and N. The input must be deterministic (an
+    aggregate of materialised rows, say); it is cached so the count and the
+    numbering share one computation. Small inputs are numbered by one sorted
+    window. Large inputs are range-partitioned on ``order`` and materialised
+    (range bounds come from sampling, so they must be fixed before positions
+    are read); each row's key is then its partition's starting offset, from
+    a per-partition count, plus its position within the partition. No task
+    ever holds more than one range.
     """
-    rows = materialize(df)
+    rows = df.cache()
     n = rows.count()
     if n <= SINGLE_SORT_LIMIT:
         w = Window.orderBy(*[F.col(c).asc() for c in order])

@@ -45,6 +45,14 @@ def bronze_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze_from_raw(raw_rows(spark, tables_dir))
 
 
+def pipeline_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze for the Silver pipeline: the raw rows hash-partitioned by their
+    identity before any casting, which is the layout deduplication needs, so
+    all per-row work runs after that one shuffle at full parallelism."""
+    raw = raw_rows(spark, tables_dir)
+    return bronze_from_raw(raw.repartition(*[F.col(c) for c in LINEAGE]))
+
+
 def _per_row(spark, tables_dir, **outputs) -> DataFrame:
     raw = raw_rows(spark, tables_dir)
     return raw.select(*LINEAGE, *[expr.alias(name) for name, expr in outputs.items()])
@@ -175,7 +183,7 @@ def rule_invalid_payment(spark, tables_dir):
 # ------------------------------------------------------- dedup and checks
 
 def _tagged(spark, tables_dir) -> DataFrame:
-    return tag_rows(bronze_rows(spark, tables_dir))
+    return tag_rows(pipeline_bronze(spark, tables_dir))
 
 
 def dedup_keep_latest(spark, tables_dir):
@@ -213,23 +221,23 @@ def impute_amount(spark, tables_dir):
 
 
 def silver_projection(spark, tables_dir):
-    return accepted_only(bronze_rows(spark, tables_dir))
+    return accepted_only(pipeline_bronze(spark, tables_dir))
 
 
 def fill_natural_keys(spark, tables_dir):
-    silver = accepted_only(bronze_rows(spark, tables_dir))
+    silver = accepted_only(pipeline_bronze(spark, tables_dir))
     return fill_keys(silver.select("transaction_id", "product_type", "order_status", "age"),
                      ["product_type", "order_status", "age"])
 
 
 def monthly_sales_from_raw(spark, tables_dir):
-    return monthly_sales(accepted_only(bronze_rows(spark, tables_dir)))
+    return monthly_sales(accepted_only(pipeline_bronze(spark, tables_dir)))
 
 
 # ------------------------------------------------------------------- star
 
 def silver_run(spark, tables_dir, prior: PriorState | None = None):
-    return run_silver(bronze_rows(spark, tables_dir), prior=prior)
+    return run_silver(pipeline_bronze(spark, tables_dir), prior=prior)
 
 
 def dq_metrics(spark, tables_dir):
@@ -261,7 +269,7 @@ def dim_initial_load(spark, tables_dir):
 
 
 def dim_incremental_upsert(spark, tables_dir):
-    silver = accepted_only(bronze_rows(spark, tables_dir))
+    silver = accepted_only(pipeline_bronze(spark, tables_dir))
     prior = read_table(spark, tables_dir, "prior_customers")
     return merge_dimension(customer_candidates(silver), ["customer_id"], "customer_key",
                            CUSTOMER_COLUMNS, prior).df
@@ -448,7 +456,7 @@ def _warehouse(spark) -> Warehouse:
 
 
 def _silver_job(spark, tables_dir, warehouse: Warehouse, batch_id: str = "retail_rows"):
-    return silver_job(spark, bronze_rows(spark, tables_dir), warehouse, batch_id)
+    return silver_job(spark, pipeline_bronze(spark, tables_dir), warehouse, batch_id)
 
 
 def silver_build(spark, tables_dir):

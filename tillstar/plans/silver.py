@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -83,7 +84,11 @@ def tag_rows(bronze: DataFrame, keep: Sequence[str] = LINEAGE,
     ``identity`` must be unique per Bronze row; ``tiebreak`` orders versions
     of one transaction that share the same time (greatest wins).
     """
-    clean = clean_transform(bronze, keep)
+    # Hash-partition the rows by identity first: the join that flags the
+    # latest versions needs exactly this layout, and cleansing then runs
+    # after the shuffle with full parallelism however the input was split.
+    spread = bronze.repartition(*[F.col(c) for c in identity])
+    clean = clean_transform(spread, keep)
     flagged = quality.flag_latest(clean, tiebreak=tiebreak, identity=identity)
     return quality.tag_rejects(flagged)
 
@@ -97,14 +102,22 @@ def accepted_silver(tagged: DataFrame, run_ts) -> DataFrame:
 
 def build_dimensions(silver: DataFrame, prior: PriorState | None = None,
                      as_of: _dt.date | None = None) -> Dimensions:
+    """The five dimensions of ``silver`` merged into ``prior``.
+
+    They are independent, so their (small) jobs are submitted from parallel
+    driver threads and share the cluster instead of queueing one by one.
+    """
     prior = prior or PriorState()
-    return Dimensions(
-        customers=dim_customer(silver, prior.customers),
-        products=dim_product(silver, prior.products),
-        payments=dim_payment(silver, prior.payments),
-        shippings=dim_shipping(silver, prior.shippings),
-        dates=dim_date(silver, prior.dates, as_of=as_of),
-    )
+    builds = {
+        "customers": lambda: dim_customer(silver, prior.customers),
+        "products": lambda: dim_product(silver, prior.products),
+        "payments": lambda: dim_payment(silver, prior.payments),
+        "shippings": lambda: dim_shipping(silver, prior.shippings),
+        "dates": lambda: dim_date(silver, prior.dates, as_of=as_of),
+    }
+    with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+        futures = {name: pool.submit(build) for name, build in builds.items()}
+        return Dimensions(**{name: f.result() for name, f in futures.items()})
 
 
 def run_silver(bronze: DataFrame, run_ts: _dt.datetime | None = None,
