@@ -107,6 +107,14 @@ def reconciliation(tagged: DataFrame) -> DataFrame:
     return tagged.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def outcomes_by_source(tagged: DataFrame, source: str = "source_file") -> DataFrame:
+    """Rows per source file and outcome: (source_file, outcome, row_count).
+    Traces rejects back to the files, and so the senders, they came from."""
+    outcome = F.coalesce(F.col("error_reason"), F.lit(ACCEPTED))
+    return tagged.groupBy(F.col(source).alias("source_file"), outcome.alias("outcome")).agg(
+        F.count(F.lit(1)).alias("row_count"))
+
+
 def distinct_by_key(rows: DataFrame, key: str = "transaction_id") -> DataFrame:
     """One arbitrary row per key (all null keys form one group)."""
     return rows.dropDuplicates([key])

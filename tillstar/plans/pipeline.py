@@ -30,7 +30,7 @@ from tillstar.operators import quality
 from tillstar.operators.cleanse import LINEAGE
 from tillstar.plans.bronze import Warehouse, ingest_landing, read_bronze
 from tillstar.plans.silver import PriorState, SilverRun, run_silver
-from tillstar.session import materialize, run_timestamp
+from tillstar.session import run_timestamp, stage
 from tillstar.sources import sinks
 from tillstar.sources.tables import create_or_append, read_table
 
@@ -77,7 +77,7 @@ def silver_job(spark: SparkSession, bronze: DataFrame, warehouse: Warehouse,
         dim = getattr(run.dims, attr)
         create_or_append(dim.added, warehouse.path(table))
     fact_path = warehouse.path(FACT_TABLE)
-    create_or_append(materialize(run.new_fact), fact_path)
+    create_or_append(stage(run.new_fact, "new-fact"), fact_path)
 
     rejected = run.rejects().drop("_latest")
     sinks.quarantine_rows(rejected, warehouse.path("quarantine/rows"), batch_id)
@@ -97,8 +97,8 @@ def landing_to_star(spark: SparkSession, landing_root: str, warehouse: Warehouse
     arrived (nothing is written).
 
     Bronze rows carry no line number, so each row gets a position id that
-    is fixed by materialising the batch before the Silver job reads it
-    twice; versions with equal times are ordered by file name, then by it.
+    is fixed by staging the batch before the Silver job reads it twice;
+    versions with equal times are ordered by file name, then by that id.
     """
     run_ts = run_ts or run_timestamp()
     report = ingest_landing(spark, landing_root, warehouse, run_ts, folder)
@@ -107,7 +107,7 @@ def landing_to_star(spark: SparkSession, landing_root: str, warehouse: Warehouse
     batch = (read_table(spark, warehouse.bronze)
              .where(F.col("ingest_batch") == report.batch)
              .drop("ingest_batch"))
-    positioned = materialize(batch.withColumn("row_pos", F.monotonically_increasing_id()))
+    positioned = stage(batch.withColumn("row_pos", F.monotonically_increasing_id()), "bronze-batch")
     lineage = ("source_file", "row_pos")
     return silver_job(spark, positioned, warehouse, report.batch, run_ts, as_of,
                       keep=lineage, tiebreak=lineage, identity=lineage)

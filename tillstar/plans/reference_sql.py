@@ -265,6 +265,9 @@ WHERE error_reason NOT IN ('duplicate_transaction', 'mandatory_null') GROUP BY e
 BATCH_RECONCILIATION_SQL = PIPELINE_CTES + """
 SELECT COALESCE(error_reason, 'accepted') AS outcome, COUNT(*) AS row_count FROM tagged
 GROUP BY 1"""
+REJECTS_BY_FILE_SQL = PIPELINE_CTES + """
+SELECT source_file, COALESCE(error_reason, 'accepted') AS outcome, COUNT(*) AS row_count
+FROM tagged GROUP BY 1, 2"""
 IMPUTE_AMOUNT_SQL = PIPELINE_CTES + "SELECT transaction_id, amount FROM silver"
 FILL_NATURAL_KEYS_SQL = PIPELINE_CTES + """
 SELECT transaction_id, COALESCE(product_type, 'unknown') AS product_type,
@@ -494,6 +497,7 @@ REFERENCE_SQL = {
     "reject_mandatory_nulls": REJECT_MANDATORY_NULLS_SQL,
     "business_rule_cascade": BUSINESS_RULE_CASCADE_SQL,
     "batch_reconciliation": BATCH_RECONCILIATION_SQL,
+    "rejects_by_file": REJECTS_BY_FILE_SQL,
     "impute_amount": IMPUTE_AMOUNT_SQL,
     "fill_natural_keys": FILL_NATURAL_KEYS_SQL,
     "dq_metrics": DQ_METRICS_SQL,

@@ -210,6 +210,11 @@ def batch_reconciliation(spark, tables_dir):
     return quality.reconciliation(_tagged(spark, tables_dir))
 
 
+def rejects_by_file(spark, tables_dir):
+    """Outcome counts per landing file of a Silver run over the raw rows."""
+    return quality.outcomes_by_source(_tagged(spark, tables_dir))
+
+
 def distinct_by_key(spark, tables_dir):
     return quality.distinct_by_key(clean_rows(bronze_rows(spark, tables_dir))).select(
         "transaction_id", *LINEAGE)

@@ -5,8 +5,8 @@ transaction), reject missing mandatory fields, apply the business rules,
 parse line totals, impute unit prices, project to Silver columns, then
 build the five dimensions and the sales fact.
 
-Two intermediate results are materialised because several outputs fan out
-of them: the tagged rows (every Bronze row with its outcome, feeding rejects,
+Two intermediate results are staged as Parquet tables in the shared
+checkpoint folder because several outputs fan out of them: the tagged rows (every Bronze row with its outcome, feeding rejects,
 metrics and the accepted rows) and the accepted Silver rows (feeding five
 dimensions and the fact).
 """
@@ -31,7 +31,7 @@ from tillstar.operators.dimensions import (
 )
 from tillstar.operators.facts import Dimensions, fact_incremental, fact_sales
 from tillstar.operators.reports import Star
-from tillstar.session import materialize, run_timestamp
+from tillstar.session import run_timestamp, stage
 
 
 @dataclass
@@ -127,8 +127,8 @@ def run_silver(bronze: DataFrame, run_ts: _dt.datetime | None = None,
     """Runs the Silver job over ``bronze`` and returns its outputs (lazily,
     apart from the two materialised fan-out points and the dimensions)."""
     run_ts = run_ts or run_timestamp()
-    tagged = materialize(tag_rows(bronze, keep, tiebreak, identity))
-    silver = materialize(accepted_silver(tagged, run_ts))
+    tagged = stage(tag_rows(bronze, keep, tiebreak, identity), "tagged")
+    silver = stage(accepted_silver(tagged, run_ts), "silver")
     dims = build_dimensions(silver, prior, as_of)
     fact = fact_sales(silver, dims)
     new_fact = fact if prior is None or prior.facts is None else fact_incremental(fact, prior.facts)
@@ -137,8 +137,8 @@ def run_silver(bronze: DataFrame, run_ts: _dt.datetime | None = None,
 
 def accepted_only(bronze: DataFrame, run_ts=None, keep: Sequence[str] = LINEAGE) -> DataFrame:
     """Accepted Silver rows only (no dimensions), materialised."""
-    tagged = materialize(tag_rows(bronze, keep))
-    return materialize(accepted_silver(tagged, run_ts or run_timestamp()))
+    tagged = stage(tag_rows(bronze, keep), "tagged")
+    return stage(accepted_silver(tagged, run_ts or run_timestamp()), "silver")
 
 
 def monthly_sales(silver: DataFrame) -> DataFrame:

@@ -49,3 +49,13 @@ def use_utc(spark: SparkSession) -> None:
     and are read as UTC."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Writes ``df`` as a Parquet table in the shared checkpoint folder and
+    returns it read back. Like ``materialize`` it cuts lineage, and readers
+    of the table get column pruning and filter pushdown, which matters when
+    several consumers each need a few columns of a wide intermediate."""
+    path = scratch_folder(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

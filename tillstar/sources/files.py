@@ -58,3 +58,11 @@ def copy_file(src: str, dst: str) -> None:
             if not chunk:
                 break
             writer.write(chunk)
+
+
+def write_text(uri: str, text: str) -> None:
+    """Writes one text file (UTF-8), creating its folder."""
+    filesystem, path = _resolve(uri)
+    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with filesystem.open_output_stream(path) as writer:
+        writer.write(text.encode("utf-8"))

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.sources.files import write_text
+
 from tillstar.sources.tables import overwrite_partitions, write_table
 
 
@@ -37,11 +40,20 @@ def write_error_records(rejects: DataFrame, path: str, batch_id: str) -> None:
 def write_dq_report(metrics: DataFrame, table_path: str, csv_folder: str,
                     run_ts: _dt.datetime) -> str:
     """Appends the run's metrics with its ``run_ts`` to the metrics table and
-    writes them as one header CSV named ``dq_<run timestamp>.csv``. Returns
-    the CSV folder written (Spark writes one part file inside it)."""
+    writes them as one header CSV file named ``dq_<run timestamp>.csv``.
+    Returns the file written."""
     stamped = metrics.withColumn("run_ts", F.lit(run_ts).cast("timestamp"))
     write_table(stamped, table_path, "append")
     target = f"{csv_folder.rstrip('/')}/dq_{batch_label(run_ts)}.csv"
-    # Ten rows: a single part file is the requested shape, not a bottleneck.
-    metrics.coalesce(1).write.mode("errorifexists").option("header", True).csv(target)
+    lines = metrics.select(F.concat_ws(",", "metric_name", F.col("metric_value").cast("string"))
+                           .alias("line"))
+
+    def write_csv(batches):
+        # The ten metric rows of one run, gathered by coalesce(1) into one
+        # task so they land in one file of the requested name.
+        body = [line for pdf in batches for line in pdf["line"]]
+        write_text(target, "metric_name,metric_value\n" + "".join(f"{b}\n" for b in body))
+        yield pd.DataFrame({"written": [len(body)]})
+
+    lines.coalesce(1).mapInPandas(write_csv, "written long").collect()
     return target
