@@ -129,3 +129,27 @@ def test_scan_binds_by_name(spark, scratch):
     assert rows["3"].age == "35.0"
     assert rows["5"].ratings is None
     assert "8" not in rows
+
+
+def test_pad_mode_loads_files_missing_columns(spark, scratch):
+    root = os.path.join(scratch, "in")
+    _landing(root)
+    wh = Warehouse(os.path.join(scratch, "wh"))
+    ingest_landing(spark, root, wh, on_missing="pad")
+    bronze = {r.transaction_id: r for r in read_bronze(spark, wh.bronze).collect()}
+    assert set(bronze) == {1, 2, 3, 4, 5, 6}
+    assert bronze[5].ratings is None
+    audit = {r.source_file: (r.rows_read, r.rows_written, r.errors)
+             for r in read_audit(spark, wh).collect()}
+    assert audit["retail_20240101_000004.csv"] == (1, 1, 1)
+
+
+def test_watermark_selection(spark, scratch):
+    import datetime as dt
+    root = os.path.join(scratch, "in")
+    _landing(root)
+    manifest = landing.list_landing_files(spark, root)
+    every = landing.files_after_watermark(manifest, None).count()
+    later = landing.files_after_watermark(
+        manifest, dt.datetime.fromtimestamp(1_700_000_300, dt.timezone.utc)).count()
+    assert every == 7 and later == 3

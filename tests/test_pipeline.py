@@ -147,3 +147,43 @@ def test_incremental_load_appends_only_new(spark):
     days = {r.date for r in run2.dims.dates.df.collect()}
     assert dt.date(2022, 12, 30) in days and dt.date(2023, 1, 4) in days
     assert new[9].date_id == 20221230
+
+
+def test_hot_key_and_copies_keep_one_row(spark):
+    # A third of the rows share one transaction id; exact copies of a line
+    # (same content, different lines) and a re-delivered file collapse too.
+    rows = [{"transaction_id": "42", "date": f"2023-01-{1 + i % 28:02d}",
+             "source_file": "hot", "line_no": i} for i in range(30)]
+    rows += [{"transaction_id": str(100 + i), "source_file": "a", "line_no": i}
+             for i in range(60)]
+    rows += [{"transaction_id": str(100 + i), "source_file": "b", "line_no": i}
+             for i in range(60)]
+    tagged = _tagged(spark, rows)
+    kept = quality.dedup_keep_latest(tagged).collect()
+    assert len(kept) == 61
+    hot = [r for r in kept if r.transaction_id == 42]
+    assert len(hot) == 1 and hot[0].transaction_ts == dt.datetime(2023, 1, 28)
+    assert {r.source_file for r in kept if r.transaction_id != 42} == {"b"}
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    rows = [{"transaction_id": "1", "date": "2023-01-05 23:30:00", "source_file": "f",
+             "line_no": 1}]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    run = run_silver(bronze_from_raw(raw_frame(spark, rows)), RUN)
+    assert run.fact.first().date_id == 20230105
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+
+
+def test_distributed_numbering_equals_single_sort(spark, data_dir, monkeypatch):
+    from tillstar.plans import retail
+    tables = f"{data_dir}/sf0.001"
+    silver = retail.accepted_only(retail.pipeline_bronze(spark, tables))
+    from tillstar.operators.dimensions import dim_customer, dim_product
+    want = {(r.customer_id, r.customer_key) for r in dim_customer(silver).df.collect()}
+    wantp = {tuple(r) for r in dim_product(silver).df.collect()}
+    monkeypatch.setattr(keys, "SINGLE_SORT_LIMIT", 0)
+    monkeypatch.setattr(keys, "ROWS_PER_RANGE", 13)
+    got = {(r.customer_id, r.customer_key) for r in dim_customer(silver).df.collect()}
+    gotp = {tuple(r) for r in dim_product(silver).df.collect()}
+    assert got == want and gotp == wantp

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.cleansing import UNKNOWN_CUSTOMER
-from tillstar.functions.rules import RULES
+from tillstar.functions.rules import RULES, first_failing_rule
 
 DUPLICATE = "duplicate_transaction"
 MANDATORY_NULL = "mandatory_null"
@@ -51,15 +51,6 @@ def flag_latest(rows: DataFrame, key: str = "transaction_id",
             .withColumn("_latest", F.coalesce("_latest", F.lit(False))))
 
 
-def rule_reason(rules=RULES) -> Column:
-    """Name of the first rule a row fails, null when it passes them all."""
-    expr = None
-    for reason, column, predicate in rules:
-        cond = predicate(F.col(column))
-        expr = F.when(cond, F.lit(reason)) if expr is None else expr.when(cond, F.lit(reason))
-    return expr
-
-
 def mandatory_missing(columns: Sequence[str] = ("transaction_id", "customer_id")) -> Column:
     cond = None
     for c in columns:
@@ -73,7 +64,7 @@ def tag_rejects(flagged: DataFrame, rules=RULES,
     then missing mandatory fields, then the first failing business rule."""
     reason = (F.when(~F.col("_latest"), F.lit(DUPLICATE))
               .when(mandatory_missing(mandatory), F.lit(MANDATORY_NULL))
-              .otherwise(rule_reason(rules)))
+              .otherwise(first_failing_rule(rules)))
     return flagged.withColumn("error_reason", reason)
 
 

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstar.operators.bronze import add_lineage, to_bronze
-from tillstar.schema import BRONZE_COLUMNS
-from tillstar.session import materialize, run_timestamp
+from tillstar.schema import BRONZE_COLUMNS, bronze_schema
+from tillstar.session import materialize, run_timestamp, use_utc
 from tillstar.sources import landing
 from tillstar.sources.sinks import batch_label
 from tillstar.sources.tables import read_table, write_table
@@ -84,15 +84,10 @@ def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
     """The Bronze table without its batch partition column."""
     table = read_table(spark, bronze_path)
     if table is None:
-        return spark.createDataFrame([], _bronze_schema())
+        return spark.createDataFrame([], bronze_schema())
     return table.select(*BRONZE_COLUMNS)
 
 
-def _bronze_schema() -> T.StructType:
-    from tillstar.schema import bronze_schema
-    return bronze_schema()
-
-
 def ingest_landing(spark: SparkSession, landing_root: str, warehouse: Warehouse,
                    run_ts: _dt.datetime | None = None, folder: str = "landing",
                    on_missing: str = "quarantine", only_paths: Sequence[str] | None = None,
@@ -105,6 +100,7 @@ def ingest_landing(spark: SparkSession, landing_root: str, warehouse: Warehouse,
     ``manifest`` replaces the folder listing (file_path, file_name,
     modified_at), e.g. for a file stream's micro-batch.
     """
+    use_utc(spark)
     run_ts = run_ts or run_timestamp()
     batch = batch_label(run_ts)
     if manifest is None:

@@ -27,7 +27,7 @@ from tillstar.plans.silver import (
 from tillstar.plans.bronze import Warehouse
 from tillstar.plans.pipeline import silver_job
 from tillstar.schema import CONTRACT_COLUMNS, CUSTOMER_COLUMNS, INT_COLUMNS
-from tillstar.session import run_timestamp, scratch_folder, use_utc
+from tillstar.session import run_timestamp, temporary_folder, use_utc
 from tillstar.sources import landing, tables
 
 
@@ -457,7 +457,7 @@ def add_missing_columns(spark, tables_dir):
 # ------------------------------------------------------------------ sinks
 
 def _warehouse(spark) -> Warehouse:
-    return Warehouse(scratch_folder(spark, "warehouse"))
+    return Warehouse(temporary_folder(spark, "warehouse"))
 
 
 def _silver_job(spark, tables_dir, warehouse: Warehouse, batch_id: str = "retail_rows"):
@@ -498,7 +498,7 @@ def create_or_append(spark, tables_dir):
     """First load creates the fact table, an empty load changes nothing,
     a third load appends the same rows again."""
     fact = silver_run(spark, tables_dir).fact
-    target = f"{scratch_folder(spark, 'fact')}/silver_retail"
+    target = f"{temporary_folder(spark, 'fact')}/silver_retail"
     tables.create_or_append(fact, target)
     tables.create_or_append(fact.limit(0), target)
     tables.create_or_append(fact, target)

@@ -31,7 +31,7 @@ from tillstar.operators.dimensions import (
 )
 from tillstar.operators.facts import Dimensions, fact_incremental, fact_sales
 from tillstar.operators.reports import Star
-from tillstar.session import run_timestamp, stage
+from tillstar.session import run_timestamp, stage, use_utc
 
 
 @dataclass
@@ -84,6 +84,7 @@ def tag_rows(bronze: DataFrame, keep: Sequence[str] = LINEAGE,
     ``identity`` must be unique per Bronze row; ``tiebreak`` orders versions
     of one transaction that share the same time (greatest wins).
     """
+    use_utc(bronze.sparkSession)
     # Hash-partition the rows by identity first: the join that flags the
     # latest versions needs exactly this layout, and cleansing then runs
     # after the shuffle with full parallelism however the input was split.

@@ -3,6 +3,7 @@ the shared folder the cluster names in ``spark.checkpoint.dir``."""
 
 from __future__ import annotations
 
+import atexit
 import datetime as _dt
 import uuid
 
@@ -51,11 +52,43 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+_STAGED: list[str] = []
+
+
 def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Writes ``df`` as a Parquet table in the shared checkpoint folder and
     returns it read back. Like ``materialize`` it cuts lineage, and readers
     of the table get column pruning and filter pushdown, which matters when
-    several consumers each need a few columns of a wide intermediate."""
+    several consumers each need a few columns of a wide intermediate.
+
+    Staged tables live until ``release_staged()`` or the end of the process.
+    """
     path = scratch_folder(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
+    if not _STAGED:
+        atexit.register(release_staged)
+    _STAGED.append(path)
     return df.sparkSession.read.parquet(path)
+
+
+def temporary_folder(spark: SparkSession, name: str) -> str:
+    """A fresh scratch folder (see ``scratch_folder``) that is deleted with
+    the staged tables, for tables a plan writes only to read them back."""
+    path = scratch_folder(spark, name)
+    if not _STAGED:
+        atexit.register(release_staged)
+    _STAGED.append(path)
+    return path
+
+
+def release_staged() -> None:
+    """Deletes the tables this process staged (and nothing else). Call it
+    once no DataFrame read from a staged table is needed any more."""
+    from tillstar.sources.files import delete_folder
+
+    while _STAGED:
+        path = _STAGED.pop()
+        try:
+            delete_folder(path)
+        except Exception:  # a folder that cannot be removed is left behind
+            pass

@@ -66,3 +66,9 @@ def write_text(uri: str, text: str) -> None:
     filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
     with filesystem.open_output_stream(path) as writer:
         writer.write(text.encode("utf-8"))
+
+
+def delete_folder(uri: str) -> None:
+    """Removes a folder and its contents."""
+    filesystem, path = _resolve(uri)
+    filesystem.delete_dir(path)

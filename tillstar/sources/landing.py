@@ -83,6 +83,18 @@ def incremental_files(manifest: DataFrame, ledger: DataFrame | None,
             .select("file_path", "file_name", "modified_at"))
 
 
+def files_after_watermark(manifest: DataFrame, watermark, folder: str = "landing") -> DataFrame:
+    """The watermark form of incremental selection: ``.csv`` files directly
+    in ``folder`` modified strictly after ``watermark`` (every such file
+    when it is None). The ledger form (``incremental_files``) is preferred:
+    it also retries failed files and picks up files whose time moved back."""
+    candidates = manifest.where(in_folder(F.col("file_path"), folder)
+                                & F.col("file_name").endswith(".csv"))
+    if watermark is not None:
+        candidates = candidates.where(F.col("modified_at") > F.lit(watermark).cast("timestamp"))
+    return candidates.select("file_path", "file_name", "modified_at")
+
+
 def valid_file_name(file_name: Column) -> Column:
     return F.coalesce(file_name.rlike(FILENAME_PATTERN), F.lit(False))
 

@@ -23,11 +23,14 @@ from tillstar.sources.landing import join_path
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def landing_file_stream(spark: SparkSession, landing_root: str,
-                        folder: str = "landing") -> DataFrame:
-    """Streaming manifest (file_path, file_name, modified_at) of new files."""
-    files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-             .load(join_path(landing_root, f"{folder}/*.csv"))
+def landing_file_stream(spark: SparkSession, landing_root: str, folder: str = "landing",
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming manifest (file_path, file_name, modified_at) of new files.
+    ``max_files_per_trigger`` bounds a micro-batch when a backlog builds up."""
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = (reader.load(join_path(landing_root, f"{folder}/*.csv"))
              .select("path", "modificationTime"))
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     return files.select(F.concat(F.lit(f"{folder}/"), name).alias("file_path"),
@@ -38,14 +41,15 @@ def landing_file_stream(spark: SparkSession, landing_root: str,
 def start_landing_stream(spark: SparkSession, landing_root: str, warehouse: Warehouse,
                          checkpoint: str, folder: str = "landing",
                          available_now: bool = True,
-                         processing_time: str | None = None) -> StreamingQuery:
+                         processing_time: str | None = None,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Starts ingesting landing files into Bronze as a stream."""
 
     def ingest(batch: DataFrame, epoch_id: int) -> None:
         ingest_landing(batch.sparkSession, landing_root, warehouse, folder=folder,
                        manifest=batch)
 
-    writer = (landing_file_stream(spark, landing_root, folder).writeStream
+    writer = (landing_file_stream(spark, landing_root, folder, max_files_per_trigger).writeStream
               .foreachBatch(ingest).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
