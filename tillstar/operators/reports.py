@@ -2,7 +2,8 @@
 
 Reports join the fact to dimensions by inner equality on surrogate keys,
 so fact rows with a null key drop out. "Line sales" sum ``total_amount``;
-"unit-price sales", spend and revenue sum ``amount``. Money is summed
+"unit-price sales", spend and revenue sum ``amount`` (each report takes the
+measure as a parameter). Money is summed
 exactly as decimal and turned into double only for output.
 """
 
@@ -89,27 +90,27 @@ def customers_by_segment(star: Star) -> DataFrame:
     return _dimension_counts(star, "customer_segment")
 
 
-def sales_daily(star: Star) -> DataFrame:
+def sales_daily(star: Star, measure: str = "total_amount") -> DataFrame:
     return (_with_dates(star).groupBy("date")
-            .agg(_money(F.sum("total_amount")).alias("total_sales")).orderBy("date"))
+            .agg(_money(F.sum(measure)).alias("total_sales")).orderBy("date"))
 
 
-def sales_monthly(star: Star) -> DataFrame:
+def sales_monthly(star: Star, measure: str = "total_amount") -> DataFrame:
     return (_with_dates(star).groupBy("year", "month")
-            .agg(_money(F.sum("total_amount")).alias("total_sales"))
+            .agg(_money(F.sum(measure)).alias("total_sales"))
             .orderBy("year", "month"))
 
 
-def sales_yearly(star: Star) -> DataFrame:
+def sales_yearly(star: Star, measure: str = "total_amount") -> DataFrame:
     return (_with_dates(star).groupBy("year")
-            .agg(_money(F.sum("total_amount")).alias("total_sales")).orderBy("year"))
+            .agg(_money(F.sum(measure)).alias("total_sales")).orderBy("year"))
 
 
-def sales_by_month_country(star: Star) -> DataFrame:
+def sales_by_month_country(star: Star, measure: str = "total_amount") -> DataFrame:
     rows = _with_dates(star).join(star.customers.select("customer_key", "country"),
                                   "customer_key")
     return (rows.groupBy("year", "month", "country")
-            .agg(F.sum("total_amount").alias("_s"))
+            .agg(F.sum(measure).alias("_s"))
             .orderBy("year", "month", F.col("_s").desc())
             .select("year", "month", "country", _money(F.col("_s")).alias("total_sales")))
 
@@ -118,27 +119,27 @@ def _with_products(star: Star) -> DataFrame:
     return star.fact.join(star.products, "product_key")
 
 
-def brand_performance(star: Star) -> DataFrame:
+def brand_performance(star: Star, measure: str = "amount") -> DataFrame:
     agg = (_with_products(star).groupBy("product_category", "product_brand").agg(
         F.count("order_status").alias("total_orders"),
         F.count_if(F.col("order_status") == "Delivered").alias("delivered_orders"),
-        F.sum("amount").alias("_s"),
+        F.sum(measure).alias("_s"),
         F.avg(F.col("ratings").cast("double")).alias("avg_rating")))
     return (agg.orderBy(F.col("_s").desc())
             .select("product_category", "product_brand", "total_orders", "delivered_orders",
                     _money(F.col("_s")).alias("total_sales"), "avg_rating"))
 
 
-def top_products_by_sales(star: Star, n: int = 5) -> DataFrame:
+def top_products_by_sales(star: Star, n: int = 5, measure: str = "total_amount") -> DataFrame:
     keys = ["products", "product_category", "product_brand"]
-    agg = _with_products(star).groupBy(*keys).agg(F.sum("total_amount").alias("_s"))
+    agg = _with_products(star).groupBy(*keys).agg(F.sum(measure).alias("_s"))
     return (agg.orderBy(F.col("_s").desc_nulls_last(), *keys).limit(n)
             .select(*keys, _money(F.col("_s")).alias("total_sales")))
 
 
-def bottom_brands_by_sales(star: Star, n: int = 5) -> DataFrame:
+def bottom_brands_by_sales(star: Star, n: int = 5, measure: str = "amount") -> DataFrame:
     keys = ["product_category", "product_brand"]
-    agg = _with_products(star).groupBy(*keys).agg(F.sum("amount").alias("_s"))
+    agg = _with_products(star).groupBy(*keys).agg(F.sum(measure).alias("_s"))
     return (agg.orderBy(F.col("_s").asc_nulls_first(), *keys).limit(n)
             .select(*keys, _money(F.col("_s")).alias("total_sales")))
 
@@ -177,10 +178,10 @@ def _with_customers(star: Star) -> DataFrame:
                           "customer_key")
 
 
-def loyalty_by_frequency(star: Star) -> DataFrame:
+def loyalty_by_frequency(star: Star, measure: str = "amount") -> DataFrame:
     agg = _with_customers(star).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("total_orders"),
-        F.sum("amount").alias("_spend"),
+        F.sum(measure).alias("_spend"),
         F.max("transaction_date").alias("last_purchase"))
     segment = (F.when((F.col("total_orders") >= 10) & (F.col("_spend") > 10000), "VIP")
                .when(F.col("total_orders") >= 3, "Regular")
@@ -189,10 +190,10 @@ def loyalty_by_frequency(star: Star) -> DataFrame:
                       "last_purchase", segment.alias("loyalty_segment"))
 
 
-def loyalty_by_spend(star: Star) -> DataFrame:
+def loyalty_by_spend(star: Star, measure: str = "amount") -> DataFrame:
     agg = _with_customers(star).groupBy("customer_id", "name").agg(
         F.count("order_status").alias("total_purchases"),
-        F.sum("amount").alias("_spent"),
+        F.sum(measure).alias("_spent"),
         F.max("transaction_date").alias("last_purchase_date"))
     spent = F.col("_spent")
     segment = (F.when(spent >= 5000, "VIP")
@@ -203,16 +204,16 @@ def loyalty_by_spend(star: Star) -> DataFrame:
                     "last_purchase_date", segment.alias("loyalty_segment")))
 
 
-def _product_revenue(star: Star) -> DataFrame:
+def _product_revenue(star: Star, measure: str) -> DataFrame:
     return (_with_products(star).groupBy("product_key", "products", "product_category")
-            .agg(F.sum("amount").alias("_r")))
+            .agg(F.sum(measure).alias("_r")))
 
 
-def top_products_by_revenue(star: Star, n: int = 5) -> DataFrame:
-    return (_product_revenue(star).orderBy(F.col("_r").desc_nulls_last(), "product_key")
+def top_products_by_revenue(star: Star, n: int = 5, measure: str = "amount") -> DataFrame:
+    return (_product_revenue(star, measure).orderBy(F.col("_r").desc_nulls_last(), "product_key")
             .limit(n).select("products", "product_category", _money(F.col("_r")).alias("revenue")))
 
 
-def bottom_products_by_revenue(star: Star, n: int = 5) -> DataFrame:
-    return (_product_revenue(star).orderBy(F.col("_r").asc_nulls_first(), "product_key")
+def bottom_products_by_revenue(star: Star, n: int = 5, measure: str = "amount") -> DataFrame:
+    return (_product_revenue(star, measure).orderBy(F.col("_r").asc_nulls_first(), "product_key")
             .limit(n).select("products", "product_category", _money(F.col("_r")).alias("revenue")))

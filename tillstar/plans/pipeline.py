@@ -49,6 +49,7 @@ class SilverJobResult:
     run: SilverRun
     batch_id: str
     fact_path: str
+    appended: DataFrame    # the fact rows this run appended (staged)
 
 
 def read_prior(spark: SparkSession, warehouse: Warehouse) -> PriorState:
@@ -77,7 +78,8 @@ def silver_job(spark: SparkSession, bronze: DataFrame, warehouse: Warehouse,
         dim = getattr(run.dims, attr)
         create_or_append(dim.added, warehouse.path(table))
     fact_path = warehouse.path(FACT_TABLE)
-    create_or_append(stage(run.new_fact, "new-fact"), fact_path)
+    appended = stage(run.new_fact, "new-fact")
+    create_or_append(appended, fact_path)
 
     rejected = run.rejects().drop("_latest")
     sinks.quarantine_rows(rejected, warehouse.path("quarantine/rows"), batch_id)
@@ -86,7 +88,7 @@ def silver_job(spark: SparkSession, bronze: DataFrame, warehouse: Warehouse,
     sinks.write_error_records(record_rejects, warehouse.path("silver_errors"), batch_id)
     sinks.write_dq_report(run.dq_metrics(), warehouse.path("dq_report"),
                           warehouse.path("dq_csv"), run_ts)
-    return SilverJobResult(run, batch_id, fact_path)
+    return SilverJobResult(run, batch_id, fact_path, appended)
 
 
 def landing_to_star(spark: SparkSession, landing_root: str, warehouse: Warehouse,
