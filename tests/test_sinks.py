@@ -88,3 +88,21 @@ def test_jdbc_round_trip_in_parallel_ranges(spark):
                          push_down_predicate=False)
         assert back.rdd.getNumPartitions() == parts
         assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_error_json_round_trips_the_rejected_rows(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tillstar.operators import quality
+    from tillstar.plans.silver import tag_rows
+
+    tagged = tag_rows(bronze_from_raw(raw_frame(spark, ROWS)))
+    rejected = quality.rejects(tagged).drop("_latest").where(
+        F.col("error_reason").isin("duplicate_transaction", "mandatory_null"))
+    records = error_records(rejected)
+    schema = rejected.drop("transaction_id", "error_reason").schema
+    parsed = records.select("transaction_id", F.from_json("row_json", schema).alias("r"),
+                            "error_reason").select("transaction_id", "r.*", "error_reason")
+    assert parsed.select(*rejected.columns).exceptAll(rejected).count() == 0
+    assert rejected.exceptAll(parsed.select(*rejected.columns)).count() == 0
+    assert all("null" not in r.row_json for r in records.collect())

@@ -55,6 +55,20 @@ def customer_candidates(rows: DataFrame) -> DataFrame:
     return fill_natural_keys(flat, CUSTOMER_ATTRIBUTES)
 
 
+def customer_attribute_versions(rows: DataFrame) -> DataFrame:
+    """Customers whose accepted rows carry more than one version of their
+    attributes: (customer_id, versions, rows). The insert-only dimension keeps
+    one version, so these are the customers whose other versions it drops.
+    Versions are deduplicated before the count, so a customer with many rows
+    but few versions never sends all its rows to one task."""
+    attrs = F.struct(*[F.col(c) for c in CUSTOMER_ATTRIBUTES])
+    per_version = rows.groupBy("customer_id", attrs.alias("_v")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    return (per_version.groupBy("customer_id")
+            .agg(F.count(F.lit(1)).alias("versions"), F.sum("_n").alias("rows"))
+            .where(F.col("versions") > 1))
+
+
 def product_candidates(rows: DataFrame) -> DataFrame:
     keyed = fill_natural_keys(rows.select(*PRODUCT_NATURAL_KEY), ["product_type"])
     return fill_natural_keys(keyed, PRODUCT_NATURAL_KEY).distinct()

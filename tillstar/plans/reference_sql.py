@@ -289,6 +289,14 @@ UNION ALL SELECT 'rows_final', COUNT(*) FROM silver
 UNION ALL SELECT 'null_customer_count', COUNT(*) FILTER (WHERE customer_id = 'Unknown_Customer')
   FROM silver
 UNION ALL SELECT 'null_amount_count', COUNT(*) FILTER (WHERE amount IS NULL) FROM silver"""
+CUSTOMER_ATTRIBUTE_VERSIONS_SQL = PIPELINE_CTES + """
+, versions AS (
+  SELECT customer_id, COUNT(*) AS n FROM silver
+  GROUP BY customer_id, name, email, address, phone, city, state, zipcode, country, age,
+           gender, income, customer_segment
+)
+SELECT customer_id, COUNT(*) AS versions, SUM(n) AS rows FROM versions
+GROUP BY customer_id HAVING COUNT(*) > 1"""
 DIM_CUSTOMER_SQL = PIPELINE_CTES + "SELECT * FROM dim_customer"
 DIM_INITIAL_LOAD_SQL = PIPELINE_CTES + "SELECT customer_id, customer_key FROM dim_customer"
 DIM_PRODUCT_SQL = PIPELINE_CTES + "SELECT * FROM dim_product"
@@ -502,6 +510,7 @@ REFERENCE_SQL = {
     "fill_natural_keys": FILL_NATURAL_KEYS_SQL,
     "dq_metrics": DQ_METRICS_SQL,
     "dim_customer": DIM_CUSTOMER_SQL,
+    "customer_attribute_versions": CUSTOMER_ATTRIBUTE_VERSIONS_SQL,
     "dim_initial_load": DIM_INITIAL_LOAD_SQL,
     "dim_product": DIM_PRODUCT_SQL,
     "dim_payment": DIM_PAYMENT_SQL,

@@ -20,6 +20,7 @@ from tillstar.operators.cleanse import LINEAGE, clean_transform as clean_rows
 from tillstar.operators.cleanse import derive_total_amount as parse_totals
 from tillstar.operators.cleanse import impute_amount as impute_rows
 from tillstar.operators.dimensions import fill_natural_keys as fill_keys
+from tillstar.operators import dimensions as dims_ops
 from tillstar.operators.dimensions import merge_dimension, customer_candidates
 from tillstar.plans.silver import (
     PriorState, accepted_only, bronze_from_raw, monthly_sales, run_silver, tag_rows,
@@ -273,6 +274,12 @@ def dim_initial_load(spark, tables_dir):
     return silver_run(spark, tables_dir).dims.customers.df.select("customer_id", "customer_key")
 
 
+def customer_attribute_versions(spark, tables_dir):
+    """Customers with more than one attribute version among accepted rows."""
+    silver = accepted_only(pipeline_bronze(spark, tables_dir))
+    return dims_ops.customer_attribute_versions(silver)
+
+
 def dim_incremental_upsert(spark, tables_dir):
     silver = accepted_only(pipeline_bronze(spark, tables_dir))
     prior = read_table(spark, tables_dir, "prior_customers")
