@@ -120,6 +120,8 @@ def ingest_landing(spark: SparkSession, landing_root: str, warehouse: Warehouse,
     # driver needs anyway to plan the scans.
     decisions = judged.where(F.col("header").isNotNull()).select(
         "file_path", "file_name", "header", "valid_name", "missing", "extra").collect()
+    if not decisions:
+        return IngestReport(run_ts, batch, 0, [])  # nothing new: write nothing
 
     readable = [d for d in decisions if d["valid_name"]]
     loadable = [d for d in readable if not d["missing"] or on_missing == "pad"]
