@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import line_dedup, quality
+from tillstar.llm import line_dedup, quality, shingle_join
 
 GOOD_SCORE = 0.7
 
@@ -37,3 +37,9 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus, exactly or within one edit, and how many lines that took out."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_dedup.dedup_lines(docs)
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose four-word shingle sets have a Jaccard
+    similarity of at least 0.85, each named by its smallest document."""
+    return shingle_join.shingle_groups(table(spark, tables_dir, "documents").select("doc_id", "text"))
