@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import line_dedup, quality, shingle_join
+from tillstar.llm import decontaminate, line_dedup, mixing, quality, shingle_join
 
 GOOD_SCORE = 0.7
+#: How often the mix may show a document of a small source on average.
+MAX_REPEATS = 1.25
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -43,3 +45,15 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingle sets have a Jaccard
     similarity of at least 0.85, each named by its smallest document."""
     return shingle_join.shingle_groups(table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that documents hold, also with other numbers or names."""
+    return decontaminate.leaked_items(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A corpus-sized training mix whose smaller sources weigh as much more as
+    ``MAX_REPEATS`` allows: one row for each time a document is drawn."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    return mixing.mix_sources(docs, max_repeats=MAX_REPEATS).drop("text")
