@@ -80,10 +80,13 @@ def _near_copies(docs: DataFrame, first: DataFrame, max_edits: int) -> DataFrame
     meets = F.expr("(l.own OR r.own) AND (l.doc_id <> r.doc_id OR l.line_no <> r.line_no)")
     # Most lines meet no other; only the rest fetch their text.
     met = (keyed.alias("l").join(keyed.alias("r"), (F.col("l.key") == F.col("r.key")) & meets, "left_semi")
-           .groupBy("doc_id", "line_no").agg(F.collect_set(F.struct("key", "own")).alias("keys")))
-    texts = (_lines(docs).join(met, ["doc_id", "line_no"])
-             .select("doc_id", "line_no", "line", F.explode("keys").alias("k"))
-             .select("doc_id", "line_no", "line", "k.*"))
+           .groupBy("doc_id").agg(F.collect_set(F.struct("line_no", "key", "own")).alias("met")))
+    # Joined by document alone, as the result is, so both share one shuffle of the texts.
+    texts = (docs.join(met, "doc_id")
+             .select("doc_id", F.explode(F.expr(
+                 "transform(array(split(text, '\\n', -1)), l -> transform(met, m -> "
+                 "struct(m.line_no, m.key, m.own, l[m.line_no] AS line)))[0]")).alias("k"))
+             .select("doc_id", "k.*"))
     close = F.levenshtein(F.col("l.line"), F.col("r.line"), max_edits) >= 0
     return (texts.alias("l").join(
         texts.alias("r"), (F.col("l.key") == F.col("r.key")) & F.expr("l.own OR r.own") & _earlier("r", "l") & close,
@@ -110,16 +113,16 @@ def copied_lines(docs: DataFrame, *, max_edits: int = 1, min_chars: int = 20) ->
 def dedup_lines(docs: DataFrame, *, max_edits: int = 1, min_chars: int = 20) -> DataFrame:
     """``docs`` with copied lines taken out of ``text``, and the columns
     ``n_lines`` (before), ``n_copied`` and ``n_near`` (taken out)."""
-    # One shuffle of the texts serves every look at them.
-    docs = docs.repartition("doc_id")
-    copies = copied_lines(docs.select("doc_id", "text"), max_edits=max_edits, min_chars=min_chars).select(
+    named = docs.where("doc_id IS NOT NULL")
+    copies = copied_lines(named.select("doc_id", "text"), max_edits=max_edits, min_chars=min_chars).select(
         F.col("doc_id").alias("_copy_doc"), F.col("copied").alias("_copied"), F.col("near").alias("_near"))
-    return (docs.join(copies, F.col("doc_id") == F.col("_copy_doc"), "left")
+    joined = named.join(copies, F.col("doc_id") == F.col("_copy_doc"), "left")
+    return (joined.unionByName(docs.where("doc_id IS NULL"), allowMissingColumns=True)
             .withColumn("n_lines", F.coalesce(F.size(F.split("text", LINE_BREAK, -1)), F.lit(0)))
             .withColumn("n_copied", F.coalesce(F.size("_copied"), F.lit(0)))
             .withColumn("n_near", F.coalesce(F.size("_near"), F.lit(0)))
             .withColumn("text", F.when(F.col("_copied").isNull(), F.col("text")).otherwise(
-                F.expr("array_join(transform(array(struct(split(text, '\n', -1) AS l, "
+                F.expr("array_join(transform(array(struct(split(text, '\\n', -1) AS l, "
                        "array_except(sequence(0, n_lines - 1), _copied) AS k)), "
-                       "s -> transform(s.k, i -> s.l[i]))[0], '\n')")))
+                       "s -> transform(s.k, i -> s.l[i]))[0], '\\n')")))
             .drop("_copy_doc", "_copied", "_near"))
