@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import decontaminate, line_dedup, mixing, quality, shingle_join
+from tillstar.llm import decontaminate, host_rules, licenses, line_dedup, mixing, quality, shingle_join
 
 GOOD_SCORE = 0.7
 #: How often the mix may show a document of a small source on average.
@@ -57,3 +57,14 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``MAX_REPEATS`` allows: one row for each time a document is drawn."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     return mixing.mix_sources(docs, max_repeats=MAX_REPEATS).drop("text")
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.scan_licenses(table(spark, tables_dir, "documents"))
+
+
+def host_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text measures of every document and whether the rules for it and its
+    host keep it."""
+    return host_rules.apply_host_rules(table(spark, tables_dir, "documents"))
