@@ -6,7 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import decontaminate, host_rules, licenses, line_dedup, mixing, quality, shingle_join
+from tillstar.llm import (
+    decontaminate,
+    host_rules,
+    licenses,
+    line_dedup,
+    mixing,
+    privacy,
+    quality,
+    shingle_join,
+)
 
 GOOD_SCORE = 0.7
 #: How often the mix may show a document of a small source on average.
@@ -68,3 +77,15 @@ def host_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text measures of every document and whether the rules for it and its
     host keep it."""
     return host_rules.apply_host_rules(table(spark, tables_dir, "documents"))
+
+
+def private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a fingerprint of the
+    pattern matches, and all spans as ``kind:start:end``."""
+    found = privacy.find_private_spans(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    written = "array_join(transform({0}, x -> concat_ws(':', x.kind, x.`start`, x.`end`)), ',')"
+    base = "filter(spans, x -> x.kind NOT IN ('generalise', 'remove'))"
+    return found.select(
+        "doc_id", *(F.expr(f"cast(size(filter(spans, x -> x.kind = '{k}')) AS bigint)").alias(f"n_{k}")
+                    for k in privacy.KINDS),
+        F.sha2(F.expr(written.format(base)), 256).alias("base_sha256"), F.expr(written.format("spans")).alias("spans"))
