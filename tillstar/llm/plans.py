@@ -12,6 +12,7 @@ from tillstar.llm import (
     licenses,
     line_dedup,
     mixing,
+    passage_dedup,
     privacy,
     quality,
     shingle_join,
@@ -89,3 +90,9 @@ def private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *(F.expr(f"cast(size(filter(spans, x -> x.kind = '{k}')) AS bigint)").alias(f"n_{k}")
                     for k in privacy.KINDS),
         F.sha2(F.expr(written.format(base)), 256).alias("base_sha256"), F.expr(written.format("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stretch of a document whose passages of 50 words also occur
+    elsewhere in the corpus."""
+    return passage_dedup.repeated_passages(table(spark, tables_dir, "documents"))

@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.components import smallest_reachable
+from tillstar.llm.meeting import rows_that_meet
 from tillstar.llm.words import find_words, mix, small_batches, windows
 from tillstar.session import stage
 
@@ -44,9 +45,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: Counters of the shingle frequency sketch, in blocks that are added up apart.
 SKETCH_SLOTS = 1 << 20
 SKETCH_BLOCK = 1 << 12
-#: Largest size for which subsets are considered, and postings held by a task.
+#: Largest size for which subsets are considered.
 SMALL_SET_LIMIT = 24
-POSTINGS_IN_MEMORY = 1_000_000
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -201,60 +201,6 @@ class _Postings:
                                        np.full(keys.size, n), np.full(keys.size, -1)])
 
 
-def _shared_postings(docs: DataFrame, length: int, keys: _Postings) -> DataFrame:
-    """Postings of all keys that two or more different sets have.
-
-    A task ships one posting a key; what else it holds under that key is known
-    to be shared and is spread evenly. So no key gathers more rows than there
-    are tasks, however common it is.
-    """
-    schema = "spread long, key long, id long, n long, pos long, shared boolean"
-    names = ["spread", "key", "id", "n", "pos", "shared"]
-
-    def combined(rows: np.ndarray) -> pa.RecordBatch:
-        rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
-        same_key = np.zeros(len(rows), dtype=bool)
-        same_key[1:] = rows[1:, 0] == rows[:-1, 0]
-        new = ~same_key
-        new[1:] |= rows[1:, 1] != rows[:-1, 1]
-        rows, same_key = rows[new], same_key[new]
-        shared = same_key.copy()
-        shared[:-1] |= same_key[1:]
-        spread = np.where(same_key, mix((rows[:, 0] ^ rows[:, 1]).view(np.uint64)).view(np.int64), rows[:, 0])
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in (spread, *rows.T, shared)], names)
-
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count = [], 0
-        for batch in small_batches(batches):
-            held.append(keys.of(*shingle_sets(batch.column("text"), length)))
-            count += len(held[-1])
-            if count > POSTINGS_IN_MEMORY:
-                yield combined(np.concatenate(held))
-                held, count = [], 0
-        if count:
-            yield combined(np.concatenate(held))
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [np.column_stack([b.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in names])
-                 for b in batches]
-        if not parts:
-            return
-        rows = np.concatenate(parts)
-        rows = rows[np.lexsort((rows[:, 2], rows[:, 1]))]
-        key, ident = rows[:, 1], rows[:, 2]
-        other = np.zeros(len(rows), dtype=bool)
-        other[1:] = (key[1:] == key[:-1])
-        first = np.maximum.accumulate(np.where(other, 0, np.arange(len(rows))))
-        last = np.append(np.flatnonzero(~other)[1:], len(rows)) - 1
-        last = np.repeat(last, np.diff(np.append(np.flatnonzero(~other), len(rows))))
-        kept = (rows[:, 5] == 1) | (ident[first] != ident[last])
-        rows = rows[kept]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in rows[:, 1:5].T], names[1:5])
-
-    postings = docs.select("text").mapInArrow(emit, schema)
-    return postings.repartition("spread").mapInArrow(meet, "key long, id long, n long, pos long").distinct()
-
-
 def _could_link(percent: int):
     """Size and position bound for a pair of postings ``l`` and ``r``."""
     return F.expr(f"least(l.n - l.pos, r.n - r.pos) * {100 + percent} >= {percent} * (l.n + r.n) "
@@ -305,7 +251,8 @@ def shingle_groups(docs: DataFrame, *, length: int = 4, percent: int = 85) -> Da
                   .agg(F.min(F.struct("doc_id", "n", "bitmap")).alias("r")).select("set_id", "r.*"), "nodes")
     keys = _Postings(percent, small_set_boundary(sizes, percent), frequencies)
     named = docs.where("doc_id IS NOT NULL")
-    shared = stage(_shared_postings(named, length, keys), "postings")
+    shared = stage(rows_that_meet(named.select("text"), lambda b: keys.of(*shingle_sets(b.column("text"), length)),
+                                  ["key", "id", "n", "pos"]).distinct(), "postings")
     # Nearest to a list's centre is the set with the fewest rarer shingles.
     hubs = shared.groupBy("key").agg(F.min(F.struct("pos", "id", "n")).alias("hub")).select("key", "hub.*")
     met = shared.alias("l").join(hubs.alias("r"), "key").where("l.id <> r.id")
