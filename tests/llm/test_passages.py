@@ -5,6 +5,7 @@ from collections import Counter
 
 from tests.llm.texts import ODD, WHITE, frame, random_texts
 from tillstar.llm.passage_dedup import repeated_passages
+from tillstar.llm.substring_dedup import remove_repeated_substrings
 
 
 def test_spans_equal_plain_count(spark):
@@ -17,3 +18,24 @@ def test_spans_equal_plain_count(spark):
     got = [(r.doc_id, i) for r in rows for i in range(r.start, r.end)]
     assert want and len(got) == len(set(got)) and set(got) == want
     assert repeated_passages(frame(spark, texts).limit(0)).count() == 0
+
+
+def test_repeated_substrings_equal_plain_search(spark):
+    texts = ODD + random_texts(80, 6)
+    words = [re.findall(WHITE, t or "") for t in texts]
+    seen, want = set(), {}
+    for d, w in enumerate(words):
+        gone = set()
+        for i in range(len(w) - 19):
+            run = tuple(w[i:i + 20])
+            if run in seen:
+                gone |= set(range(i, i + 20))
+            seen.add(run)
+        want[d] = (len(w), len(gone), " ".join(x for i, x in enumerate(w) if i not in gone))
+    docs = frame(spark, texts)
+    rows = remove_repeated_substrings(docs.union(docs.limit(0)).repartition(4)).collect()
+    assert any(n for _, n, _ in want.values())
+    assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in rows} == want
+    nameless = docs.selectExpr("cast(NULL AS long) AS doc_id", "text")
+    assert remove_repeated_substrings(nameless).where("n_removed > 0").count() == 0
+    assert remove_repeated_substrings(docs.limit(0)).count() == 0

@@ -16,6 +16,7 @@ from tillstar.llm import (
     privacy,
     quality,
     shingle_join,
+    substring_dedup,
 )
 
 GOOD_SCORE = 0.7
@@ -96,3 +97,10 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stretch of a document whose passages of 50 words also occur
     elsewhere in the corpus."""
     return passage_dedup.repeated_passages(table(spark, tables_dir, "documents"))
+
+
+def without_repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without 20-word passages that occur
+    earlier in the corpus, as word counts and a fingerprint of the text."""
+    kept = substring_dedup.remove_repeated_substrings(table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
