@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.meeting import rows_that_meet
 from tillstar.llm.words import Words, find_words
+from tillstar.session import stage
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -46,8 +47,8 @@ def shared_anchors(docs: DataFrame, length: int, spread: int) -> DataFrame:
         owner = words.owner()[at]
         return np.column_stack([keys[first], batch.column("doc_id").to_numpy()[owner], at - words.bounds[owner]])
 
-    return (rows_that_meet(docs, rows, ["key", "doc_id", "at"]).groupBy("doc_id")
-            .agg(F.collect_set("at").alias("anchors")))
+    return stage(rows_that_meet(docs, rows, ["key", "doc_id", "at"]).groupBy("doc_id")
+                 .agg(F.collect_set("at").alias("anchors")), "anchors")
 
 
 def passages_at(batch: pa.RecordBatch, length: int, spread: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:

@@ -33,7 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def repeated_passages(docs: DataFrame, *, length: int = 50, spread: int = 20) -> DataFrame:
     """One row per repeated span: ``doc_id``, ``start`` and ``end`` (words from
     0, end exclusive)."""
-    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     near = texts.join(shared_anchors(texts, length, spread), "doc_id")
 
     def extended(batch: pa.RecordBatch) -> np.ndarray:

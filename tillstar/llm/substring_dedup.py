@@ -48,7 +48,7 @@ def _earliest(pieces: pd.DataFrame) -> pd.DataFrame:
 def _pieces(batches: Iterator[pa.RecordBatch], length: int, spread: int) -> Iterator[pa.RecordBatch]:
     """Runs of passages around one anchor that occurs again."""
     held, count = [], 0
-    for batch in small_batches(batches):
+    for batch in small_batches(b.filter(b.column("anchors").is_valid()) for b in batches):
         words, start, anchor, keys = passages_at(batch, length, spread)
         new = np.ones(len(start), dtype=bool)
         new[1:] = (anchor[1:] != anchor[:-1]) | (start[1:] != start[:-1] + 1)
@@ -125,10 +125,11 @@ def _kept_text(words: Words, kept: np.ndarray) -> pa.Array:
 def remove_repeated_substrings(docs: DataFrame, *, length: int = 20, spread: int = 12) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``n_removed`` and ``text``, the kept
     words joined by one space."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select("doc_id", "text")
     named = texts.where("doc_id IS NOT NULL")
     anchors = shared_anchors(named, length, spread)
-    near = named.join(anchors, "doc_id")
+    # Joined alike in both places, so that one shuffle of the texts serves both.
+    near = named.join(anchors, "doc_id", "left")
     first = (near.mapInArrow(lambda b: _pieces(b, length, spread), _PIECE).repartition("key")
              .mapInArrow(lambda b: _first_occurrences(b, length, spread), "doc_id long, first long")
              .groupBy("doc_id").agg(F.collect_list("first").alias("first")))
@@ -151,7 +152,7 @@ def remove_repeated_substrings(docs: DataFrame, *, length: int = 20, spread: int
                  _kept_text(words, kept)], ["doc_id", "n_words", "n_removed", "text"])
 
     none = F.array().cast("array<long>")
-    return (named.join(anchors, "doc_id", "left").join(first, "doc_id", "left")
+    return (near.join(first, "doc_id", "left")
             .unionByName(texts.where("doc_id IS NULL"), allowMissingColumns=True)
             .select("doc_id", "text", F.coalesce("anchors", none).alias("anchors"), F.coalesce("first", none).alias("first"))
             .mapInArrow(cleaned, "doc_id long, n_words long, n_removed long, text string"))
