@@ -2,8 +2,11 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.rows import BASE
+from tillstar.plans import bronze, pipeline
 from tillstar.plans.bronze import (
     Warehouse, ingest_landing, read_audit, read_bronze, read_ledger,
 )
@@ -60,12 +63,12 @@ def test_batch_ingestion_gates_audit_and_rerun(spark, scratch):
     wh = Warehouse(os.path.join(scratch, "wh"))
     report = ingest_landing(spark, root, wh)
     assert report.files == 7 and report.failed == []
-    bronze = {r.transaction_id: r for r in read_bronze(spark, wh.bronze).collect()}
-    assert set(bronze) == {1, 2, 3, 4, 6}
-    assert bronze[1].name == "Lark Ada" and bronze[1].amount == "1,200.50"
-    assert bronze[2].email == "" and bronze[2].products == 'say "hi"' and bronze[2].phone is None
-    assert bronze[3].age == 35
-    assert bronze[1].source_file == "retail_20240101_000001.csv"
+    loaded = {r.transaction_id: r for r in read_bronze(spark, wh).collect()}
+    assert set(loaded) == {1, 2, 3, 4, 6}
+    assert loaded[1].name == "Lark Ada" and loaded[1].amount == "1,200.50"
+    assert loaded[2].email == "" and loaded[2].products == 'say "hi"' and loaded[2].phone is None
+    assert loaded[3].age == 35
+    assert loaded[1].source_file == "retail_20240101_000001.csv"
     audit = {r.source_file: (r.rows_read, r.rows_written, r.errors, r.message)
              for r in read_audit(spark, wh).collect()}
     assert audit["retail_20240101_000001.csv"] == (2, 2, 0, "OK")
@@ -82,7 +85,7 @@ def test_batch_ingestion_gates_audit_and_rerun(spark, scratch):
     # A rerun finds nothing new and writes nothing.
     again = ingest_landing(spark, root, wh)
     assert again.files == 0
-    assert read_bronze(spark, wh.bronze).count() == 5
+    assert read_bronze(spark, wh).count() == 5
     assert read_audit(spark, wh).count() == 7
     assert read_ledger(spark, wh).count() == 7
     # A file changed after loading is new again.
@@ -90,7 +93,7 @@ def test_batch_ingestion_gates_audit_and_rerun(spark, scratch):
            [HEADER, _line({"transaction_id": "11"})], 1_700_001_000)
     third = ingest_landing(spark, root, wh)
     assert third.files == 1
-    assert read_bronze(spark, wh.bronze).where(F.col("transaction_id") == 11).count() == 1
+    assert read_bronze(spark, wh).where(F.col("transaction_id") == 11).count() == 1
 
 
 def test_restart_loads_each_file_once(spark, scratch):
@@ -100,7 +103,7 @@ def test_restart_loads_each_file_once(spark, scratch):
     ingest_landing(spark, root, wh, only_paths=["landing/retail_20240101_000001.csv"])
     ingest_landing(spark, root, wh)
     ingest_landing(spark, root, wh)
-    ids = sorted(r.transaction_id for r in read_bronze(spark, wh.bronze).collect())
+    ids = sorted(r.transaction_id for r in read_bronze(spark, wh).collect())
     assert ids == [1, 2, 3, 4, 6]
 
 
@@ -111,12 +114,12 @@ def test_stream_equals_batch(spark, scratch):
     checkpoint = os.path.join(scratch, "ckpt")
     start_landing_stream(spark, root, wh, checkpoint).awaitTermination()
     start_landing_stream(spark, root, wh, checkpoint).awaitTermination()
-    ids = sorted(r.transaction_id for r in read_bronze(spark, wh.bronze).collect())
+    ids = sorted(r.transaction_id for r in read_bronze(spark, wh).collect())
     assert ids == [1, 2, 3, 4, 6]
     _write(root, "landing/retail_20240102_000001.csv",
            [HEADER, _line({"transaction_id": "12"})], 1_700_002_000)
     start_landing_stream(spark, root, wh, checkpoint).awaitTermination()
-    ids = sorted(r.transaction_id for r in read_bronze(spark, wh.bronze).collect())
+    ids = sorted(r.transaction_id for r in read_bronze(spark, wh).collect())
     assert ids == [1, 2, 3, 4, 6, 12]
 
 
@@ -136,9 +139,9 @@ def test_pad_mode_loads_files_missing_columns(spark, scratch):
     _landing(root)
     wh = Warehouse(os.path.join(scratch, "wh"))
     ingest_landing(spark, root, wh, on_missing="pad")
-    bronze = {r.transaction_id: r for r in read_bronze(spark, wh.bronze).collect()}
-    assert set(bronze) == {1, 2, 3, 4, 5, 6}
-    assert bronze[5].ratings is None
+    loaded = {r.transaction_id: r for r in read_bronze(spark, wh).collect()}
+    assert set(loaded) == {1, 2, 3, 4, 5, 6}
+    assert loaded[5].ratings is None
     audit = {r.source_file: (r.rows_read, r.rows_written, r.errors)
              for r in read_audit(spark, wh).collect()}
     assert audit["retail_20240101_000004.csv"] == (1, 1, 1)
@@ -153,3 +156,80 @@ def test_watermark_selection(spark, scratch):
     later = landing.files_after_watermark(
         manifest, dt.datetime.fromtimestamp(1_700_000_300, dt.timezone.utc)).count()
     assert every == 7 and later == 3
+
+
+def _ids(spark, wh):
+    return sorted(r.transaction_id for r in read_bronze(spark, wh).collect())
+
+
+def _stop_at(monkeypatch, module, path):
+    """Makes the next write to ``path`` fail, as if the job were stopped there."""
+    write = module.write_table
+
+    def failing(df, target, *args, **kwargs):
+        if target == path:
+            raise RuntimeError("stopped")
+        return write(df, target, *args, **kwargs)
+
+    monkeypatch.setattr(module, "write_table", failing)
+
+
+def test_stop_before_the_ledger_loads_nothing_twice(spark, scratch, monkeypatch):
+    root = os.path.join(scratch, "in")
+    _landing(root)
+    wh = Warehouse(os.path.join(scratch, "wh"))
+    with monkeypatch.context() as patch:
+        _stop_at(patch, bronze, wh.ledger)
+        with pytest.raises(RuntimeError, match="stopped"):
+            ingest_landing(spark, root, wh)
+    assert _ids(spark, wh) == []
+    ingest_landing(spark, root, wh)
+    assert _ids(spark, wh) == [1, 2, 3, 4, 6]
+
+
+def test_a_vanished_file_fails_alone(spark, scratch):
+    root = os.path.join(scratch, "in")
+    _landing(root)
+    wh = Warehouse(os.path.join(scratch, "wh"))
+    manifest = landing.list_landing_files(spark, root).checkpoint()
+    os.rename(os.path.join(root, "landing/retail_20240101_000001.csv"), os.path.join(root, "away.csv"))
+    report = ingest_landing(spark, root, wh, manifest=manifest)
+    assert report.failed == ["landing/retail_20240101_000001.csv"] and _ids(spark, wh) == [3, 4, 6]
+    audit = {r.source_file: r for r in read_audit(spark, wh).collect()}
+    assert audit["retail_20240101_000001.csv"].errors == 1
+    assert audit["retail_20240101_000001.csv"].message.startswith("Failed: ")
+    os.rename(os.path.join(root, "away.csv"), os.path.join(root, "landing/retail_20240101_000001.csv"))
+    ingest_landing(spark, root, wh)
+    assert _ids(spark, wh) == [1, 2, 3, 4, 6]
+
+
+def test_silver_catches_up_after_a_failure(spark, scratch, monkeypatch):
+    root = os.path.join(scratch, "in")
+    wh = Warehouse(os.path.join(scratch, "wh"))
+    rows = [{**BASE, "transaction_id": str(i), "customer_id": str(i)} for i in range(1, 5)]
+    _write(root, "landing/wrong_name.csv", [HEADER], 1_700_000_000)
+    assert pipeline.landing_to_star(spark, root, wh) is None
+    _write(root, "landing/retail_20240101_000001.csv", [HEADER, *map(_line, rows[:2])], 1_700_000_000)
+    with monkeypatch.context() as patch:
+        _stop_at(patch, pipeline, wh.path("silver_batches"))
+        with pytest.raises(RuntimeError, match="stopped"):
+            pipeline.landing_to_star(spark, root, wh)
+    with monkeypatch.context() as patch:
+        patch.setattr(pipeline, "silver_job", lambda *a, **k: 1 / 0)
+        _write(root, "landing/retail_20240101_000002.csv", [HEADER, *map(_line, rows[2:])], 1_700_000_100)
+        with pytest.raises(ZeroDivisionError):
+            pipeline.landing_to_star(spark, root, wh)
+    pipeline.landing_to_star(spark, root, wh)
+    assert pipeline.landing_to_star(spark, root, wh) is None
+    assert sorted(r.transaction_id for r in pipeline.read_fact(spark, wh).collect()) == [1, 2, 3, 4]
+
+
+def test_stream_loads_late_old_files(spark, scratch):
+    root = os.path.join(scratch, "in")
+    _landing(root)
+    wh = Warehouse(os.path.join(scratch, "wh"))
+    checkpoint = os.path.join(scratch, "ckpt")
+    start_landing_stream(spark, root, wh, checkpoint).awaitTermination()
+    _write(root, "landing/retail_20230901_000001.csv", [HEADER, _line({"transaction_id": "13"})], 1_690_000_000)
+    start_landing_stream(spark, root, wh, checkpoint).awaitTermination()
+    assert _ids(spark, wh) == [1, 2, 3, 4, 6, 13]

@@ -8,12 +8,13 @@ import uuid
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.rows import raw_frame
 from tillstar.plans.bronze import Warehouse
 from tillstar.plans.pipeline import silver_job
 from tillstar.plans.silver import bronze_from_raw
-from tillstar.sources import tables
+from tillstar.sources import sinks, tables
 from tillstar.sources.jdbc import read_jdbc, write_jdbc
 from tillstar.sources.sinks import error_records
 
@@ -106,3 +107,15 @@ def test_error_json_round_trips_the_rejected_rows(spark, scratch):
     assert parsed.select(*rejected.columns).exceptAll(rejected).count() == 0
     assert rejected.exceptAll(parsed.select(*rejected.columns)).count() == 0
     assert all("null" not in r.row_json for r in records.collect())
+
+
+def test_quarantine_rerun_leaves_only_new_rejects(spark, scratch):
+    path = os.path.join(scratch, "rejects")
+    rejects = spark.createDataFrame([(1, "a"), (2, "b")], "transaction_id int, error_reason string")
+    sinks.quarantine_rows(rejects, path, "x")
+    sinks.quarantine_rows(rejects, path, "y")
+    sinks.quarantine_rows(rejects.where("transaction_id = 1").withColumn("error_reason", F.lit("c")), path, "x")
+    rows = {(r.batch_id, r.transaction_id, r.error_reason) for r in spark.read.parquet(path).collect()}
+    assert rows == {("x", 1, "c"), ("y", 1, "a"), ("y", 2, "b")}
+    sinks.quarantine_rows(rejects.limit(0), path, "x")
+    assert spark.read.parquet(path).where("batch_id = 'x'").count() == 0

@@ -55,7 +55,7 @@ def age_band(age: Column) -> Column:
 
 
 def _purchasing_customers(star: Star) -> DataFrame:
-    return star.customers.join(star.fact.select("customer_key"), "customer_key", "left_semi")
+    return star.customers.join(star.fact.select("customer_key").distinct(), "customer_key", "left_semi")
 
 
 def customers_by_age_group(star: Star) -> DataFrame:

@@ -80,9 +80,22 @@ class IngestReport:
     failed: list[str]     # paths whose processing failed (retried next run)
 
 
-def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """The Bronze table without its batch partition column."""
-    table = read_table(spark, bronze_path)
+def committed_bronze(spark: SparkSession, warehouse: Warehouse) -> DataFrame | None:
+    """Bronze rows, with their batch, of finished ingestion runs. A run counts
+    once its files are in the ledger; rows of a run that stopped earlier are
+    ignored, since the next run loads the same files again."""
+    table = read_table(spark, warehouse.bronze)
+    if table is None:
+        return None
+    use_utc(spark)
+    ledger = read_table(spark, warehouse.ledger, landing.LEDGER_SCHEMA)
+    finished = ledger.select(F.date_format("finished_at", "yyyyMMdd'T'HHmmssSSSSSS'Z'").alias(BATCH_COLUMN)).distinct()
+    return table.join(finished, BATCH_COLUMN, "left_semi")
+
+
+def read_bronze(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """The committed Bronze rows without their batch."""
+    table = committed_bronze(spark, warehouse)
     if table is None:
         return spark.createDataFrame([], bronze_schema())
     return table.select(*BRONZE_COLUMNS)
@@ -120,21 +133,15 @@ def ingest_landing(spark: SparkSession, landing_root: str, warehouse: Warehouse,
     # driver needs anyway to plan the scans.
     decisions = judged.where(F.col("header").isNotNull()).select(
         "file_path", "file_name", "header", "valid_name", "missing", "extra").collect()
-    if not decisions:
+    failed = {r["file_path"]: r["read_error"] for r in judged.where("read_error IS NOT NULL")
+              .select("file_path", "read_error").collect()}
+    if not decisions and not failed:
         return IngestReport(run_ts, batch, 0, [])  # nothing new: write nothing
 
     readable = [d for d in decisions if d["valid_name"]]
     loadable = [d for d in readable if not d["missing"] or on_missing == "pad"]
-    failed: list[str] = []
-    groups = landing.scan_csv_groups(spark, landing_root,
-                                     [(d["file_path"], d["header"]) for d in loadable])
-    for paths, rows in groups:
-        staged = add_lineage(to_bronze(rows, keep=("file_path",)), "file_path", run_ts)
-        out = staged.select(*BRONZE_COLUMNS).withColumn(BATCH_COLUMN, F.lit(batch))
-        try:
-            write_table(out, warehouse.bronze, "append", (BATCH_COLUMN,))
-        except Exception:  # one failing group does not stop the others
-            failed.extend(paths)
+    failed |= _load(spark, landing_root, warehouse, batch, run_ts,
+                    [(d["file_path"], d["header"]) for d in loadable])
 
     quarantined = [d for d in decisions if not d["valid_name"]
                    or d["missing"] or d["extra"]]
@@ -143,11 +150,36 @@ def ingest_landing(spark: SparkSession, landing_root: str, warehouse: Warehouse,
     counts = _row_counts(spark, landing_root, warehouse, batch, judged, readable, loadable,
                          on_missing)
     _write_audit(judged, counts, warehouse, run_ts, failed, on_missing)
-    done = judged.where(F.col("header").isNotNull() & ~F.col("file_path").isin(failed))
+    done = judged.where(F.col("header").isNotNull() & ~F.col("file_path").isin(list(failed)))
     write_table(done.select("file_path", "modified_at",
                             F.lit(run_ts).cast("timestamp").alias("finished_at")),
                 warehouse.ledger, "append")
-    return IngestReport(run_ts, batch, len(decisions), failed)
+    return IngestReport(run_ts, batch, len(decisions) + sum(p not in {d["file_path"] for d in decisions} for p in failed), sorted(failed))
+
+
+def _load(spark, root, warehouse, batch, run_ts, files) -> dict[str, str]:
+    """Appends the files to Bronze; returns those that cannot be read, with the
+    error. A group of files that fails is halved until only these remain."""
+    failed: dict[str, str] = {}
+    headers = dict(files)
+    for paths, rows in landing.scan_csv_groups(spark, root, files):
+        staged = add_lineage(to_bronze(rows, keep=("file_path",)), "file_path", run_ts)
+        out = staged.select(*BRONZE_COLUMNS).withColumn(BATCH_COLUMN, F.lit(batch))
+        try:
+            write_table(out, warehouse.bronze, "append", (BATCH_COLUMN,))
+        except Exception as error:
+            try:
+                rows.write.format("noop").mode("overwrite").save()
+            except Exception:
+                if len(paths) == 1:
+                    failed[paths[0]] = str(error).split("\n", 1)[0][:500]
+                    continue
+                half = len(paths) // 2
+                for part in (paths[:half], paths[half:]):
+                    failed |= _load(spark, root, warehouse, batch, run_ts, [(p, headers[p]) for p in part])
+            else:
+                raise  # the files are readable, so the warehouse is at fault
+    return failed
 
 
 def _quarantine(spark, root, warehouse, quarantined, judged) -> None:
@@ -180,7 +212,7 @@ def _row_counts(spark, root, warehouse, batch, judged, readable, loadable,
         parts.append(names.join(per_file, "source_file", "left").select(
             "file_path", F.coalesce("n", F.lit(0)).cast("long").alias("rows_read"),
             F.coalesce("n", F.lit(0)).cast("long").alias("rows_written")))
-    skipped = [d for d in readable if d not in loadable]
+    skipped = [d for d in readable if d["missing"]] if on_missing != "pad" else []
     if skipped:
         scan = landing.scan_csv(spark, root, [(d["file_path"], d["header"]) for d in skipped])
         parts.append(scan.groupBy("file_path").agg(
@@ -199,8 +231,10 @@ def _write_audit(judged, counts, warehouse, run_ts, failed, on_missing) -> None:
     drift_message = F.concat(
         F.lit("Schema mismatch; missing: ["), F.array_join("missing", ", "),
         F.lit("]; extra: ["), F.array_join("extra", ", "), F.lit("]"))
-    rows = judged.where(F.col("header").isNotNull()).join(counts, "file_path", "left")
-    is_failed = F.col("file_path").isin(failed) if failed else F.lit(False)
+    rows = (judged.where(F.col("header").isNotNull() | F.col("read_error").isNotNull())
+            .join(counts, "file_path", "left"))
+    is_failed = F.col("file_path").isin(list(failed)) if failed else F.lit(False)
+    error = F.create_map(*[F.lit(x) for pair in failed.items() for x in pair])[F.col("file_path")] if failed else F.lit("")
     loaded_missing = F.lit(on_missing == "pad")
     audit = rows.select(
         F.col("file_name").alias("source_file"),
@@ -211,7 +245,7 @@ def _write_audit(judged, counts, warehouse, run_ts, failed, on_missing) -> None:
         .otherwise(F.coalesce("rows_written", F.lit(0))).cast("long").alias("rows_written"),
         F.when(is_failed | ~F.col("valid_name") | drifted, 1).otherwise(0)
         .cast("int").alias("errors"),
-        F.when(is_failed, F.lit("Failed"))
+        F.when(is_failed, F.concat(F.lit("Failed: "), error))
         .when(~F.col("valid_name"), F.lit("Invalid filename"))
         .when(drifted, drift_message).otherwise(F.lit("OK")).alias("message"),
         "file_path",

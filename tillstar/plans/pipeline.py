@@ -14,6 +14,7 @@ Warehouse layout (Parquet folders below one root):
 ``silver_errors``      duplicate and mandatory-field rejects as JSON rows
 ``dq_report``          data-quality metrics with the run time
 ``dq_csv``             one header CSV of metrics per run
+``silver_batches``     Bronze batches whose rows have reached the star
 =====================  =====================================================
 """
 
@@ -25,14 +26,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillstar.operators import quality
 from tillstar.operators.cleanse import LINEAGE
-from tillstar.plans.bronze import Warehouse, ingest_landing, read_bronze
+from tillstar.plans.bronze import Warehouse, committed_bronze, ingest_landing, read_bronze
 from tillstar.plans.silver import PriorState, SilverRun, run_silver
 from tillstar.session import run_timestamp, stage
 from tillstar.sources import sinks
-from tillstar.sources.tables import create_or_append, read_table
+from tillstar.sources.tables import create_or_append, read_table, write_table
 
 DIMENSION_TABLES = {
     "customers": "silver_customer",
@@ -94,25 +96,35 @@ def silver_job(spark: SparkSession, bronze: DataFrame, warehouse: Warehouse,
 def landing_to_star(spark: SparkSession, landing_root: str, warehouse: Warehouse,
                     run_ts: _dt.datetime | None = None, folder: str = "landing",
                     as_of: _dt.date | None = None) -> SilverJobResult | None:
-    """One scheduled run: ingest new landing files into Bronze, then build
-    the star from that run's Bronze batch. Returns None when no new file
-    arrived (nothing is written).
+    """One scheduled run: ingest new landing files into Bronze, then bring
+    every Bronze batch into the star that has not reached it, also those that
+    an earlier run left behind. Returns None when there is none.
+
+    Several waiting batches are handled as one, under the name of the oldest,
+    so a repeated attempt replaces the rejects of the one that failed.
 
     Bronze rows carry no line number, so each row gets a position id that
     is fixed by staging the batch before the Silver job reads it twice;
     versions with equal times are ordered by file name, then by that id.
     """
     run_ts = run_ts or run_timestamp()
-    report = ingest_landing(spark, landing_root, warehouse, run_ts, folder)
-    if report.files == 0:
+    ingest_landing(spark, landing_root, warehouse, run_ts, folder)
+    bronze = committed_bronze(spark, warehouse)
+    if bronze is None:
+        return None
+    done = read_table(spark, warehouse.path("silver_batches"), T.StructType([T.StructField("ingest_batch", T.StringType())]))
+    waiting = bronze.join(done, "ingest_batch", "left_anti")
+    batches = [r[0] for r in waiting.select("ingest_batch").distinct().orderBy("ingest_batch").collect()]
+    if not batches:
         return None
-    batch = (read_table(spark, warehouse.bronze)
-             .where(F.col("ingest_batch") == report.batch)
-             .drop("ingest_batch"))
+    batch = waiting.drop("ingest_batch")
     positioned = stage(batch.withColumn("row_pos", F.monotonically_increasing_id()), "bronze-batch")
     lineage = ("source_file", "row_pos")
-    return silver_job(spark, positioned, warehouse, report.batch, run_ts, as_of,
-                      keep=lineage, tiebreak=lineage, identity=lineage)
+    result = silver_job(spark, positioned, warehouse, batches[0], run_ts, as_of,
+                        keep=lineage, tiebreak=lineage, identity=lineage)
+    write_table(spark.createDataFrame([(b,) for b in batches], "ingest_batch string"),
+                warehouse.path("silver_batches"), "append")
+    return result
 
 
 def read_fact(spark: SparkSession, warehouse: Warehouse) -> DataFrame | None:

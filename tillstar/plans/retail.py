@@ -440,7 +440,7 @@ def skip_empty_files(spark, tables_dir):
     files = _landing_files(spark, tables_dir)
     csv = files.where(landing.in_folder(F.col("file_path"))
                       & F.col("file_name").endswith(".csv") & F.col("header").isNotNull())
-    loaded = raw_rows(spark, tables_dir).select(F.col("source_file").alias("file_path"))
+    loaded = raw_rows(spark, tables_dir).select(F.col("source_file").alias("file_path")).distinct()
     return csv.join(loaded, "file_path", "left_anti").select("file_path")
 
 

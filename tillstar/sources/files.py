@@ -21,7 +21,9 @@ def _resolve(uri: str):
         uri = "file://" + uri[len("file:"):]
     if "://" not in uri:
         return pafs.LocalFileSystem(), uri
-    return pafs.FileSystem.from_uri(uri)
+    scheme, rest = uri.split("://", 1)
+    # Hadoop's names for the S3 connector; both open the same objects.
+    return pafs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest}")
 
 
 def first_line(uri: str) -> str | None:

@@ -133,7 +133,8 @@ def schema_drift_check(files: DataFrame) -> DataFrame:
 
 
 def read_headers(files: DataFrame, root: str) -> DataFrame:
-    """Adds ``header``, each file's first line (null for an empty file).
+    """Adds ``header``, each file's first line (null for an empty file), and
+    ``read_error``, why a file could not be opened (null if it could).
 
     Runs as a vectorised per-partition task over the manifest: one small
     read per file, spread over the cluster.
@@ -143,10 +144,18 @@ def read_headers(files: DataFrame, root: str) -> DataFrame:
     def first_lines(batches):
         for pdf in batches:
             pdf = pdf.copy()
-            pdf["header"] = [first_line(f"{root_}/{p}") for p in pdf["file_path"]]
+            found = [read(f"{root_}/{p}") for p in pdf["file_path"]]
+            pdf["header"], pdf["read_error"] = [h for h, _ in found], [e for _, e in found]
             yield pdf
 
-    schema = T.StructType(files.schema.fields + [T.StructField("header", T.StringType())])
+    def read(path):
+        try:
+            return first_line(path), None
+        except OSError as error:  # gone or unreadable: only this file fails
+            return None, str(error)
+
+    schema = T.StructType(files.schema.fields + [T.StructField("header", T.StringType()),
+                                                 T.StructField("read_error", T.StringType())])
     return files.mapInPandas(first_lines, schema)
 
 

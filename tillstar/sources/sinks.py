@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstar.sources.files import write_text
 
-from tillstar.sources.tables import overwrite_partitions, write_table
+from tillstar.sources.tables import write_table
 
 
 def batch_label(run_ts: _dt.datetime) -> str:
@@ -20,9 +20,9 @@ def batch_label(run_ts: _dt.datetime) -> str:
 
 def quarantine_rows(rejects: DataFrame, path: str, batch_id: str) -> None:
     """Rejected rows at full width, partitioned by batch and reason. A rerun
-    of the same batch replaces its partitions instead of adding copies."""
-    rows = rejects.withColumn("batch_id", F.lit(batch_id))
-    overwrite_partitions(rows, path, ("batch_id", "error_reason"))
+    of the same batch replaces all its rows, also when it has fewer reasons
+    or no rejects left."""
+    write_table(rejects, f"{path}/batch_id={batch_id}", "overwrite", ("error_reason",))
 
 
 def error_records(rejects: DataFrame, key: str = "transaction_id") -> DataFrame:
@@ -33,8 +33,7 @@ def error_records(rejects: DataFrame, key: str = "transaction_id") -> DataFrame:
 
 
 def write_error_records(rejects: DataFrame, path: str, batch_id: str) -> None:
-    rows = error_records(rejects).withColumn("batch_id", F.lit(batch_id))
-    overwrite_partitions(rows, path, ("batch_id",))
+    write_table(error_records(rejects), f"{path}/batch_id={batch_id}", "overwrite")
 
 
 def write_dq_report(metrics: DataFrame, table_path: str, csv_folder: str,

@@ -48,10 +48,3 @@ def create_or_append(df: DataFrame, path: str) -> bool:
     exists = table_exists(df.sparkSession, path)
     write_table(df, path, "append" if exists else "errorifexists")
     return True
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
-    """Replaces only the partitions ``df`` holds (dynamic partition overwrite),
-    so rerunning a batch replaces that batch's rows and keeps the others."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))

@@ -28,6 +28,8 @@ def landing_file_stream(spark: SparkSession, landing_root: str, folder: str = "l
     """Streaming manifest (file_path, file_name, modified_at) of new files.
     ``max_files_per_trigger`` bounds a micro-batch when a backlog builds up."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    # Files copied with their original times may be far older than the newest.
+    reader = reader.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = (reader.load(join_path(landing_root, f"{folder}/*.csv"))
@@ -46,8 +48,12 @@ def start_landing_stream(spark: SparkSession, landing_root: str, warehouse: Ware
     """Starts ingesting landing files into Bronze as a stream."""
 
     def ingest(batch: DataFrame, epoch_id: int) -> None:
-        ingest_landing(batch.sparkSession, landing_root, warehouse, folder=folder,
-                       manifest=batch)
+        report = ingest_landing(batch.sparkSession, landing_root, warehouse, folder=folder,
+                                manifest=batch)
+        if report.failed:
+            # The checkpoint must not pass these files; the ledger keeps the
+            # others from loading twice when the batch is repeated.
+            raise RuntimeError(f"{len(report.failed)} landing files failed, first {report.failed[0]}")
 
     writer = (landing_file_stream(spark, landing_root, folder, max_files_per_trigger).writeStream
               .foreachBatch(ingest).option("checkpointLocation", checkpoint))
