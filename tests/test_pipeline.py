@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.rows import raw_frame
 from tillstar.operators import keys, quality
 from tillstar.operators.cleanse import impute_amount, rounded_mean
+from tillstar.operators.facts import match_unknown_customers
 from tillstar.plans.silver import bronze_from_raw, run_silver, tag_rows
 
 RUN = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -88,17 +89,16 @@ def test_impute_uses_category_then_overall_mean(spark):
     assert got[4] == Decimal("4.3333")
 
 
-@pytest.mark.parametrize("limit", [10**9, 0])
-def test_number_rows_dense_in_binary_order(spark, monkeypatch, limit):
-    monkeypatch.setattr(keys, "SINGLE_SORT_LIMIT", limit)
-    monkeypatch.setattr(keys, "ROWS_PER_RANGE", 7)
-    ids = ["10007", "1000999", "Unknown_Customer", "9", "10", "1", "b", "B", "é", "a"] * 1
+@pytest.mark.parametrize("number", [keys.number_rows, keys.number_few_rows])
+def test_keys_are_dense_in_binary_order(spark, number):
+    ids = ["10007", "1000999", "Unknown_Customer", "9", "10", "1", "b", "B", "é", "a"]
     df = spark.createDataFrame([(i,) for i in ids], "customer_id string").repartition(5)
-    numbered, n = keys.number_rows(df, ["customer_id"], "k", offset=100)
-    got = [r.customer_id for r in numbered.orderBy("k").collect()]
-    assert n == len(ids)
-    assert got == sorted(ids, key=lambda s: s.encode("utf-8"))
-    assert sorted(r.k for r in numbered.collect()) == list(range(101, 101 + len(ids)))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several ranges
+    try:
+        got = [tuple(r) for r in number(df, ["customer_id"], "k", offset=100).orderBy("k").collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == [(c, 101 + n) for n, c in enumerate(sorted(ids, key=lambda s: s.encode("utf-8")))]
 
 
 def test_star_keys_unique_and_lookups_keep_rows(spark):
@@ -175,15 +175,13 @@ def test_results_do_not_depend_on_session_time_zone(spark):
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
 
 
-def test_distributed_numbering_equals_single_sort(spark, data_dir, monkeypatch):
-    from tillstar.plans import retail
-    tables = f"{data_dir}/sf0.001"
-    silver = retail.accepted_only(retail.pipeline_bronze(spark, tables))
-    from tillstar.operators.dimensions import dim_customer, dim_product
-    want = {(r.customer_id, r.customer_key) for r in dim_customer(silver).df.collect()}
-    wantp = {tuple(r) for r in dim_product(silver).df.collect()}
-    monkeypatch.setattr(keys, "SINGLE_SORT_LIMIT", 0)
-    monkeypatch.setattr(keys, "ROWS_PER_RANGE", 13)
-    got = {(r.customer_id, r.customer_key) for r in dim_customer(silver).df.collect()}
-    gotp = {tuple(r) for r in dim_product(silver).df.collect()}
-    assert got == want and gotp == wantp
+def test_unknown_sales_find_the_one_customer_with_their_email(spark):
+    # Made-up addresses: one owner, two owners, no owner, none at all.
+    sales = [("1", "7", "Ann@x.test"), ("2", "7", "ann@x.test"), ("3", "8", "two@x.test"), ("4", "9", "two@x.test"),
+             ("5", None, "ANN@x.test"), ("6", None, "two@x.test"), ("7", None, "no@x.test"), ("8", None, "ann@x.test")]
+    rows = [{"transaction_id": t, "customer_id": c, "email": e, "source_file": "f", "line_no": int(t)}
+            for t, c, e in sales]
+    run = run_silver(bronze_from_raw(raw_frame(spark, rows)), RUN)
+    key = {r.customer_id: r.customer_key for r in run.dims.customers.df.collect()}["7"]
+    got = {tuple(r) for r in match_unknown_customers(run.silver, run.dims.customers).collect()}
+    assert got == {(5, "7", key), (8, "7", key), (6, None, None), (7, None, None)}

@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tillstar.operators import reports
 from tillstar.operators.reports import Star
 
@@ -87,3 +89,20 @@ def test_top_and_bottom_lists(spark):
     assert bottom == [("Q", "Cat", 1.0), ("P", "Cat", 3000.0), ("P", "Cat", 7499.5)]
     brands = [tuple(r) for r in reports.bottom_brands_by_sales(star).collect()]
     assert brands == [("Cat", "B2", 1.0), ("Cat", "B1", 10499.5)]
+
+
+def test_retention_counts_each_customer_once_a_month(spark):
+    star = _star(spark)
+    again = star.fact.where("transaction_id = 1").withColumn("transaction_date", F.lit("2023-03-09").cast("date"))
+    star.fact = star.fact.union(again).union(again)
+    got = sorted(tuple(r) for r in reports.customer_retention(star).collect())
+    assert got == [(2023, 1, 0, 1, 1.0), (2023, 1, 2, 1, 1.0), (2023, 2, 0, 2, 1.0)]
+
+
+def test_integrity_finds_missing_orphaned_and_repeated_keys(spark):
+    star = _star(spark)
+    star.customers = star.customers.where("customer_key <> 3").union(star.customers.where("customer_key = 1"))
+    star.shippings = star.shippings.limit(0)
+    got = {tuple(r) for r in reports.star_integrity(star).collect()}
+    assert got == {("date_id", 1, 0, 0), ("customer_key", 0, 1, 1), ("product_key", 0, 0, 0),
+                   ("payment_id", 1, 0, 0), ("shipping_id", 1, 4, 0)}

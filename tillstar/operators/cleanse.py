@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar import functions as fn
-from tillstar.operators.joins import join_lookup
 from tillstar.schema import CLEAN_COLUMNS, MONEY, SILVER_COLUMNS
+from tillstar.session import stage
 
 LINEAGE = ("source_file", "line_no")
 
@@ -91,14 +91,14 @@ def impute_amount(rows: DataFrame, group: str = "product_category") -> DataFrame
     """Fills a null ``amount`` with its group's mean over ``rows``, else the
     mean over all rows; both rounded to four places. Stays null when no
     amount is known at all."""
-    # One row per group; cached so the size check and the join share it.
-    stats = rows.groupBy(group).agg(
-        F.sum("amount").alias("_sum"), F.count("amount").alias("_n")).cache()
+    # One row per group; written because the overall mean and the join share it.
+    stats = stage(rows.groupBy(group).agg(
+        F.sum("amount").alias("_sum"), F.count("amount").alias("_n")), "amounts")
     overall = stats.agg(
         rounded_mean(F.sum("_sum"), F.sum("_n")).alias("_overall")).scalar()
     means = stats.where(F.col("_n") > 0).select(
         group, rounded_mean(F.col("_sum"), F.col("_n")).alias("_group_mean"))
-    filled = join_lookup(rows, means, group, "left")
+    filled = rows.join(means, group, "left")
     return (filled
             .withColumn("amount", F.coalesce("amount", "_group_mean", overall))
             .drop("_group_mean"))

@@ -12,22 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstar.operators.keys import number_rows
+from tillstar.operators.keys import number_few_rows, number_rows
 from tillstar.schema import (
     CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, DATE_COLUMNS, PAYMENT_COLUMNS,
     PRODUCT_COLUMNS, PRODUCT_NATURAL_KEY, SHIPPING_COLUMNS,
 )
+from tillstar.session import stage
 
 UNKNOWN = "unknown"
 
 
 @dataclass
 class Dimension:
-    """A dimension table and its row count (used to size lookups)."""
+    """A dimension table and the rows this load appended (all on a first load)."""
 
     df: DataFrame
-    rows: int
-    added: DataFrame | None = None  # rows this load appended (all on a first load)
+    added: DataFrame
 
 
 def fill_natural_keys(df: DataFrame, columns: Sequence[str], text: str = UNKNOWN,
@@ -84,26 +84,23 @@ def shipping_candidates(rows: DataFrame) -> DataFrame:
 
 
 def merge_dimension(candidates: DataFrame, natural_key: Sequence[str], key: str,
-                    columns: Sequence[str], existing: DataFrame | None = None) -> Dimension:
+                    columns: Sequence[str], existing: DataFrame | None = None,
+                    number=number_rows) -> Dimension:
     """Insert-only dimension load.
 
     Without ``existing`` (first load) every candidate is numbered 1..N in
     natural-key order. With it, only natural keys it lacks are appended,
-    numbered from its maximum key plus 1; existing rows never change.
+    numbered from its maximum key plus 1; existing rows never change. New rows
+    are written, so lookups know their size.
     """
     if existing is None:
-        numbered, n = number_rows(candidates, natural_key, key)
-        # The numbering reads a materialised input and is deterministic, so
-        # caching (recomputable on loss) is enough here.
-        dim = numbered.select(*columns).cache()
-        return Dimension(dim, n, dim)
+        dim = stage(number(candidates, natural_key, key).select(*columns), key)
+        return Dimension(dim, dim)
     existing = existing.select(*columns)
     new = candidates.join(existing.select(*natural_key), list(natural_key), "left_anti")
-    stats = existing.agg(F.max(key).alias("m"), F.count(F.lit(1)).alias("n")).first()
-    offset = int(stats["m"] or 0)
-    numbered, n = number_rows(new, natural_key, key, offset)
-    added = numbered.select(*columns).cache()
-    return Dimension(existing.unionByName(added), int(stats["n"]) + n, added)
+    last = int(existing.agg(F.max(key)).first()[0] or 0)
+    added = stage(number(new, natural_key, key, last).select(*columns), key)
+    return Dimension(existing.unionByName(added), added)
 
 
 def dim_customer(rows: DataFrame, existing: DataFrame | None = None) -> Dimension:
@@ -118,12 +115,12 @@ def dim_product(rows: DataFrame, existing: DataFrame | None = None) -> Dimension
 
 def dim_payment(rows: DataFrame, existing: DataFrame | None = None) -> Dimension:
     return merge_dimension(payment_candidates(rows), ["payment_method", "order_status"],
-                           "payment_id", PAYMENT_COLUMNS, existing)
+                           "payment_id", PAYMENT_COLUMNS, existing, number_few_rows)
 
 
 def dim_shipping(rows: DataFrame, existing: DataFrame | None = None) -> Dimension:
     return merge_dimension(shipping_candidates(rows), ["shipping_method"], "shipping_id",
-                           SHIPPING_COLUMNS, existing)
+                           SHIPPING_COLUMNS, existing, number_few_rows)
 
 
 def calendar_rows(days: DataFrame, column: str = "date") -> DataFrame:
@@ -155,16 +152,14 @@ def dim_date(rows: DataFrame, existing: DataFrame | None = None,
     hi = F.when(none, end).otherwise(F.col("hi"))
     days = bounds.select(F.explode(F.sequence(lo, hi, F.expr("interval 1 day"))).alias("date"))
     cal = calendar_rows(days)
-    # The calendar is generated from two dates, so caching it is enough.
     if existing is None:
-        cal = cal.select(*DATE_COLUMNS).cache()
-        return Dimension(cal, cal.count(), cal)
+        cal = stage(cal.select(*DATE_COLUMNS), "date_key")
+        return Dimension(cal, cal)
     existing = existing.select(
         F.col("date_key").cast("int").alias("date_key"), "date", "year", "month", "day",
         "day_of_week")
-    added = cal.join(existing.select("date"), "date", "left_anti").select(*DATE_COLUMNS).cache()
-    merged = existing.unionByName(added)
-    return Dimension(merged, existing.count() + added.count(), added)
+    added = stage(cal.join(existing.select("date"), "date", "left_anti").select(*DATE_COLUMNS), "date_key")
+    return Dimension(existing.unionByName(added), added)
 
 
 def empty_like(spark, schema: T.StructType) -> DataFrame:

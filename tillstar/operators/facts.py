@@ -1,4 +1,7 @@
-"""Surrogate-key lookups and the sales fact."""
+"""Surrogate-key lookups and the sales fact.
+
+Dimensions are written tables, so Spark knows their size: it broadcasts small
+ones, and adaptive execution splits the hot keys of the others."""
 
 from __future__ import annotations
 
@@ -7,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.cleansing import UNKNOWN_CUSTOMER
 from tillstar.operators.dimensions import UNKNOWN, Dimension
-from tillstar.operators.joins import join_lookup
 from tillstar.schema import FACT_COLUMNS
 
 
@@ -23,7 +26,7 @@ class Dimensions:
 
 def lookup_customer_key(rows: DataFrame, customers: Dimension) -> DataFrame:
     side = customers.df.select("customer_id", "customer_key")
-    return join_lookup(rows, side, "customer_id", "left", customers.rows)
+    return rows.join(side, "customer_id", "left")
 
 
 def lookup_product_key(rows: DataFrame, products: Dimension) -> DataFrame:
@@ -33,7 +36,7 @@ def lookup_product_key(rows: DataFrame, products: Dimension) -> DataFrame:
                               F.col("product_type").alias("_ptype"), "product_key")
     staged = rows.withColumn("_ptype", F.coalesce("product_type", F.lit(UNKNOWN)))
     keys = ["products", "product_category", "product_brand", "_ptype"]
-    return join_lookup(staged, side, keys, "left", products.rows).drop("_ptype")
+    return staged.join(side, keys, "left").drop("_ptype")
 
 
 def lookup_payment_key(rows: DataFrame, payments: Dimension) -> DataFrame:
@@ -42,13 +45,12 @@ def lookup_payment_key(rows: DataFrame, payments: Dimension) -> DataFrame:
     side = payments.df.select("payment_method", F.col("order_status").alias("_status"),
                               "payment_id")
     staged = rows.withColumn("_status", F.coalesce("order_status", F.lit(UNKNOWN)))
-    return join_lookup(staged, side, ["payment_method", "_status"], "left",
-                       payments.rows).drop("_status")
+    return staged.join(side, ["payment_method", "_status"], "left").drop("_status")
 
 
 def lookup_shipping_key(rows: DataFrame, shippings: Dimension) -> DataFrame:
     side = shippings.df.select("shipping_method", "shipping_id")
-    return join_lookup(rows, side, "shipping_method", "left", shippings.rows)
+    return rows.join(side, "shipping_method", "left")
 
 
 def lookup_date_key(rows: DataFrame, dates: Dimension) -> DataFrame:
@@ -56,7 +58,7 @@ def lookup_date_key(rows: DataFrame, dates: Dimension) -> DataFrame:
     calendar key of that day."""
     side = dates.df.select(F.col("date").alias("_day"), F.col("date_key").alias("_date_key"))
     staged = rows.withColumn("_day", F.to_date("transaction_date"))
-    joined = join_lookup(staged, side, "_day", "left", dates.rows)
+    joined = staged.join(side, "_day", "left")
     return (joined.withColumns({"transaction_date": F.col("_day"),
                                 "date_id": F.col("_date_key").cast("int")})
             .drop("_day", "_date_key"))
@@ -87,3 +89,17 @@ def fact_incremental(fact: DataFrame, existing: DataFrame) -> DataFrame:
     corrections of loaded ids are ignored (the fact is insert-only)."""
     loaded = existing.select(F.col("transaction_id").cast("int").alias("transaction_id"))
     return fact.join(loaded, "transaction_id", "left_anti")
+
+
+def match_unknown_customers(silver: DataFrame, customers: Dimension) -> DataFrame:
+    """Each sale without a customer id, with the one known customer whose sales
+    carry the same email address in any case. No match, a missing email or an
+    address that several customers use leaves both columns null."""
+    unknown = F.col("customer_id") == UNKNOWN_CUSTOMER
+    email = F.lower("email").alias("_email")
+    owners = (silver.where(~unknown).where("email IS NOT NULL").groupBy(email)
+              .agg(F.min("customer_id").alias("customer_id"), F.max("customer_id").alias("_other"))
+              .where("customer_id = _other").drop("_other"))
+    keyed = lookup_customer_key(owners, customers)
+    return (silver.where(unknown).select("transaction_id", email).join(keyed, "_email", "left")
+            .select("transaction_id", "customer_id", "customer_key"))

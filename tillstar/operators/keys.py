@@ -7,47 +7,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.session import materialize
+from tillstar.session import stage
 
-# Up to this many rows, one sorted window numbers the keys; beyond it the
-# keys are numbered per range partition (see ``number_rows``).
-SINGLE_SORT_LIMIT = 2_000_000
-ROWS_PER_RANGE = 1_000_000
 
-
-def number_rows(df: DataFrame, order: Sequence[str], key: str,
-                offset: int = 0) -> tuple[DataFrame, int]:
+def number_rows(df: DataFrame, order: Sequence[str], key: str, offset: int = 0) -> DataFrame:
     """Adds ``key`` = ``offset`` + 1..N in ascending order of ``order``
     (binary order for text), which must be unique per row.
 
-    Returns the numbered rows and N. The input must be deterministic (an
-    aggregate of materialised rows, say); it is cached so the count and the
-    numbering share one computation. Small inputs are numbered by one sorted
-    window. Large inputs are range-partitioned on ``order`` and materialised
-    (range bounds come from sampling, so they must be fixed before positions
-    are read); each row's key is then its partition's starting offset, from
-    a per-partition count, plus its position within the partition. No task
-    ever holds more than one range.
+    The rows are range-partitioned on ``order`` and written with their
+    positions (range bounds are sampled, so they must be fixed before positions
+    are read). A row's key is its partition's starting offset plus its position
+    there, so no task ever holds more than one range.
     """
-    rows = df.cache()
-    n = rows.count()
-    if n <= SINGLE_SORT_LIMIT:
-        w = Window.orderBy(*[F.col(c).asc() for c in order])
-        numbered = rows.withColumn(key, (F.row_number().over(w) + F.lit(offset)).cast("long"))
-        return numbered, n
-    parts = max(1, -(-n // ROWS_PER_RANGE))
-    ranged = materialize(rows.repartitionByRange(parts, *order).sortWithinPartitions(*order))
-    positioned = ranged.withColumns({
+    ranged = stage(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumns({
         "_part": F.spark_partition_id(),
         "_pos": F.monotonically_increasing_id(),
-    })
-    per_part = positioned.groupBy("_part").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    }), "ranges")
+    per_part = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     # One row per partition, so this window is as small as the partition count.
-    starts = per_part.withColumn("_start", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    numbered = (positioned.join(F.broadcast(starts.select("_part", "_start", "_first")), "_part")
-                .withColumn(key, (F.lit(offset) + F.col("_start") + F.col("_pos")
-                                  - F.col("_first") + 1).cast("long"))
-                .drop("_part", "_pos", "_start", "_first"))
-    return numbered, n
+    before = F.coalesce(F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    shifts = per_part.select("_part", (before - F.col("_first") + 1 + offset).alias("_shift"))
+    return (ranged.join(F.broadcast(shifts), "_part")
+            .withColumn(key, (F.col("_pos") + F.col("_shift")).cast("long"))
+            .drop("_part", "_pos", "_shift"))
+
+
+def number_few_rows(df: DataFrame, order: Sequence[str], key: str, offset: int = 0) -> DataFrame:
+    """Like ``number_rows`` with one sorted window, for code lists (payment
+    and shipping methods) that do not grow with the data."""
+    position = F.row_number().over(Window.orderBy(*order))
+    return df.withColumn(key, (position + F.lit(offset)).cast("long"))

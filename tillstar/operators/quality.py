@@ -32,9 +32,13 @@ def _unique(names: Sequence[str]) -> list[str]:
 def flag_latest(rows: DataFrame, key: str = "transaction_id",
                 ts: str = "transaction_ts",
                 tiebreak: Sequence[str] = ("source_file", "line_no"),
-                identity: Sequence[str] = ("source_file", "line_no")) -> DataFrame:
+                identity: Sequence[str] = ("source_file", "line_no"),
+                versions: DataFrame | None = None) -> DataFrame:
     """Adds ``_latest``: true for the one row kept per ``key``.
 
+    ``versions`` may hold the same rows in another partitioning, from which the
+    kept ones are then found.
+
     The kept row has the latest ``ts`` (nulls last), then the greatest
     ``tiebreak`` values. All null keys form one group. The winner per key
     is found with a max aggregate (partially aggregated before the shuffle,
@@ -44,7 +48,7 @@ def flag_latest(rows: DataFrame, key: str = "transaction_id",
     fields = _unique(list(tiebreak) + list(identity))
     order = F.struct(F.col(ts).isNotNull().alias("_has_ts"), F.col(ts).alias("_ts"),
                      *[F.col(c) for c in fields])
-    winners = (rows.groupBy(key).agg(F.max(order).alias("_best"))
+    winners = ((rows if versions is None else versions).groupBy(key).agg(F.max(order).alias("_best"))
                .select(*[F.col(f"_best.{c}").alias(c) for c in identity],
                        F.lit(True).alias("_latest")))
     return (rows.join(winners, list(identity), "left")

@@ -1,7 +1,9 @@
 """Business reports over the star schema.
 
 Reports join the fact to dimensions by inner equality on surrogate keys,
-so fact rows with a null key drop out. "Line sales" sum ``total_amount``;
+so fact rows with a null key drop out. Customers and products can be many and
+some sell far more than others, so facts are added up per key before they meet
+these dimensions. "Line sales" sum ``total_amount``;
 "unit-price sales", spend and revenue sum ``amount`` (each report takes the
 measure as a parameter). Money is summed
 exactly as decimal and turned into double only for output.
@@ -10,10 +12,13 @@ exactly as decimal and turned into double only for output.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.schema import PRODUCT_NATURAL_KEY
+
 
 @dataclass
 class Star:
@@ -67,11 +72,11 @@ def customers_by_age_group(star: Star) -> DataFrame:
 
 
 def customers_by_age_group_approx(star: Star, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct purchasing customers per band (HyperLogLog++),
-    for facts too large for an exact distinct count."""
-    return (_purchasing_customers(star)
-            .groupBy(age_band(F.col("age")).alias("age_group"))
-            .agg(F.approx_count_distinct("customer_id", rsd).alias("customer_count")))
+    """Approximate distinct purchasing customers per band (HyperLogLog++).
+    Sales go straight into one sketch per band, without a distinct list."""
+    sales = star.fact.select("customer_key").join(star.customers.select("customer_key", "age"), "customer_key")
+    return (sales.groupBy(age_band(F.col("age")).alias("age_group"))
+            .agg(F.approx_count_distinct("customer_key", rsd).alias("customer_count")))
 
 
 def _dimension_counts(star: Star, column: str) -> DataFrame:
@@ -107,24 +112,26 @@ def sales_yearly(star: Star, measure: str = "total_amount") -> DataFrame:
 
 
 def sales_by_month_country(star: Star, measure: str = "total_amount") -> DataFrame:
-    rows = _with_dates(star).join(star.customers.select("customer_key", "country"),
-                                  "customer_key")
-    return (rows.groupBy("year", "month", "country")
-            .agg(F.sum(measure).alias("_s"))
+    sales = _with_dates(star).groupBy("year", "month", "customer_key").agg(F.sum(measure).alias("_s"))
+    return (sales.join(star.customers.select("customer_key", "country"), "customer_key")
+            .groupBy("year", "month", "country")
+            .agg(F.sum("_s").alias("_s"))
             .orderBy("year", "month", F.col("_s").desc())
             .select("year", "month", "country", _money(F.col("_s")).alias("total_sales")))
 
 
-def _with_products(star: Star) -> DataFrame:
-    return star.fact.join(star.products, "product_key")
+def _per_product(star: Star, *totals: Column) -> DataFrame:
+    return star.fact.groupBy("product_key").agg(*totals).join(star.products, "product_key")
 
 
 def brand_performance(star: Star, measure: str = "amount") -> DataFrame:
-    agg = (_with_products(star).groupBy("product_category", "product_brand").agg(
-        F.count("order_status").alias("total_orders"),
-        F.count_if(F.col("order_status") == "Delivered").alias("delivered_orders"),
-        F.sum(measure).alias("_s"),
-        F.avg(F.col("ratings").cast("double")).alias("avg_rating")))
+    products = _per_product(
+        star, F.count("order_status").alias("_orders"),
+        F.count_if(F.col("order_status") == "Delivered").alias("_delivered"),
+        F.sum(measure).alias("_s"), F.sum("ratings").alias("_stars"), F.count("ratings").alias("_rated"))
+    agg = products.groupBy("product_category", "product_brand").agg(
+        F.sum("_orders").alias("total_orders"), F.sum("_delivered").alias("delivered_orders"),
+        F.sum("_s").alias("_s"), F.try_divide(F.sum("_stars"), F.sum("_rated")).alias("avg_rating"))
     return (agg.orderBy(F.col("_s").desc())
             .select("product_category", "product_brand", "total_orders", "delivered_orders",
                     _money(F.col("_s")).alias("total_sales"), "avg_rating"))
@@ -132,14 +139,14 @@ def brand_performance(star: Star, measure: str = "amount") -> DataFrame:
 
 def top_products_by_sales(star: Star, n: int = 5, measure: str = "total_amount") -> DataFrame:
     keys = ["products", "product_category", "product_brand"]
-    agg = _with_products(star).groupBy(*keys).agg(F.sum(measure).alias("_s"))
+    agg = _per_product(star, F.sum(measure).alias("_s")).groupBy(*keys).agg(F.sum("_s").alias("_s"))
     return (agg.orderBy(F.col("_s").desc_nulls_last(), *keys).limit(n)
             .select(*keys, _money(F.col("_s")).alias("total_sales")))
 
 
 def bottom_brands_by_sales(star: Star, n: int = 5, measure: str = "amount") -> DataFrame:
     keys = ["product_category", "product_brand"]
-    agg = _with_products(star).groupBy(*keys).agg(F.sum(measure).alias("_s"))
+    agg = _per_product(star, F.sum(measure).alias("_s")).groupBy(*keys).agg(F.sum("_s").alias("_s"))
     return (agg.orderBy(F.col("_s").asc_nulls_first(), *keys).limit(n)
             .select(*keys, _money(F.col("_s")).alias("total_sales")))
 
@@ -173,13 +180,15 @@ def payment_reliability(star: Star) -> DataFrame:
             .drop("_all").orderBy(F.col("reliability_percent").desc()))
 
 
-def _with_customers(star: Star) -> DataFrame:
-    return star.fact.join(star.customers.select("customer_key", "customer_id", "name"),
-                          "customer_key")
+def _per_customer(star: Star, *totals: Column) -> DataFrame:
+    """Totals of each customer; the dimension has one row per customer."""
+    return (star.fact.groupBy("customer_key").agg(*totals)
+            .join(star.customers.select("customer_key", "customer_id", "name"), "customer_key"))
 
 
 def loyalty_by_frequency(star: Star, measure: str = "amount") -> DataFrame:
-    agg = _with_customers(star).groupBy("customer_id").agg(
+    agg = _per_customer(
+        star,
         F.count(F.lit(1)).alias("total_orders"),
         F.sum(measure).alias("_spend"),
         F.max("transaction_date").alias("last_purchase"))
@@ -191,7 +200,8 @@ def loyalty_by_frequency(star: Star, measure: str = "amount") -> DataFrame:
 
 
 def loyalty_by_spend(star: Star, measure: str = "amount") -> DataFrame:
-    agg = _with_customers(star).groupBy("customer_id", "name").agg(
+    agg = _per_customer(
+        star,
         F.count("order_status").alias("total_purchases"),
         F.sum(measure).alias("_spent"),
         F.max("transaction_date").alias("last_purchase_date"))
@@ -205,8 +215,7 @@ def loyalty_by_spend(star: Star, measure: str = "amount") -> DataFrame:
 
 
 def _product_revenue(star: Star, measure: str) -> DataFrame:
-    return (_with_products(star).groupBy("product_key", "products", "product_category")
-            .agg(F.sum(measure).alias("_r")))
+    return _per_product(star, F.sum(measure).alias("_r"))
 
 
 def top_products_by_revenue(star: Star, n: int = 5, measure: str = "amount") -> DataFrame:
@@ -217,3 +226,46 @@ def top_products_by_revenue(star: Star, n: int = 5, measure: str = "amount") ->
 def bottom_products_by_revenue(star: Star, n: int = 5, measure: str = "amount") -> DataFrame:
     return (_product_revenue(star, measure).orderBy(F.col("_r").asc_nulls_first(), "product_key")
             .limit(n).select("products", "product_category", _money(F.col("_r")).alias("revenue")))
+
+
+def customer_retention(star: Star) -> DataFrame:
+    """Customers by the month of their first purchase, and how many of them
+    buy in each later month. A customer's months are few, so they are gathered
+    per customer; several purchases in one month count once."""
+    months = (star.fact.where("transaction_date IS NOT NULL").groupBy("customer_key")
+              .agg(F.collect_set(F.trunc("transaction_date", "month")).alias("months"))
+              .join(star.customers.select("customer_key"), "customer_key")
+              .select(F.array_min("months").alias("cohort"), F.explode("months").alias("month")))
+    since = 12 * (F.year("month") - F.year("cohort")) + F.month("month") - F.month("cohort")
+    active = months.groupBy("cohort", since.cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers"))
+    # All of a cohort buys in its first month. This window holds one row a month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort"))
+    return active.select(F.year("cohort").alias("cohort_year"), F.month("cohort").alias("cohort_month"),
+                         "months_since", "active_customers", (F.col("active_customers") / size).alias("retention"))
+
+
+def star_integrity(star: Star) -> DataFrame:
+    """Per foreign key of the fact: rows without a key, rows whose key the
+    dimension lacks, and dimension rows that repeat a natural key."""
+    links = [("date_id", star.dates, "date_key", ["date"]),
+             ("customer_key", star.customers, "customer_key", ["customer_id"]),
+             ("product_key", star.products, "product_key", PRODUCT_NATURAL_KEY),
+             ("payment_id", star.payments, "payment_id", ["payment_method", "order_status"]),
+             ("shipping_id", star.shippings, "shipping_id", ["shipping_method"])]
+    found = []
+    for column, members, key, natural in links:
+        known = members.select(F.col(key).alias("_key")).distinct().withColumn("_known", F.lit(True))
+        used = (star.fact.groupBy(F.col(column).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+                .join(known, "_key", "left"))
+        missing = F.col("_key").isNull()
+        found.append(used.select(
+            F.lit(column).alias("key_column"), F.when(missing, F.col("_n")).otherwise(0).alias("null_rows"),
+            F.when(~missing & F.col("_known").isNull(), F.col("_n")).otherwise(0).alias("orphan_rows"),
+            F.lit(0).cast("long").alias("repeated_members")))
+        found.append(members.groupBy(*natural).agg(F.count(F.lit(1)).alias("_n")).agg(
+            F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("_n")).select(
+            F.lit(column).alias("key_column"), F.lit(0).cast("long").alias("null_rows"),
+            F.lit(0).cast("long").alias("orphan_rows"), F.col("_n").alias("repeated_members")))
+    return reduce(DataFrame.unionByName, found).groupBy("key_column").agg(
+        *(F.sum(c).alias(c) for c in ("null_rows", "orphan_rows", "repeated_members")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillstar import functions as fn
 from tillstar.functions import rules
 from tillstar.operators import bronze as ops_bronze
-from tillstar.operators import quality, reports
+from tillstar.operators import facts, quality, reports
 from tillstar.operators.cleanse import LINEAGE, clean_transform as clean_rows
 from tillstar.operators.cleanse import derive_total_amount as parse_totals
 from tillstar.operators.cleanse import impute_amount as impute_rows
@@ -23,13 +23,13 @@ from tillstar.operators.dimensions import fill_natural_keys as fill_keys
 from tillstar.operators import dimensions as dims_ops
 from tillstar.operators.dimensions import merge_dimension, customer_candidates
 from tillstar.plans.silver import (
-    PriorState, accepted_only, bronze_from_raw, monthly_sales, run_silver, tag_rows,
+    PriorState, accepted_only, accepted_silver, bronze_from_raw, monthly_sales, run_silver, tag_rows,
 )
 from tillstar.plans.bronze import Warehouse
 from tillstar.plans.pipeline import silver_job
 from tillstar.schema import CONTRACT_COLUMNS, CUSTOMER_COLUMNS, INT_COLUMNS
-from tillstar.session import run_timestamp, temporary_folder, use_utc
-from tillstar.sources import landing, tables
+from tillstar.session import run_timestamp, stage, temporary_folder, use_utc
+from tillstar.sources import landing, sinks, tables
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -46,14 +46,6 @@ def bronze_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze_from_raw(raw_rows(spark, tables_dir))
 
 
-def pipeline_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze for the Silver pipeline: the raw rows hash-partitioned by their
-    identity before any casting, which is the layout deduplication needs, so
-    all per-row work runs after that one shuffle at full parallelism."""
-    raw = raw_rows(spark, tables_dir)
-    return bronze_from_raw(raw.repartition(*[F.col(c) for c in LINEAGE]))
-
-
 def _per_row(spark, tables_dir, **outputs) -> DataFrame:
     raw = raw_rows(spark, tables_dir)
     return raw.select(*LINEAGE, *[expr.alias(name) for name, expr in outputs.items()])
@@ -184,7 +176,7 @@ def rule_invalid_payment(spark, tables_dir):
 # ------------------------------------------------------- dedup and checks
 
 def _tagged(spark, tables_dir) -> DataFrame:
-    return tag_rows(pipeline_bronze(spark, tables_dir))
+    return tag_rows(bronze_rows(spark, tables_dir))
 
 
 def dedup_keep_latest(spark, tables_dir):
@@ -204,7 +196,13 @@ def reject_mandatory_nulls(spark, tables_dir):
 
 
 def business_rule_cascade(spark, tables_dir):
-    return quality.rule_reject_counts(_tagged(spark, tables_dir))
+    """Moves the rows that fail a business rule to a quarantine store, by
+    reason, and returns how many each rule rejected."""
+    tagged = stage(_tagged(spark, tables_dir), "tagged")
+    failed = quality.rejects(tagged).where(
+        ~F.col("error_reason").isin(quality.DUPLICATE, quality.MANDATORY_NULL)).drop("_latest")
+    sinks.quarantine_rows(failed, _warehouse(spark).path("quarantine/rows"), "retail_rows")
+    return quality.rule_reject_counts(tagged)
 
 
 def batch_reconciliation(spark, tables_dir):
@@ -227,61 +225,65 @@ def impute_amount(spark, tables_dir):
 
 
 def silver_projection(spark, tables_dir):
-    return accepted_only(pipeline_bronze(spark, tables_dir))
+    return accepted_only(bronze_rows(spark, tables_dir))
 
 
 def fill_natural_keys(spark, tables_dir):
-    silver = accepted_only(pipeline_bronze(spark, tables_dir))
+    silver = silver_projection(spark, tables_dir)
     return fill_keys(silver.select("transaction_id", "product_type", "order_status", "age"),
                      ["product_type", "order_status", "age"])
 
 
 def monthly_sales_from_raw(spark, tables_dir):
-    return monthly_sales(accepted_only(pipeline_bronze(spark, tables_dir)))
+    """One lazy plan that reads only what dates, totals and checks need."""
+    sold = parse_totals(quality.accepted(_tagged(spark, tables_dir)))
+    return monthly_sales(sold.withColumnRenamed("transaction_ts", "transaction_date"))
 
 
 # ------------------------------------------------------------------- star
 
 def silver_run(spark, tables_dir, prior: PriorState | None = None):
-    return run_silver(pipeline_bronze(spark, tables_dir), prior=prior)
+    return run_silver(bronze_rows(spark, tables_dir), prior=prior)
 
 
 def dq_metrics(spark, tables_dir):
-    return silver_run(spark, tables_dir).dq_metrics()
+    tagged = stage(_tagged(spark, tables_dir), "tagged")
+    silver = stage(accepted_silver(tagged, run_timestamp()), "silver")
+    return quality.dq_metrics(quality.dedup_keep_latest(tagged), silver)
 
 
 def dim_customer(spark, tables_dir):
-    return silver_run(spark, tables_dir).dims.customers.df
+    return dims_ops.dim_customer(silver_projection(spark, tables_dir)).df
 
 
 def dim_product(spark, tables_dir):
-    return silver_run(spark, tables_dir).dims.products.df
+    return dims_ops.dim_product(silver_projection(spark, tables_dir)).df
 
 
 def dim_payment(spark, tables_dir):
-    return silver_run(spark, tables_dir).dims.payments.df
+    return dims_ops.dim_payment(silver_projection(spark, tables_dir)).df
 
 
 def dim_shipping(spark, tables_dir):
-    return silver_run(spark, tables_dir).dims.shippings.df
+    return dims_ops.dim_shipping(silver_projection(spark, tables_dir)).df
 
 
 def dim_date(spark, tables_dir):
-    return silver_run(spark, tables_dir).dims.dates.df
+    return dims_ops.dim_date(silver_projection(spark, tables_dir)).df
 
 
 def dim_initial_load(spark, tables_dir):
-    return silver_run(spark, tables_dir).dims.customers.df.select("customer_id", "customer_key")
+    return dim_customer(spark, tables_dir).select("customer_id", "customer_key")
 
 
 def customer_attribute_versions(spark, tables_dir):
     """Customers with more than one attribute version among accepted rows."""
-    silver = accepted_only(pipeline_bronze(spark, tables_dir))
+    silver = accepted_only(bronze_rows(spark, tables_dir))
     return dims_ops.customer_attribute_versions(silver)
 
 
 def dim_incremental_upsert(spark, tables_dir):
-    silver = accepted_only(pipeline_bronze(spark, tables_dir))
+    silver = accepted_only(bronze_rows(spark, tables_dir))
     prior = read_table(spark, tables_dir, "prior_customers")
     return merge_dimension(customer_candidates(silver), ["customer_id"], "customer_key",
                            CUSTOMER_COLUMNS, prior).df
@@ -292,23 +294,35 @@ def _fact(spark, tables_dir):
 
 
 def lookup_customer_key(spark, tables_dir):
-    return _fact(spark, tables_dir).select("transaction_id", "customer_key")
+    silver = silver_projection(spark, tables_dir)
+    return facts.lookup_customer_key(silver, dims_ops.dim_customer(silver)).select("transaction_id", "customer_key")
 
 
 def lookup_product_key(spark, tables_dir):
-    return _fact(spark, tables_dir).select("transaction_id", "product_key")
+    silver = silver_projection(spark, tables_dir)
+    return facts.lookup_product_key(silver, dims_ops.dim_product(silver)).select("transaction_id", "product_key")
 
 
 def lookup_payment_key(spark, tables_dir):
-    return _fact(spark, tables_dir).select("transaction_id", "payment_id")
+    silver = silver_projection(spark, tables_dir)
+    return facts.lookup_payment_key(silver, dims_ops.dim_payment(silver)).select("transaction_id", "payment_id")
 
 
 def lookup_shipping_key(spark, tables_dir):
-    return _fact(spark, tables_dir).select("transaction_id", "shipping_id")
+    silver = silver_projection(spark, tables_dir)
+    return facts.lookup_shipping_key(silver, dims_ops.dim_shipping(silver)).select("transaction_id", "shipping_id")
 
 
 def lookup_date_key(spark, tables_dir):
-    return _fact(spark, tables_dir).select("transaction_id", "transaction_date", "date_id")
+    silver = silver_projection(spark, tables_dir)
+    return facts.lookup_date_key(silver, dims_ops.dim_date(silver)).select(
+        "transaction_id", "transaction_date", "date_id")
+
+
+def unknown_customer_match(spark, tables_dir):
+    """Sales without a customer id and the customer their email points to."""
+    silver = silver_projection(spark, tables_dir)
+    return facts.match_unknown_customers(silver, dims_ops.dim_customer(silver))
 
 
 def fact_sales(spark, tables_dir):
@@ -322,8 +336,14 @@ def prior_state(spark, tables_dir) -> PriorState:
 
 
 def fact_incremental(spark, tables_dir):
-    prior = PriorState(facts=read_table(spark, tables_dir, "prior_facts"))
-    return silver_run(spark, tables_dir, prior).new_fact
+    """Appends the sales that a copy of the loaded fact table lacks; returns
+    the appended rows."""
+    loaded = read_table(spark, tables_dir, "prior_facts")
+    new = stage(silver_run(spark, tables_dir, PriorState(facts=loaded)).new_fact, "new-fact")
+    target = f"{temporary_folder(spark, 'fact')}/silver_retail"
+    tables.create_or_append(loaded.select(*[F.col(f.name).cast(f.dataType) for f in new.schema]), target)
+    tables.create_or_append(new, target)
+    return new
 
 
 def silver_incremental_load(spark, tables_dir):
@@ -412,6 +432,18 @@ def bottom_products_by_revenue(spark, tables_dir):
     return reports.bottom_products_by_revenue(_star(spark, tables_dir))
 
 
+def customer_retention(spark, tables_dir):
+    """How many customers of each first-purchase month buy again later."""
+    return reports.customer_retention(_star(spark, tables_dir))
+
+
+def star_integrity(spark, tables_dir):
+    """Missing, orphaned and repeated keys of the loaded star."""
+    prior = prior_state(spark, tables_dir)
+    return reports.star_integrity(reports.Star(
+        prior.facts, prior.customers, prior.products, prior.payments, prior.shippings, prior.dates))
+
+
 # ---------------------------------------------------------- landing files
 
 def _landing_files(spark, tables_dir) -> DataFrame:
@@ -468,7 +500,7 @@ def _warehouse(spark) -> Warehouse:
 
 
 def _silver_job(spark, tables_dir, warehouse: Warehouse, batch_id: str = "retail_rows"):
-    return silver_job(spark, pipeline_bronze(spark, tables_dir), warehouse, batch_id)
+    return silver_job(spark, bronze_rows(spark, tables_dir), warehouse, batch_id)
 
 
 def silver_build(spark, tables_dir):

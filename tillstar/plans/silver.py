@@ -85,12 +85,13 @@ def tag_rows(bronze: DataFrame, keep: Sequence[str] = LINEAGE,
     of one transaction that share the same time (greatest wins).
     """
     use_utc(bronze.sparkSession)
-    # Hash-partition the rows by identity first: the join that flags the
-    # latest versions needs exactly this layout, and cleansing then runs
-    # after the shuffle with full parallelism however the input was split.
+    # The join that flags the latest versions needs the rows partitioned by
+    # identity. Doing it before cleansing costs no further shuffle, and cleansing
+    # runs in parallel however the input was split. The search for the latest
+    # versions needs few columns and starts from the rows where they lie.
     spread = bronze.repartition(*[F.col(c) for c in identity])
-    clean = clean_transform(spread, keep)
-    flagged = quality.flag_latest(clean, tiebreak=tiebreak, identity=identity)
+    flagged = quality.flag_latest(clean_transform(spread, keep), tiebreak=tiebreak, identity=identity,
+                                  versions=clean_transform(bronze, keep))
     return quality.tag_rejects(flagged)
 
 
