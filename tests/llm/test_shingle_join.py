@@ -51,6 +51,18 @@ def test_equals_all_pairs(spark, words):
     assert got == expected(docs)
 
 
+def test_small_sets_of_one_size_need_their_own_overlap(spark):
+    """Sets of seven that share six do not link (6 of 8), though a set of six
+    would link with both."""
+    middle = "a b c d e f g h i"
+    docs = [(i, " ".join(f"{x}{i}" for x in middle.split())) for i in range(5)]
+    docs += [(10, f"x {middle}"), (11, f"{middle} y"), (12, f"{middle} z")]
+    for rows in (docs, [*docs, (13, middle)]):
+        got = {r.doc_id: (r.n_shingles, r.component_id)
+               for r in shingle_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert got == expected(rows)
+
+
 def test_odd_rows(spark):
     rows = [(3, "A b c"), (1, "a B c"), (2, "a b"), (4, None), (5, " "), (6, ""), (None, "a b c"), (3, "A b c")]
     frame = spark.createDataFrame(rows, "doc_id long, text string")

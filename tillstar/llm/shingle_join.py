@@ -4,7 +4,8 @@ Two documents link when the Jaccard similarity of their shingle sets is at
 least ``percent`` / 100. The join is exact and size-aware:
 
 * Small sets enumerate their subsets of the size that a partner of a given
-  size must share. Equal subsets are links; nothing is left to verify.
+  size must share. Equal subsets of sets with such sizes are links; no members
+  are left to compare.
 * Large sets are listed in an inverted index under the few rarest shingles of
   which any partner must hold one. Listed pairs pass a position bound and a
   bitmap bound on their overlap, and then an exact count.
@@ -172,7 +173,8 @@ class _Postings:
         self.percent, self.boundary, self.frequencies = percent, boundary, frequencies
 
     def of(self, values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Rows of key, set id, set size and position; -1 marks subsets."""
+        """Rows of key, set id, set size and position; for a subset, its size
+        below zero stands in for the position."""
         size, ids = np.diff(bounds), set_ids(values, bounds)
         return np.concatenate([self._rare(values, bounds, size, ids), *self._subsets(values, bounds, size, ids)])
 
@@ -194,11 +196,12 @@ class _Postings:
             for m in partner_sizes(n, self.percent):
                 if m > self.boundary:
                     continue
-                chosen = np.array(list(combinations(range(n), needed_overlap(n, m, self.percent))))
+                shared = needed_overlap(n, m, self.percent)
+                chosen = np.array(list(combinations(range(n), shared)))
                 keys = mix(members[:, chosen].sum(axis=2, dtype=np.uint64) + np.uint64(min(n, m) * 1000 + max(n, m)))
                 each = keys.shape[1]
                 yield np.column_stack([keys.view(np.int64).ravel(), np.repeat(ids[mine], each),
-                                       np.full(keys.size, n), np.full(keys.size, -1)])
+                                       np.full(keys.size, n), np.full(keys.size, -shared)])
 
 
 def _could_link(percent: int):
@@ -253,10 +256,11 @@ def shingle_groups(docs: DataFrame, *, length: int = 4, percent: int = 85) -> Da
     named = docs.where("doc_id IS NOT NULL")
     shared = stage(rows_that_meet(named.select("text"), lambda b: keys.of(*shingle_sets(b.column("text"), length)),
                                   ["key", "id", "n", "pos"]).distinct(), "postings")
-    # Nearest to a list's centre is the set with the fewest rarer shingles.
-    hubs = shared.groupBy("key").agg(F.min(F.struct("pos", "id", "n")).alias("hub")).select("key", "hub.*")
+    # Nearest to a list's centre is the set with the fewest rarer shingles. Of the
+    # sets with one subset, the smallest links with all that any of them links with.
+    hubs = shared.groupBy("key").agg(F.min(F.struct("pos", "n", "id")).alias("hub")).select("key", "hub.*")
     met = shared.alias("l").join(hubs.alias("r"), "key").where("l.id <> r.id")
-    exact = met.where("l.pos < 0").select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
+    exact = met.where(f"l.pos < 0 AND -l.pos * {100 + percent} >= {percent} * (l.n + r.n)").select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
     central = (met.where("l.pos >= 0").where(_could_link(percent)).groupBy("l.id")
                .agg(F.min(F.struct("r.pos", "r.id")).alias("hub")).select(F.col("id").alias("a"), F.col("hub.id").alias("b")))
     links = stage(exact.union(_verified(central, nodes, named, length, percent)).distinct(), "links")
