@@ -1,6 +1,9 @@
 """Benchmark items in documents, also with other numbers and names."""
 
-from tillstar.llm.decontaminate import leaked_items
+import pyarrow as pa
+
+from tillstar.llm.decontaminate import leaked_items, template
+from tillstar.llm.words import NON_ALNUM, find_words
 
 ITEM = ("Every morning Nora carries 12 kg of apples to the market and sells each box there for 3 dollars, "
         "so how much does Nora earn when 12 kg fill 4 boxes?")
@@ -23,5 +26,10 @@ def test_copies_and_changed_parameters(spark):
     assert not found(spark, [])
 
 
+def test_a_unit_needs_a_number_in_its_own_text():
+    words = find_words(pa.array(["walk 3 days", "it took 3", "days went by"]), NON_ALNUM, fold_case=True)
+    assert template(words)[1].tolist() == [False, True, True, False, False, True, False, False, False]
+
+
 def test_unknown_items_match_nothing(spark):
     assert not found(spark, [ITEM], item="12 13 14 15 16 17 18 19 20 21 22 23")

@@ -50,11 +50,12 @@ def template(words: Words) -> tuple[np.ndarray, np.ndarray]:
     previous_end = np.concatenate([[0], end])[:-1]
     opening = _count(_STOPS, data, previous_end, begin) > 0
     starts = words.bounds[:-1]
-    opening[starts[starts < len(begin)]] = True
+    starts = starts[starts < len(begin)]
+    opening[starts] = True
     name = _CAPITALS[data[begin]] & ~opening
     unit = np.isin(words.hashes, find_words(pa.array(UNITS), NON_ALNUM).hashes)
     unit[1:] &= number[:-1]
-    unit[:1] = False
+    unit[starts] = False
     out = words.hashes.copy()
     out[name], out[unit], out[number] = _NAME, _UNIT, _NUMBER
     return out, number | name | unit
