@@ -33,6 +33,12 @@ def test_repeats_stay_within_the_limit(docs):
     assert all(early[s] == pytest.approx(share[s], abs=0.03) for s in share)
 
 
+def test_without_repeats_every_document_comes_once(spark):
+    rows = [(100 * s + i, f"s{s}", "a b c") for s in range(1, 12) for i in range(s * s)]
+    mix = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string"), max_repeats=1.0)
+    assert sorted(r.doc_id for r in mix.select("doc_id").collect()) == [r[0] for r in rows]
+
+
 def test_exponent_meets_the_entropy(spark):
     shares = spark.createDataFrame([(0.7,), (0.2,), (0.1,)], "share double")
     exponent, total = find_exponent(shares, entropy=1.0)

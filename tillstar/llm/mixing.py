@@ -112,7 +112,8 @@ def mix_sources(docs: DataFrame, *, budget: float = 1.0, max_repeats: float = 4.
     corpus = totals.agg(F.sum("words")).first()[0] or 1
     shares = totals.withColumn("share", F.col("words") / corpus)
     exponent, total = find_exponent(shares, budget=budget, max_repeats=max_repeats, entropy=entropy)
-    repeats = budget * F.pow("share", F.lit(exponent)) / F.lit(total) / F.col("share")
+    # Rounded, as a source drawn 0.9999999999999998 times would lose its last document.
+    repeats = F.round(budget * F.pow("share", F.lit(exponent)) / F.lit(total) / F.col("share"), 9)
     quotas = shares.select(F.col("source").alias("q_source"), repeats.alias("repeats"),
                            F.floor(repeats).alias("passes"),
                            ((repeats - F.floor(repeats)) * F.col("words")).alias("rest"))
