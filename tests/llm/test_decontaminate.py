@@ -20,12 +20,22 @@ def test_copies_and_changed_parameters(spark):
     mixed = ITEM.replace("12", "35", 1).replace("Nora", "Ivan", 1)
     got = found(spark, [f"Intro text. {ITEM} More text.", ITEM.upper(), f"A. {other}", mixed, None, "",
                         "An unrelated text about a market where apples are sold in boxes for 3 dollars.", ITEM[:60]])
-    assert got[0] == (7, 0) and got[2] == (7, 3)
+    assert got[0] == (7, 0) and got[1] == (7, 0) and got[2] == (7, 3)
     # One original name and number stand for two new ones: not the same question.
     assert set(got) <= {0, 1, 2}
     assert not found(spark, [])
 
 
+def test_names_that_open_sentences(spark):
+    item = ("Tom has 5 apples and 2 pears. Ann has 3 more apples than Tom. Ben has twice as many apples as Ann. "
+            "How many apples do they have together?")
+    other = item
+    for old, new in (("Tom", "Ivan"), ("Ann", "Mia"), ("Ben", "Leo"), ("5", "8"), ("2", "4"), ("3", "6")):
+        other = other.replace(old, new)
+    got = found(spark, [other, item.upper().replace("5", "8"), item.replace("Tom", "Ivan", 1)], item)
+    assert got == {0: (7, 6), 1: (7, 1)}
+
+
 def test_a_unit_needs_a_number_in_its_own_text():
     words = find_words(pa.array(["walk 3 days", "it took 3", "days went by"]), NON_ALNUM, fold_case=True)
     assert template(words)[1].tolist() == [False, True, True, False, False, True, False, False, False]
