@@ -59,9 +59,19 @@ def test_phrases_equal_plain_search(spark):
     assert scan_licenses(frame(spark, ODD).limit(0)).count() == 0
 
 
-def test_notices_need_enough_of_their_words_in_one_line(spark):
+def test_notices_need_enough_of_their_words_in_one_paragraph(spark):
     notice = "Redistribution and use in source and binary forms, with or without modification, are permitted"
-    texts = [f"Intro.\n{notice.upper()} here", notice.replace("binary", "x"), notice.replace(" forms,", "\n"), "binary forms"]
+    texts = [f"Intro.\n\n{notice.upper()} here", notice.replace("binary", "x"), notice.replace(" forms,", "\n \n"), "binary forms"]
     got = {r.doc_id: r for r in scan_licenses(frame(spark, texts)).collect()}
     assert [got[i].labels for i in range(4)] == ["bsd", "bsd", "", ""]
     assert got[0].score == 1.0 and 0.8 <= got[1].score < 1 and got[0].notices[0].word == 1
+
+
+def test_notices_wrapped_over_lines(spark):
+    bsd = ("/*\n * Redistribution and use in source and binary forms, with or without\n"
+           " * modification, are permitted provided that the following conditions\n * are met:\n */")
+    gpl = ("# This program is free software: you can redistribute it and/or modify\r\n"
+           "# it under the terms of the GNU General Public License as published by\r\n# the Free Software Foundation")
+    got = {r.doc_id: r for r in scan_licenses(frame(spark, [bsd, gpl])).collect()}
+    assert got[0].labels == "bsd" and got[0].score == 1.0
+    assert got[1].labels == "gpl" and (0, "gpl", 1.0) in [tuple(n) for n in got[1].notices]

@@ -1,10 +1,11 @@
 """License scan: known phrases, and an exact containment join with notices.
 
-The join finds every line that holds at least ``containment`` of a notice's
-distinct words. Words are ordered by how often the whole corpus has them. A
-line that reaches the threshold must hold one of the notice's rarest words
+The join finds every paragraph that holds at least ``containment`` of a notice's
+distinct words. Paragraphs end at a line without words, so a notice may be
+wrapped over lines. Words are ordered by how often the whole corpus has them. A
+paragraph that reaches the threshold must hold one of the notice's rarest words
 (all but the ``need - 1`` most frequent, ``need`` being the words required), so
-only lines with such a word are looked at. They must be long enough, and the
+only paragraphs with such a word are looked at. They must be long enough, and the
 rarest word found must leave enough words behind it in the order. What remains
 is counted exactly.
 
@@ -80,10 +81,11 @@ def _phrase_places(words: Words, phrases: Mapping[str, str]) -> pd.DataFrame:
     return pd.concat(found)
 
 
-def _notice_lines(words: Words, notices: list[tuple[str, np.ndarray]], containment: float) -> pd.DataFrame:
-    """Lines (by their first word) that hold enough of a notice, whose words
+def _notice_blocks(words: Words, notices: list[tuple[str, np.ndarray]], containment: float) -> pd.DataFrame:
+    """Paragraphs (by their first word) that hold enough of a notice, whose words
     come with the rarest first."""
-    breaks = np.searchsorted(words.begin, np.flatnonzero(words.data == 0x0A))
+    line = np.searchsorted(np.flatnonzero(words.data == 0x0A), words.begin)
+    breaks = np.flatnonzero(np.diff(line) > 1) + 1
     first = np.unique(np.concatenate([[0], breaks, words.bounds[:-1]]))
     first = first[first < len(words.hashes)]
     length = np.diff(np.append(first, len(words.hashes)))
@@ -91,14 +93,14 @@ def _notice_lines(words: Words, notices: list[tuple[str, np.ndarray]], containme
     for label, notice in notices:
         need = int(np.ceil(containment * len(notice) - 1e-9))
         rare = np.flatnonzero(np.isin(words.hashes, notice[:len(notice) - need + 1]))
-        lines = np.unique(np.searchsorted(first, rare, "right") - 1)
-        lines = lines[length[lines] >= need]
-        if not len(lines):
+        blocks = np.unique(np.searchsorted(first, rare, "right") - 1)
+        blocks = blocks[length[blocks] >= need]
+        if not len(blocks):
             continue
-        at = np.concatenate([np.arange(first[x], first[x] + length[x]) for x in lines])
+        at = np.concatenate([np.arange(first[x], first[x] + length[x]) for x in blocks])
         hit = np.isin(words.hashes[at], notice)
-        pairs = pd.DataFrame({"line": np.repeat(lines, length[lines])[hit], "hash": words.hashes[at][hit]})
-        share = pairs.drop_duplicates().groupby("line").size() / len(notice)
+        pairs = pd.DataFrame({"block": np.repeat(blocks, length[blocks])[hit], "hash": words.hashes[at][hit]})
+        share = pairs.drop_duplicates().groupby("block").size() / len(notice)
         share = share[share * len(notice) >= need]
         found.append(pd.DataFrame({"word": first[share.index], "label": label, "share": share.to_numpy()}))
     return pd.concat(found) if found else pd.DataFrame({"word": np.zeros(0, np.int64), "label": "", "share": 0.0})
@@ -108,7 +110,7 @@ def scan_licenses(docs: DataFrame, *, phrases: Mapping[str, str] = PHRASES, noti
                   containment: float = 0.8) -> DataFrame:
     """Per document: ``n_words``; number, first and last word of the phrases
     found and their labels; all ``labels``; the highest share of a notice found
-    (``score``, 1 for a phrase); and the matching lines in ``notices``."""
+    (``score``, 1 for a phrase); and the matching paragraphs in ``notices``."""
     vocabulary = np.unique(np.concatenate([_hashes(n) for n in notices]))
     frequency = word_counts(docs, vocabulary)
     ordered = []
@@ -123,7 +125,7 @@ def scan_licenses(docs: DataFrame, *, phrases: Mapping[str, str] = PHRASES, noti
         for batch in small_batches(batches):
             words = find_words(batch.column("text"), NON_ALNUM, fold_case=True)
             size = batch.num_rows
-            base, near = _phrase_places(words, phrases), _notice_lines(words, ordered, containment)
+            base, near = _phrase_places(words, phrases), _notice_blocks(words, ordered, containment)
             for part in (base, near):
                 part["text"] = np.searchsorted(words.bounds, part["word"], "right") - 1
                 part["word"] -= words.bounds[part["text"]]
