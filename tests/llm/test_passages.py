@@ -4,6 +4,8 @@ import re
 from collections import Counter
 
 from tests.llm.texts import ODD, WHITE, frame, random_texts
+from tillstar.llm import substring_dedup
+from tillstar.llm.anchors import shared_anchors
 from tillstar.llm.passage_dedup import repeated_passages
 from tillstar.llm.substring_dedup import remove_repeated_substrings
 
@@ -39,3 +41,17 @@ def test_repeated_substrings_equal_plain_search(spark):
     nameless = docs.selectExpr("cast(NULL AS long) AS doc_id", "text")
     assert remove_repeated_substrings(nameless).where("n_removed > 0").count() == 0
     assert remove_repeated_substrings(docs.limit(0)).count() == 0
+
+
+def test_common_passage_in_different_surroundings(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "SAMPLED", 1)
+    shared = [f"s{i}" for i in range(25)]
+    own = [[f"d{d}x{i}" for i in range(24)] for d in range(100)]
+    docs = frame(spark, [" ".join(w[:12] + shared + w[12:]) for w in own])
+    rows = {r.doc_id: r.text for r in remove_repeated_substrings(docs).collect()}
+    assert rows == {d: " ".join(w[:12] + (shared if d == 0 else []) + w[12:]) for d, w in enumerate(own)}
+
+    near = docs.join(shared_anchors(docs, 20, 12), "doc_id").select("doc_id", "text", "anchors").toArrow()
+    common = substring_dedup._common_anchors(docs, 20, 12)
+    sent = [b.to_pandas() for b in substring_dedup._pieces(iter(near.combine_chunks().to_batches()), 20, 12, common)]
+    assert sent and max(x.groupby("key").size().max() for x in sent) < substring_dedup.COMMON

@@ -6,8 +6,11 @@ Occurrences are judged on the input, not on what is left.
 
 Texts are cut where their anchors change (see ``anchors``); pieces whose anchor
 occurs again go to the shard of that anchor, so equal passages always meet in
-one shard and every other text stays where it is. Equal pieces are reduced to
-their earliest one before and after they travel. Each shard indexes its pieces
+one shard and every other text stays where it is. An anchor that very many
+texts have would fill a shard alone: its pieces are cut into single passages,
+which go to the shard of their own words. Which anchors these are is estimated
+from a sample of the documents; it decides only where passages meet. Equal
+pieces are reduced to their earliest one before and after they travel. Each shard indexes its pieces
 and streams them through backward search, which gives for every passage the
 range of its occurrences, and so its earliest one. Only these first occurrences
 are sent back to their documents.
@@ -29,15 +32,18 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.anchors import passages_at, shared_anchors
+from tillstar.llm.anchors import passage_anchors, passages_at, shared_anchors
 from tillstar.llm.fm_index import WordIndex
-from tillstar.llm.words import Words, small_batches
+from tillstar.llm.words import Words, find_words, small_batches
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Words of a shard's pieces that are indexed together, and that a task holds
 #: before it sends pieces.
 SHARD_WORDS = 1_000_000
+#: One in so many documents is looked at for common anchors, which occur there so often.
+SAMPLED = 64
+COMMON = 32
 _PIECE = "key long, doc_id long, at long, words binary"
 
 
@@ -45,13 +51,31 @@ def _earliest(pieces: pd.DataFrame) -> pd.DataFrame:
     return pieces.sort_values(["doc_id", "at"]).drop_duplicates(["key", "words"])
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], length: int, spread: int) -> Iterator[pa.RecordBatch]:
-    """Runs of passages around one anchor that occurs again."""
+def _common_anchors(docs: DataFrame, length: int, spread: int) -> np.ndarray:
+    """Hashes of the anchors that very many places of the corpus have."""
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            _, at, found = passage_anchors(find_words(batch.column("text")), length, spread)
+            yield pa.RecordBatch.from_arrays([pa.array(found[np.unique(at, return_index=True)[1]])], ["key"])
+
+    common = (docs.where(F.expr(f"pmod(xxhash64(doc_id), {SAMPLED}) = 0")).select("text").mapInArrow(keys, "key long")
+              .groupBy("key").count().where(F.col("count") >= COMMON))
+    return np.array([r["key"] for r in common.collect()], dtype=np.int64)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], length: int, spread: int,
+            common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Runs of passages around one anchor that occurs again, and single passages
+    around a common one."""
     held, count = [], 0
     for batch in small_batches(b.filter(b.column("anchors").is_valid()) for b in batches):
         words, start, anchor, keys = passages_at(batch, length, spread)
         new = np.ones(len(start), dtype=bool)
-        new[1:] = (anchor[1:] != anchor[:-1]) | (start[1:] != start[:-1] + 1)
+        single = np.isin(keys, common)
+        new[1:] = (anchor[1:] != anchor[:-1]) | (start[1:] != start[:-1] + 1) | single[1:]
+        if single.any():
+            at, runs = words.windows(length)
+            keys = np.where(single, runs[np.searchsorted(at, start)].view(np.int64), keys)
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(start)) - 1
         owner = words.owner()[start[first]]
@@ -130,7 +154,8 @@ def remove_repeated_substrings(docs: DataFrame, *, length: int = 20, spread: int
     anchors = shared_anchors(named, length, spread)
     # Joined alike in both places, so that one shuffle of the texts serves both.
     near = named.join(anchors, "doc_id", "left")
-    first = (near.mapInArrow(lambda b: _pieces(b, length, spread), _PIECE).repartition("key")
+    common = _common_anchors(named, length, spread)
+    first = (near.mapInArrow(lambda b: _pieces(b, length, spread, common), _PIECE).repartition("key")
              .mapInArrow(lambda b: _first_occurrences(b, length, spread), "doc_id long, first long")
              .groupBy("doc_id").agg(F.collect_list("first").alias("first")))
 
