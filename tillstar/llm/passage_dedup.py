@@ -1,12 +1,11 @@
-"""Repeated passages by a sparse suffix array.
+"""Repeated passages by hashes of word windows.
 
-Only suffixes that start at content-selected anchors are retained. Sorted by
-their first words and compared with their neighbours, they show which anchors
-lie in repeated text. From there matches are extended: every passage of
-``length`` words that reaches to the left and right of such an anchor is
-compared in the same way. Passages that occur again are joined into spans.
+The runs of words at content-selected anchors are compared by their hashes,
+which shows the anchors that lie in repeated text. Every passage of ``length``
+words around such an anchor is then compared in the same way. Passages that
+occur again are joined into spans.
 
-The result is exact: a word is in a span if and only if it lies in ``length``
+The result is exact up to hash collisions: a word is in a span if and only if it lies in ``length``
 consecutive words that occur at least twice in the corpus. Texts with fewer
 words, null texts and rows without a ``doc_id`` have no spans. Rows that repeat
 a ``doc_id`` with the same text are one document.
