@@ -53,3 +53,14 @@ def test_revealing_words_are_masked(spark):
         assert "Quillon" not in masked[i] and "[email]" in masked[i] and "write" in masked[i]
     assert all(masked[i] == texts[i] for i in range(8, 68))
     assert masked[68] == texts[68].replace("zarbo@example.test", "[email]")
+
+
+def test_revealing_words_far_from_the_entity(spark):
+    rng = random.Random(6)
+    prose = lambda n: " ".join(f"w{rng.randrange(3000)}" for _ in range(n))
+    texts = [f"Quillon here. {prose(30)} quill@example.test {prose(30)} Yours, Quillon" for _ in range(8)]
+    texts += [f"{prose(30)} yours, here" for _ in range(60)]
+    docs = frame(spark, texts)
+    masked = {r.doc_id: r.text for r in mask_spans(docs, find_private_spans(docs)).collect()}
+    assert all("Quillon" not in masked[i] and "[email]" in masked[i] and "Yours" in masked[i] for i in range(8))
+    assert all(masked[i] == texts[i] for i in range(8, 68))

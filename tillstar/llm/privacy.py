@@ -2,15 +2,16 @@
 
 Emails, IP addresses, card numbers and phone numbers are found by pattern and
 checked (octets, Luhn sums, digit counts). These are the protected entities.
-Words that stand near an entity may reveal it even when it is masked. How
+Words of the same document may reveal an entity even when it is masked. How
 strongly one does is estimated from the whole corpus: of all documents with the
-word, the share that have it near that entity. Where this posterior passes
-``generalise_at``, the word is replaced by its kind there, from ``remove_at`` on
-it is taken out. It must have been seen with the entity in ``min_contexts``
-different surroundings; copies of one passage are one surrounding.
+word, the share that hold that entity. Where this posterior passes
+``generalise_at``, the word is replaced by its kind everywhere in documents with
+the entity, from ``remove_at`` on it is taken out. The entity must have stood in
+``min_contexts`` different surroundings in documents with the word; copies of one
+passage are one surrounding.
 
 Null texts are empty. Rows without a ``doc_id`` get pattern matches only. Rows
-that repeat a ``doc_id`` share the words found near their entities.
+that repeat a ``doc_id`` share the words that reveal their entities.
 """
 
 from __future__ import annotations
@@ -77,30 +78,51 @@ def _near(reach: int) -> str:
     return f"concat({side(before, 'x.`start`')}, {side('x.`end`', after)})"
 
 
+#: The text with blanks in place of its entities, so that other words keep their places.
+_REST = ("aggregate(array_sort(transform(entities, x -> struct(x.`start` AS `start`, x.`end` AS `end`))), "
+         "struct('' AS done, 0 AS at), (s, x) -> CASE WHEN x.`end` <= s.at THEN s ELSE struct(concat(s.done, "
+         "substring(text, s.at + 1, greatest(0, x.`start` - s.at)), repeat(' ', x.`end` - greatest(s.at, x.`start`))) AS done, "
+         "x.`end` AS at) END, s -> concat(s.done, substring(text, s.at + 1)))")
+
+
 def find_entities(docs: DataFrame, *, reach: int = 60) -> DataFrame:
-    """Per row ``doc_id`` and its ``entities``: kind, place, a hash of the
-    value, and the words nearby."""
+    """Per row ``doc_id``, its ``entities`` (kind, place, a hash of the value,
+    and the words nearby) and, if it has any, the ``rest`` of its text."""
     found = []
     for kind in KINDS:
         valid = f"filter({_matches('text', _PATTERNS[kind])}, x -> {_VALID[kind]})"
         found.append(f"transform({valid}, x -> struct('{kind}' AS kind, x.`start` AS `start`, x.`end` AS `end`, "
                      f"xxhash64('{kind}', lower(x.value)) AS entity, {_near(reach)} AS near))")
     return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-            .select("doc_id", F.expr(f"concat({', '.join(found)})").alias("entities")))
+            .select("doc_id", "text", F.expr(f"concat({', '.join(found)})").alias("entities"))
+            .select("doc_id", "entities", F.when((F.size("entities") > 0) & F.col("doc_id").isNotNull(),
+                                                 F.expr(_REST)).alias("rest")))
 
 
 def revealing_words(docs: DataFrame, found: DataFrame, *, generalise_at: float = 0.5,
                     min_contexts: int = 3) -> DataFrame:
     """Pairs of ``entity`` and ``term`` whose ``posterior`` passes the lower
     threshold."""
-    near = (found.select("doc_id", F.explode("entities").alias("e")).where("doc_id IS NOT NULL")
-            .select("doc_id", "e.entity", F.explode("e.near.term").alias("term"),
-                    # Copies of a passage mostly share the smallest hash around the word.
-                    F.expr("e.near.term").alias("terms")))
-    seen = near.select("doc_id", "entity", "term", F.array_min(F.array_remove("terms", F.col("term"))).alias("context"))
-    together = (seen.groupBy("entity", "term").agg(F.count_distinct("doc_id").alias("together"),
-                                                   F.count_distinct("context").alias("contexts"))
-                .where(F.col("contexts") >= min_contexts))
+    held = (found.where("rest IS NOT NULL").select("doc_id", F.explode("entities").alias("e"))
+            .select("doc_id", "e.entity", F.expr("e.near.term").alias("near")))
+    # Most entities stand in too few places to tell anything.
+    telling = (held.groupBy("entity").agg(F.count_distinct(F.xxhash64("near")).alias("n"))
+               .where(F.col("n") >= min_contexts).select("entity"))
+    by_doc = (held.join(telling, "entity").groupBy("doc_id", "entity").agg(F.collect_set("near").alias("places"))
+              .groupBy("doc_id").agg(F.collect_list(F.struct("entity", "places")).alias("held")))
+    terms = F.expr(f"transform({_matches('rest', _WORD)}, w -> {_term('w.value')})")
+    pairs = (found.where("rest IS NOT NULL").select("doc_id", "rest").join(by_doc, "doc_id")
+             .select("doc_id", "held", terms.alias("terms"))
+             .groupBy("doc_id").agg(F.first("held").alias("held"), F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
+             .select("terms", F.explode("held").alias("h")).select("h.*", F.explode("terms").alias("term")))
+    # Copies of a passage mostly share the smallest hash around the entity. Each
+    # bitmap counts few contexts well; the fullest one is right but for collisions in all.
+    context = F.transform("places", lambda near: F.array_min(F.array_remove(near, F.col("term"))))
+    seen = pairs.select("entity", "term", F.filter(context, lambda c: c.isNotNull()).alias("contexts"))
+    bits = [F.expr(f"bit_or(aggregate(contexts, 0L, (b, c) -> b | shiftleft(1L, int(pmod(xxhash64(c, {k}), 64)))))")
+            for k in range(4)]
+    together = (seen.groupBy("entity", "term").agg(F.count("*").alias("together"), F.greatest(
+        *(F.bit_count(b) for b in bits)).alias("contexts")).where(F.col("contexts") >= min_contexts))
     words = F.expr(f"array_distinct(transform(split(text, '[\\\\x20\\\\x09-\\\\x0D]+'), w -> {_term('w')}))")
     everywhere = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_docs"))
     return (together.join(everywhere, "term").withColumn("posterior", F.col("together") / F.col("n_docs"))
@@ -114,14 +136,18 @@ def find_private_spans(docs: DataFrame, *, generalise_at: float = 0.5, remove_at
     found = stage(find_entities(docs), "entities")
     revealing = stage(revealing_words(docs, found, generalise_at=generalise_at, min_contexts=min_contexts)
                       .select("entity", "term", "posterior"), "revealing")
-    action = F.when(F.col("posterior") >= remove_at, "remove").otherwise("generalise")
-    words = (found.where("doc_id IS NOT NULL").select("doc_id", F.explode("entities").alias("e"))
-             .select("doc_id", "e.entity", F.explode("e.near").alias("w")).select("doc_id", "entity", "w.*")
-             .join(revealing, ["entity", "term"]).groupBy("doc_id", "start", "end").agg(F.max("posterior").alias("posterior"))
-             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(action.alias("kind"), "start", "end"))).alias("words")))
+    by_entity = revealing.groupBy("entity").agg(F.collect_list(F.struct("term", "posterior")).alias("terms"))
+    by_doc = (found.where("rest IS NOT NULL").select("doc_id", F.explode("entities.entity").alias("entity")).distinct()
+              .join(by_entity, "entity").groupBy("doc_id").agg(F.flatten(F.collect_list("terms")).alias("terms")))
+    words = F.expr(
+        f"transform(filter(transform({_matches('rest', _WORD)}, w -> struct(w.`start` AS `start`, w.`end` AS `end`, "
+        f"array_max(transform(filter(terms, t -> t.term = {_term('w.value')}), t -> t.posterior)) AS posterior)), "
+        f"w -> w.posterior IS NOT NULL), w -> struct(CASE WHEN w.posterior >= {remove_at} THEN 'remove' "
+        "ELSE 'generalise' END AS kind, w.`start` AS `start`, w.`end` AS `end`))")
     spans = ("concat(transform(entities, x -> struct(x.kind AS kind, x.`start` AS `start`, x.`end` AS `end`)), "
-             "coalesce(words, array()))")
-    return found.join(words, "doc_id", "left").select("doc_id", F.expr(spans).alias("spans"))
+             "coalesce(array_sort(words), array()))")
+    return (found.join(by_doc, "doc_id", "left").withColumn("words", F.when(F.col("terms").isNotNull(), words))
+            .select("doc_id", F.expr(spans).alias("spans")))
 
 
 def mask_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
