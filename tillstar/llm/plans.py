@@ -3,10 +3,14 @@ folder, applies one operator to a whole table and returns its full result."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm import (
+    byte_tokens,
+    clustering,
     decontaminate,
     host_rules,
     licenses,
@@ -17,7 +21,9 @@ from tillstar.llm import (
     quality,
     shingle_join,
     substring_dedup,
+    whitening,
 )
+from tillstar.llm.vectors import whole_vectors
 
 GOOD_SCORE = 0.7
 #: How often the mix may show a document of a small source on average.
@@ -104,3 +110,38 @@ def without_repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFra
     earlier in the corpus, as word counts and a fingerprint of the text."""
     kept = substring_dedup.remove_repeated_substrings(table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def byte_tokens_round_trip(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Every document as byte-level BPE ids and back: fingerprints of the ids
+    and of the text that they decode to. ``ranks_path`` names the vocabulary
+    file, by default the 50,000 entries in the folder ``TOKENIZER_DIR``."""
+    ranks = byte_tokens.read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = byte_tokens.encode_texts(table(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
+    decoded = byte_tokens.decode_tokens(encoded.drop("text"), ranks)
+    return decoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding in the eight strongest components, scaled to variance
+    one. ``deviation`` is null where the exact number does not fit a long."""
+    vectors = whole_vectors(table(spark, tables_dir, "embeddings"), shift=100_000)
+    model = whitening.fit_whitening(vectors)
+    rows = whitening.whiten(vectors, model)
+    error = whitening.identity_error(rows, len(model.variances))
+    deviation = whitening.squared_deviation("x", model).try_cast("bigint")
+    explained = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances))
+    return (rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"),
+                    "deviation", "whitened", explained[F.col("at")].alias("explained"),
+                    F.lit(error).alias("identity_error")))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of the embeddings with 64 entries: the distance of each to
+    its centroid, the sums of distances and a fingerprint of the centroid."""
+    vectors = whole_vectors(table(spark, tables_dir, "embeddings"), size=64)
+    found = clustering.with_inertia(clustering.cluster_vectors(vectors))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
