@@ -233,3 +233,44 @@ def test_stream_loads_late_old_files(spark, scratch):
     _write(root, "landing/retail_20230901_000001.csv", [HEADER, _line({"transaction_id": "13"})], 1_690_000_000)
     start_landing_stream(spark, root, wh, checkpoint).awaitTermination()
     assert _ids(spark, wh) == [1, 2, 3, 4, 6, 13]
+
+
+def test_line_numbers_of_split_files_and_quoted_line_breaks(spark, scratch):
+    root = os.path.join(scratch, "in")
+    long = [_line({"transaction_id": str(i), "address": "x" * (i % 90)}) for i in range(3000)]
+    _write(root, "landing/retail_20240101_000001.csv", [HEADER, *long], 1_700_000_000)
+    with_break = [_line({"transaction_id": "1"}), _line({"transaction_id": "2", "address": '"Main St 1\nFloor 2"'}),
+                  _line({"transaction_id": "3", "products": '"a\nb,""c"""'}), _line({"transaction_id": "4"})]
+    _write(root, "landing/retail_20240101_000002.csv", [HEADER, *with_break], 1_700_000_000)
+    coupon = (*CONTRACT_COLUMNS, "coupon")
+    _write(root, "landing/retail_20240101_000003.csv",
+           [",".join(coupon), *(_line({"transaction_id": i, "coupon": c}, coupon) for i, c in (("1", ""), ("2", '"x\ny"'), ("3", "z")))],
+           1_700_000_000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        wh = Warehouse(os.path.join(scratch, "wh"))
+        ingest_landing(spark, root, wh)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    rows = read_bronze(spark, wh, "line_no").collect()
+    lines = {name: {r.line_no: r for r in rows if r.source_file == f"retail_20240101_{name}.csv"}
+             for name in ("000001", "000002", "000003")}
+    assert len(rows) == 3007
+    assert {n: r.transaction_id for n, r in lines["000001"].items()} == {i + 2: i for i in range(3000)}
+    assert {n: r.transaction_id for n, r in lines["000002"].items()} == {2: 1, 3: 2, 4: 3, 5: 4}
+    assert lines["000002"][3].address == "Main St 1\nFloor 2" and lines["000002"][4].products == 'a\nb,"c"'
+    assert {n: r.transaction_id for n, r in lines["000003"].items()} == {2: 1, 3: 2, 4: 3}
+
+
+def test_equal_times_go_to_the_line_further_down(spark, scratch):
+    root = os.path.join(scratch, "in")
+    rows = [_line({**{c: BASE[c] for c in ("customer_id", "email", "gender", "income", "payment_method", "ratings")},
+                   "transaction_id": str(i % 500), "date": "2023-01-05", "total_purchases": str(i)}) for i in range(2000)]
+    _write(root, "landing/retail_20240101_000001.csv", [HEADER, *rows], 1_700_000_000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        result = pipeline.landing_to_star(spark, root, Warehouse(os.path.join(scratch, "wh")))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    fact = spark.read.parquet(result.fact_path).collect()
+    assert {r.transaction_id: r.total_purchases for r in fact} == {i: 1500 + i for i in range(500)}

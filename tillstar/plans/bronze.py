@@ -6,7 +6,8 @@ One run:
    not in the ingestion ledger;
 2. reads each new file's header and judges its name and its columns;
 3. scans accepted files once per distinct header, binds columns by name,
-   casts the integer columns, strips name delimiters and stamps lineage;
+   numbers each file's lines, casts the integer columns, strips name
+   delimiters and stamps lineage;
 4. appends the rows to Bronze (one write per header group, so one failing
    group does not stop the others);
 5. copies rejected files to quarantine (bad names; missing columns; a copy
@@ -93,12 +94,15 @@ def committed_bronze(spark: SparkSession, warehouse: Warehouse) -> DataFrame | N
     return table.join(finished, BATCH_COLUMN, "left_semi")
 
 
-def read_bronze(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """The committed Bronze rows without their batch."""
+def read_bronze(spark: SparkSession, warehouse: Warehouse, *more: str) -> DataFrame:
+    """The committed Bronze rows. ``more`` names further columns: ``line_no``,
+    the row's line in its file, and ``ingest_batch``."""
     table = committed_bronze(spark, warehouse)
     if table is None:
-        return spark.createDataFrame([], bronze_schema())
-    return table.select(*BRONZE_COLUMNS)
+        kinds = {"line_no": T.LongType()}
+        return spark.createDataFrame([], T.StructType(
+            [*bronze_schema().fields, *(T.StructField(c, kinds.get(c, T.StringType())) for c in more)]))
+    return table.select(*BRONZE_COLUMNS, *more)
 
 
 def ingest_landing(spark: SparkSession, landing_root: str, warehouse: Warehouse,
@@ -159,27 +163,27 @@ def ingest_landing(spark: SparkSession, landing_root: str, warehouse: Warehouse,
 
 def _load(spark, root, warehouse, batch, run_ts, files) -> dict[str, str]:
     """Appends the files to Bronze; returns those that cannot be read, with the
-    error. A group of files that fails is halved until only these remain."""
-    failed: dict[str, str] = {}
-    headers = dict(files)
-    for paths, rows in landing.scan_csv_groups(spark, root, files):
-        staged = add_lineage(to_bronze(rows, keep=("file_path",)), "file_path", run_ts)
-        out = staged.select(*BRONZE_COLUMNS).withColumn(BATCH_COLUMN, F.lit(batch))
+    error. Files that fail together are halved until only these remain."""
+    groups = landing.scan_csv_groups(spark, root, files)
+    loaded: set[str] = set()
+    while True:
         try:
-            write_table(out, warehouse.bronze, "append", (BATCH_COLUMN,))
+            paths, rows = next(groups)
+        except StopIteration:
+            return {}
         except Exception as error:
-            try:
-                rows.write.format("noop").mode("overwrite").save()
-            except Exception:
-                if len(paths) == 1:
-                    failed[paths[0]] = str(error).split("\n", 1)[0][:500]
-                    continue
-                half = len(paths) // 2
-                for part in (paths[:half], paths[half:]):
-                    failed |= _load(spark, root, warehouse, batch, run_ts, [(p, headers[p]) for p in part])
-            else:
-                raise  # the files are readable, so the warehouse is at fault
-    return failed
+            left = [f for f in files if f[0] not in loaded]
+            if landing.can_read(spark, root, left):
+                raise  # the files are readable, so the storage is at fault
+            if len(left) == 1:
+                return {left[0][0]: str(error).split("\n", 1)[0][:500]}
+            half = len(left) // 2
+            return (_load(spark, root, warehouse, batch, run_ts, left[:half])
+                    | _load(spark, root, warehouse, batch, run_ts, left[half:]))
+        staged = add_lineage(to_bronze(rows, keep=("file_path", "line_no")), "file_path", run_ts)
+        write_table(staged.select(*BRONZE_COLUMNS, "line_no", F.lit(batch).alias(BATCH_COLUMN)),
+                    warehouse.bronze, "append", (BATCH_COLUMN,))
+        loaded.update(paths)
 
 
 def _quarantine(spark, root, warehouse, quarantined, judged) -> None:

@@ -103,9 +103,8 @@ def landing_to_star(spark: SparkSession, landing_root: str, warehouse: Warehouse
     Several waiting batches are handled as one, under the name of the oldest,
     so a repeated attempt replaces the rejects of the one that failed.
 
-    Bronze rows carry no line number, so each row gets a position id that
-    is fixed by staging the batch before the Silver job reads it twice;
-    versions with equal times are ordered by file name, then by that id.
+    Versions with equal times are ordered by file name, then by line; a file
+    that was sent again under its name wins over its earlier delivery.
     """
     run_ts = run_ts or run_timestamp()
     ingest_landing(spark, landing_root, warehouse, run_ts, folder)
@@ -117,10 +116,8 @@ def landing_to_star(spark: SparkSession, landing_root: str, warehouse: Warehouse
     batches = [r[0] for r in waiting.select("ingest_batch").distinct().orderBy("ingest_batch").collect()]
     if not batches:
         return None
-    batch = waiting.drop("ingest_batch")
-    positioned = stage(batch.withColumn("row_pos", F.monotonically_increasing_id()), "bronze-batch")
-    lineage = ("source_file", "row_pos")
-    result = silver_job(spark, positioned, warehouse, batches[0], run_ts, as_of,
+    lineage = (*LINEAGE, "ingest_batch")
+    result = silver_job(spark, waiting, warehouse, batches[0], run_ts, as_of,
                         keep=lineage, tiebreak=lineage, identity=lineage)
     write_table(spark.createDataFrame([(b,) for b in batches], "ingest_batch string"),
                 warehouse.path("silver_batches"), "append")

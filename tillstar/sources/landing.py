@@ -11,15 +11,16 @@ distinct header and bound to columns by name, never by position.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstar.operators.bronze import normalize_names
 from tillstar.schema import CONTRACT_COLUMNS
+from tillstar.session import stage
 from tillstar.sources.files import copy_file, first_line
 
 # Accepted landing file names: retail_, 8 digits, _, 6 digits, .csv.
@@ -182,49 +183,97 @@ def copy_files(files: DataFrame, root: str, target: str) -> DataFrame:
 _NO_NULL_TEXT = "\u0000"
 
 
+def _header_groups(files: Sequence[tuple[str, str]]) -> list[tuple[tuple[str, ...], list[str]]]:
+    """The (file_path, header) pairs as paths per normalised header."""
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for path, header in files:
+        by_header.setdefault(tuple(normalize_names(header.split(","))), []).append(path)
+    return sorted(by_header.items())
+
+
+#: What the scan of one row adds to its values.
+_PLACE = ("_block", "_pos", "_broken")
+
+
+def _scan_paths(spark: SparkSession, root: str, names: Sequence[str], paths: Sequence[str],
+                contract: Sequence[str], whole_files: bool = False) -> DataFrame:
+    """Rows of files with the header ``names``: the contract columns as text,
+    ``file_path`` and where the row stands. ``_pos`` rises along a block of a
+    file, ``_broken`` marks rows without the header's number of values.
+
+    ``whole_files`` reads values with line breaks, one file in one task;
+    otherwise large files are read in several blocks.
+    """
+    fields, seen = [], set()
+    for i, n in enumerate(names):
+        # A repeated or empty header name still needs its own position.
+        key = n if n and n not in seen else f"_pos{i}"
+        seen.add(key)
+        fields.append(T.StructField(key, T.StringType()))
+    reader = (spark.read.schema(T.StructType([*fields, T.StructField("_malformed", T.StringType())]))
+              .option("header", True).option("escape", '"').option("multiLine", whole_files)
+              # Missing values only show while all columns are parsed.
+              .option("columnNameOfCorruptRecord", "_malformed").option("columnPruning", False)
+              .option("nullValue", _NO_NULL_TEXT).option("mode", "PERMISSIVE"))
+    root_ = root.rstrip("/")
+    cols = [F.col(c) if c in seen else F.lit(None).cast("string").alias(c) for c in contract]
+    rel = F.substring(F.col("_metadata.file_path"), len(_uri_prefix(root_)) + 2, 1 << 20)
+    return reader.csv([f"{root_}/{p}" for p in paths]).select(
+        *cols, rel.alias("file_path"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"), F.col("_malformed").isNotNull().alias("_broken"))
+
+
+def _number_lines(rows: DataFrame) -> DataFrame:
+    """Replaces a row's place by its ``line_no``: the header is line 1, and a
+    record counts as one line. Only row counts per block are compared."""
+    blocks = rows.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    before = F.coalesce(F.sum("_n").over(Window.partitionBy("file_path").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1)), F.lit(0))
+    starts = blocks.select("file_path", "_block", (before + 2 - F.col("_first")).alias("_shift"))
+    return (rows.join(starts, ["file_path", "_block"])
+            .withColumn("line_no", (F.col("_pos") + F.col("_shift")).cast("long")).drop(*_PLACE, "_shift"))
+
+
 def scan_csv_groups(spark: SparkSession, root: str, files: Sequence[tuple[str, str]],
-                    contract: Sequence[str] = CONTRACT_COLUMNS) -> list[tuple[list[str], DataFrame]]:
-    """One scan per distinct header: [(file_paths, rows)].
+                    contract: Sequence[str] = CONTRACT_COLUMNS) -> Iterator[tuple[list[str], DataFrame]]:
+    """One scan per distinct header, written to the checkpoint folder when its
+    turn comes: (file_paths, rows).
 
     ``files`` lists (file_path, header) pairs. Files sharing a header are
     read by one scan whose schema names the header's normalised columns in
-    file order, so values bind by name whatever the column order. Each scan
-    is projected onto ``contract`` (absent columns are null text) plus
-    ``file_path`` relative to ``root``. Every value stays text.
+    file order, so values bind by name whatever the column order. Rows hold the
+    ``contract`` columns (absent ones are null) as text, ``file_path`` relative
+    to ``root`` and ``line_no``.
+
+    Files are read in blocks. Those in which a row lacks values, as it does
+    where a quoted value breaks over lines, are then read again as a whole.
     """
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for path, header in files:
-        names = tuple(normalize_names(header.split(",")))
-        by_header.setdefault(names, []).append(path)
-    root_ = root.rstrip("/")
-    prefix_len = len(_uri_prefix(root_)) + 1
-    groups = []
-    for names, paths in sorted(by_header.items()):
-        fields, seen = [], set()
-        for i, n in enumerate(names):
-            # A repeated or empty header name still needs its own position.
-            key = n if n and n not in seen else f"_pos{i}"
-            seen.add(key)
-            fields.append(T.StructField(key, T.StringType()))
-        reader = (spark.read.schema(T.StructType(fields))
-                  .option("header", True).option("escape", '"')
-                  .option("nullValue", _NO_NULL_TEXT).option("mode", "PERMISSIVE"))
-        scan = reader.csv([f"{root_}/{p}" for p in paths])
-        present = {f.name for f in fields}
-        cols = [F.col(c) if c in present else F.lit(None).cast("string").alias(c)
-                for c in contract]
-        rel = F.substring(F.col("_metadata.file_path"), prefix_len + 1, 1 << 20)
-        groups.append((paths, scan.select(*cols, rel.alias("file_path"))))
-    return groups
+    for names, paths in _header_groups(files):
+        rows = stage(_scan_paths(spark, root, names, paths, contract), "csv-rows")
+        broken = [r["file_path"] for r in rows.where("_broken").select("file_path").distinct().collect()]
+        if broken:
+            again = stage(_scan_paths(spark, root, names, broken, contract, whole_files=True), "csv-rows")
+            rows = rows.join(again.select("file_path").distinct(), "file_path", "left_anti").unionByName(again)
+        yield paths, _number_lines(rows)
+
+
+def can_read(spark: SparkSession, root: str, files: Sequence[tuple[str, str]]) -> bool:
+    """Whether all rows of the (file_path, header) pairs can be read."""
+    try:
+        for names, paths in _header_groups(files):
+            _scan_paths(spark, root, names, paths, CONTRACT_COLUMNS).write.format("noop").mode("overwrite").save()
+    except Exception:
+        return False
+    return True
 
 
 def scan_csv(spark: SparkSession, root: str, files: Sequence[tuple[str, str]],
              contract: Sequence[str] = CONTRACT_COLUMNS) -> DataFrame:
     """All files of ``files`` as one DataFrame (see ``scan_csv_groups``)."""
-    groups = scan_csv_groups(spark, root, files, contract)
+    groups = list(scan_csv_groups(spark, root, files, contract))
     if not groups:
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in contract]
-                              + [T.StructField("file_path", T.StringType())])
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in (*contract, "file_path")]
+                              + [T.StructField("line_no", T.LongType())])
         return spark.createDataFrame([], schema)
     out = groups[0][1]
     for _, scan in groups[1:]:
