@@ -24,10 +24,12 @@ UNKNOWN = "unknown"
 
 @dataclass
 class Dimension:
-    """A dimension table and the rows this load appended (all on a first load)."""
+    """A dimension table and the rows this load appended (all on a first load).
+    ``unique`` if no two rows can hold the same natural key."""
 
     df: DataFrame
     added: DataFrame
+    unique: bool = False
 
 
 def fill_natural_keys(df: DataFrame, columns: Sequence[str], text: str = UNKNOWN,
@@ -94,12 +96,12 @@ def merge_dimension(candidates: DataFrame, natural_key: Sequence[str], key: str,
     are written, so lookups know their size.
     """
     if existing is None:
-        dim = stage(number(candidates, natural_key, key).select(*columns), key)
-        return Dimension(dim, dim)
+        dim = number(candidates, natural_key, key).select(*columns)
+        return Dimension(dim, dim, unique=True)
     existing = existing.select(*columns)
     new = candidates.join(existing.select(*natural_key), list(natural_key), "left_anti")
     last = int(existing.agg(F.max(key)).first()[0] or 0)
-    added = stage(number(new, natural_key, key, last).select(*columns), key)
+    added = number(new, natural_key, key, last).select(*columns)
     return Dimension(existing.unionByName(added), added)
 
 
@@ -154,7 +156,7 @@ def dim_date(rows: DataFrame, existing: DataFrame | None = None,
     cal = calendar_rows(days)
     if existing is None:
         cal = stage(cal.select(*DATE_COLUMNS), "date_key")
-        return Dimension(cal, cal)
+        return Dimension(cal, cal, unique=True)
     existing = existing.select(
         F.col("date_key").cast("int").alias("date_key"), "date", "year", "month", "day",
         "day_of_week")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.cleansing import UNKNOWN_CUSTOMER
 from tillstar.operators.dimensions import UNKNOWN, Dimension
-from tillstar.schema import FACT_COLUMNS
+from tillstar.schema import FACT_COLUMNS, PRODUCT_NATURAL_KEY
 
 
 @dataclass
@@ -24,16 +24,23 @@ class Dimensions:
     dates: Dimension
 
 
+def _members(dim: Dimension, key: str, *natural: str) -> DataFrame:
+    """Natural keys with their surrogate key: the smallest one where an existing
+    dimension repeats a member."""
+    if dim.unique:
+        return dim.df.select(*natural, key)
+    return dim.df.groupBy(*natural).agg(F.min(key).alias(key))
+
+
 def lookup_customer_key(rows: DataFrame, customers: Dimension) -> DataFrame:
-    side = customers.df.select("customer_id", "customer_key")
+    side = _members(customers, "customer_key", "customer_id")
     return rows.join(side, "customer_id", "left")
 
 
 def lookup_product_key(rows: DataFrame, products: Dimension) -> DataFrame:
     """Matches on all four product columns; a null type matches as the
     dimension stores it ('unknown'). The row keeps its own product_type."""
-    side = products.df.select("products", "product_category", "product_brand",
-                              F.col("product_type").alias("_ptype"), "product_key")
+    side = _members(products, "product_key", *PRODUCT_NATURAL_KEY).withColumnRenamed("product_type", "_ptype")
     staged = rows.withColumn("_ptype", F.coalesce("product_type", F.lit(UNKNOWN)))
     keys = ["products", "product_category", "product_brand", "_ptype"]
     return staged.join(side, keys, "left").drop("_ptype")
@@ -42,21 +49,20 @@ def lookup_product_key(rows: DataFrame, products: Dimension) -> DataFrame:
 def lookup_payment_key(rows: DataFrame, payments: Dimension) -> DataFrame:
     """Matches on method and status, a null status as 'unknown'; a null
     method finds no key. The row keeps its own (possibly null) status."""
-    side = payments.df.select("payment_method", F.col("order_status").alias("_status"),
-                              "payment_id")
+    side = _members(payments, "payment_id", "payment_method", "order_status").withColumnRenamed("order_status", "_status")
     staged = rows.withColumn("_status", F.coalesce("order_status", F.lit(UNKNOWN)))
     return staged.join(side, ["payment_method", "_status"], "left").drop("_status")
 
 
 def lookup_shipping_key(rows: DataFrame, shippings: Dimension) -> DataFrame:
-    side = shippings.df.select("shipping_method", "shipping_id")
+    side = _members(shippings, "shipping_id", "shipping_method")
     return rows.join(side, "shipping_method", "left")
 
 
 def lookup_date_key(rows: DataFrame, dates: Dimension) -> DataFrame:
     """Reduces transaction_date to its day and replaces date_id with the
     calendar key of that day."""
-    side = dates.df.select(F.col("date").alias("_day"), F.col("date_key").alias("_date_key"))
+    side = _members(dates, "date_key", "date").toDF("_day", "_date_key")
     staged = rows.withColumn("_day", F.to_date("transaction_date"))
     joined = staged.join(side, "_day", "left")
     return (joined.withColumns({"transaction_date": F.col("_day"),

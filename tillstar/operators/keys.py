@@ -23,18 +23,19 @@ def number_rows(df: DataFrame, order: Sequence[str], key: str, offset: int = 0)
         "_part": F.spark_partition_id(),
         "_pos": F.monotonically_increasing_id(),
     }), "ranges")
-    per_part = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    # One row per partition, so this window is as small as the partition count.
-    before = F.coalesce(F.sum("_n").over(
-        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    shifts = per_part.select("_part", (before - F.col("_first") + 1 + offset).alias("_shift"))
-    return (ranged.join(F.broadcast(shifts), "_part")
-            .withColumn(key, (F.col("_pos") + F.col("_shift")).cast("long"))
-            .drop("_part", "_pos", "_shift"))
+    # One row per partition. As plain values in the key's expression they leave
+    # the written table's size known, so Spark can tell whether to broadcast it.
+    shifts, before = {}, offset + 1
+    for row in (ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("n"), F.min("_pos").alias("first"))
+                .orderBy("_part").collect()):
+        shifts[row["_part"]] = before - row["first"]
+        before += row["n"]
+    shift = F.array(*(F.lit(shifts.get(p, 0)).cast("long") for p in range(max(shifts, default=0) + 1)))
+    return ranged.withColumn(key, F.col("_pos") + shift[F.col("_part")]).drop("_part", "_pos")
 
 
 def number_few_rows(df: DataFrame, order: Sequence[str], key: str, offset: int = 0) -> DataFrame:
     """Like ``number_rows`` with one sorted window, for code lists (payment
     and shipping methods) that do not grow with the data."""
     position = F.row_number().over(Window.orderBy(*order))
-    return df.withColumn(key, (position + F.lit(offset)).cast("long"))
+    return stage(df.withColumn(key, (position + F.lit(offset)).cast("long")), key)

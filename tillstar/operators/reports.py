@@ -17,11 +17,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.schema import PRODUCT_NATURAL_KEY
+from tillstar.operators import dimensions as dims
+from tillstar.operators import facts
+from tillstar.operators.dimensions import Dimension
+from tillstar.schema import FACT_COLUMNS, PRODUCT_NATURAL_KEY
 
 
 @dataclass
 class Star:
+    """The tables of a loaded star."""
+
     fact: DataFrame
     customers: DataFrame
     products: DataFrame
@@ -29,6 +34,42 @@ class Star:
     shippings: DataFrame
     dates: DataFrame
 
+    def sales(self, *keys: str) -> DataFrame:
+        """The fact, of which a report uses the surrogate ``keys`` and measures."""
+        return self.fact
+
+
+class SilverStar:
+    """The star of accepted rows that no one has loaded yet. Dimensions are built
+    on first use, and sales get only the surrogate keys that a report asks for."""
+
+    _BUILD = {"customers": dims.dim_customer, "products": dims.dim_product, "payments": dims.dim_payment,
+              "shippings": dims.dim_shipping, "dates": dims.dim_date}
+    _LOOKUP = {"date_id": (facts.lookup_date_key, "dates"), "customer_key": (facts.lookup_customer_key, "customers"),
+               "product_key": (facts.lookup_product_key, "products"), "payment_id": (facts.lookup_payment_key, "payments"),
+               "shipping_id": (facts.lookup_shipping_key, "shippings")}
+
+    def __init__(self, silver: DataFrame):
+        self._silver = silver
+        self._built: dict[str, Dimension] = {}
+
+    def _dimension(self, name: str) -> Dimension:
+        if name not in self._built:
+            self._built[name] = self._BUILD[name](self._silver)
+        return self._built[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in self._BUILD:
+            raise AttributeError(name)
+        return self._dimension(name).df
+
+    def sales(self, *keys: str) -> DataFrame:
+        rows = self._silver.drop("date_id").withColumn("transaction_date", F.to_date("transaction_date"))
+        for key in keys:
+            lookup, dimension = self._LOOKUP[key]
+            rows = lookup(rows, self._dimension(dimension))
+        return rows.select(*(c for c in FACT_COLUMNS if c in rows.columns))
+
 
 def _money(c: Column) -> Column:
     return c.cast("double")
@@ -47,9 +88,9 @@ def percent_2dp(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, exact.cast("double") / 100)
 
 
-def _with_dates(star: Star) -> DataFrame:
-    return star.fact.join(star.dates.select("date_key", "date", "year", "month"),
-                          star.fact["date_id"] == F.col("date_key"))
+def _with_dates(star: Star, *keys: str) -> DataFrame:
+    days = star.dates.select("date_key", "date", "year", "month")
+    return star.sales("date_id", *keys).join(days, F.col("date_id") == F.col("date_key"))
 
 
 def age_band(age: Column) -> Column:
@@ -60,7 +101,7 @@ def age_band(age: Column) -> Column:
 
 
 def _purchasing_customers(star: Star) -> DataFrame:
-    return star.customers.join(star.fact.select("customer_key").distinct(), "customer_key", "left_semi")
+    return star.customers.join(star.sales("customer_key").select("customer_key").distinct(), "customer_key", "left_semi")
 
 
 def customers_by_age_group(star: Star) -> DataFrame:
@@ -74,7 +115,7 @@ def customers_by_age_group(star: Star) -> DataFrame:
 def customers_by_age_group_approx(star: Star, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct purchasing customers per band (HyperLogLog++).
     Sales go straight into one sketch per band, without a distinct list."""
-    sales = star.fact.select("customer_key").join(star.customers.select("customer_key", "age"), "customer_key")
+    sales = star.sales("customer_key").select("customer_key").join(star.customers.select("customer_key", "age"), "customer_key")
     return (sales.groupBy(age_band(F.col("age")).alias("age_group"))
             .agg(F.approx_count_distinct("customer_key", rsd).alias("customer_count")))
 
@@ -112,7 +153,7 @@ def sales_yearly(star: Star, measure: str = "total_amount") -> DataFrame:
 
 
 def sales_by_month_country(star: Star, measure: str = "total_amount") -> DataFrame:
-    sales = _with_dates(star).groupBy("year", "month", "customer_key").agg(F.sum(measure).alias("_s"))
+    sales = _with_dates(star, "customer_key").groupBy("year", "month", "customer_key").agg(F.sum(measure).alias("_s"))
     return (sales.join(star.customers.select("customer_key", "country"), "customer_key")
             .groupBy("year", "month", "country")
             .agg(F.sum("_s").alias("_s"))
@@ -121,7 +162,7 @@ def sales_by_month_country(star: Star, measure: str = "total_amount") -> DataFra
 
 
 def _per_product(star: Star, *totals: Column) -> DataFrame:
-    return star.fact.groupBy("product_key").agg(*totals).join(star.products, "product_key")
+    return star.sales("product_key").groupBy("product_key").agg(*totals).join(star.products, "product_key")
 
 
 def brand_performance(star: Star, measure: str = "amount") -> DataFrame:
@@ -152,7 +193,7 @@ def bottom_brands_by_sales(star: Star, n: int = 5, measure: str = "amount") -> D
 
 
 def shipping_status_counts(star: Star) -> DataFrame:
-    rows = star.fact.join(star.shippings, "shipping_id")
+    rows = star.sales("shipping_id").join(star.shippings, "shipping_id")
     return (rows.groupBy("shipping_method", "order_status")
             .agg(F.count(F.lit(1)).alias("order_count"))
             .orderBy("shipping_method", F.col("order_count").desc()))
@@ -160,7 +201,7 @@ def shipping_status_counts(star: Star) -> DataFrame:
 
 def delivery_success_share(star: Star) -> DataFrame:
     result = F.when(F.col("order_status") == "Delivered", "Success").otherwise("Failure")
-    counts = star.fact.groupBy(result.alias("delivery_result")).agg(
+    counts = star.sales().groupBy(result.alias("delivery_result")).agg(
         F.count(F.lit(1)).alias("order_count"))
     # At most two rows, so the window over all of them is tiny.
     total = F.sum("order_count").over(Window.partitionBy())
@@ -168,7 +209,7 @@ def delivery_success_share(star: Star) -> DataFrame:
 
 
 def payment_reliability(star: Star) -> DataFrame:
-    rows = star.fact.select("payment_id", "order_status").join(
+    rows = star.sales("payment_id").select("payment_id", "order_status").join(
         star.payments.select("payment_id", "payment_method"), "payment_id")
     delivered = F.col("order_status") == "Delivered"
     agg = rows.groupBy("payment_method").agg(
@@ -182,7 +223,7 @@ def payment_reliability(star: Star) -> DataFrame:
 
 def _per_customer(star: Star, *totals: Column) -> DataFrame:
     """Totals of each customer; the dimension has one row per customer."""
-    return (star.fact.groupBy("customer_key").agg(*totals)
+    return (star.sales("customer_key").groupBy("customer_key").agg(*totals)
             .join(star.customers.select("customer_key", "customer_id", "name"), "customer_key"))
 
 
@@ -232,7 +273,7 @@ def customer_retention(star: Star) -> DataFrame:
     """Customers by the month of their first purchase, and how many of them
     buy in each later month. A customer's months are few, so they are gathered
     per customer; several purchases in one month count once."""
-    months = (star.fact.where("transaction_date IS NOT NULL").groupBy("customer_key")
+    months = (star.sales("customer_key").where("transaction_date IS NOT NULL").groupBy("customer_key")
               .agg(F.collect_set(F.trunc("transaction_date", "month")).alias("months"))
               .join(star.customers.select("customer_key"), "customer_key")
               .select(F.array_min("months").alias("cohort"), F.explode("months").alias("month")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillstar import functions as fn
 from tillstar.functions import rules
 from tillstar.operators import bronze as ops_bronze
-from tillstar.operators import facts, quality, reports
+from tillstar.operators import facts, history, quality, reports, summaries
 from tillstar.operators.cleanse import LINEAGE, clean_transform as clean_rows
 from tillstar.operators.cleanse import derive_total_amount as parse_totals
 from tillstar.operators.cleanse import impute_amount as impute_rows
@@ -27,6 +27,7 @@ from tillstar.plans.silver import (
 )
 from tillstar.plans.bronze import Warehouse
 from tillstar.plans.pipeline import silver_job
+from tillstar.plans.replay import replay_unrated
 from tillstar.schema import CONTRACT_COLUMNS, CUSTOMER_COLUMNS, INT_COLUMNS
 from tillstar.session import run_timestamp, stage, temporary_folder, use_utc
 from tillstar.sources import landing, sinks, tables
@@ -319,6 +320,12 @@ def lookup_date_key(spark, tables_dir):
         "transaction_id", "transaction_date", "date_id")
 
 
+def customer_history(spark, tables_dir):
+    """Every version of the customers' attributes with its validity range."""
+    silver = silver_projection(spark, tables_dir)
+    return history.customer_history(silver, dims_ops.dim_customer(silver))
+
+
 def unknown_customer_match(spark, tables_dir):
     """Sales without a customer id and the customer their email points to."""
     silver = silver_projection(spark, tables_dir)
@@ -352,8 +359,8 @@ def silver_incremental_load(spark, tables_dir):
 
 # ---------------------------------------------------------------- reports
 
-def _star(spark, tables_dir) -> reports.Star:
-    return silver_run(spark, tables_dir).star()
+def _star(spark, tables_dir) -> reports.SilverStar:
+    return reports.SilverStar(accepted_only(bronze_rows(spark, tables_dir)))
 
 
 def customers_by_age_group(spark, tables_dir):
@@ -437,6 +444,17 @@ def customer_retention(spark, tables_dir):
     return reports.customer_retention(_star(spark, tables_dir))
 
 
+def sales_cube(spark, tables_dir):
+    """Sales by month, country and category with every subtotal."""
+    return summaries.sales_cube(_star(spark, tables_dir))
+
+
+def active_customers(spark, tables_dir):
+    """Customers active within a year up to each month, by age band, from stored
+    daily sketches."""
+    return summaries.active_customers(stage(summaries.daily_customers(_star(spark, tables_dir)), "daily-customers"))
+
+
 def star_integrity(spark, tables_dir):
     """Missing, orphaned and repeated keys of the loaded star."""
     prior = prior_state(spark, tables_dir)
@@ -520,6 +538,14 @@ def silver_build_rerun(spark, tables_dir):
     return spark.read.parquet(wh.path("quarantine/rows")).select("transaction_id", "error_reason")
 
 
+def quarantine_replay(spark, tables_dir):
+    """Loads the star, then moves sales that only lack a rating from the reject
+    store into the fact; returns the fact rows added."""
+    wh = _warehouse(spark)
+    _silver_job(spark, tables_dir, wh)
+    return replay_unrated(spark, wh, "retail_rows")
+
+
 def quarantine_sink(spark, tables_dir):
     wh = _warehouse(spark)
     _silver_job(spark, tables_dir, wh)
