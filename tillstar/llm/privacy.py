@@ -49,16 +49,31 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+#: Matches whose places are added up at once. Arrays only grow by copying, so
+#: the work for a text of many matches stays in proportion if they grow in groups.
+_GROUP = 64
+
+
 def _matches(text: str, pattern: str) -> str:
     """All matches with their places (from 0, in characters): the pieces
-    between matches and the matches take turns, so lengths add up to places."""
+    between matches and the matches take turns, so lengths add up to places,
+    within groups of neighbouring matches first."""
     p = _quoted(pattern)
-    return (f"aggregate(zip_with(split({text}, {p}, -1), regexp_extract_all({text}, {p}, 0), "
-            "(gap, value) -> struct(gap, value)), "
-            "struct(cast(array() AS array<struct<`start`: int, `end`: int, value: string>>) AS found, 0 AS at), "
-            "(s, z) -> CASE WHEN z.value IS NULL THEN s ELSE struct(concat(s.found, array(struct("
-            "s.at + length(z.gap) AS `start`, s.at + length(z.gap) + length(z.value) AS `end`, z.value AS value))) AS found, "
-            "s.at + length(z.gap) + length(z.value) AS at) END, s -> s.found)")
+    match = "struct<`start`: int, `end`: int, value: string>"
+    group = ("aggregate(g, struct(cast(array() AS array<" + match + ">) AS found, 0 AS at), "
+             "(s, z) -> struct(concat(s.found, array(struct("
+             "s.at + length(z.gap) AS `start`, s.at + length(z.gap) + length(z.value) AS `end`, z.value AS value))) AS found, "
+             "s.at + length(z.gap) + length(z.value) AS at))")
+    pairs = (f"filter(zip_with(split({text}, {p}, -1), regexp_extract_all({text}, {p}, 0), "
+             "(gap, value) -> struct(gap, value)), z -> z.value IS NOT NULL)")
+    groups = (f"flatten(transform(array({pairs}), z -> CASE WHEN size(z) = 0 THEN array() ELSE transform("
+              f"sequence(0, int((size(z) - 1) / {_GROUP})), i -> slice(z, i * {_GROUP} + 1, {_GROUP})) END))")
+    placed = (f"aggregate(transform({groups}, g -> {group}), "
+              f"struct(cast(array() AS array<array<{match}>>) AS found, 0 AS at), "
+              "(s, g) -> struct(concat(s.found, array(transform(g.found, x -> struct("
+              "s.at + x.`start` AS `start`, s.at + x.`end` AS `end`, x.value AS value)))) AS found, s.at + g.at AS at), "
+              "s -> flatten(s.found))")
+    return placed
 
 
 def _term(word: str) -> str:
@@ -66,6 +81,11 @@ def _term(word: str) -> str:
     return f"xxhash64(lower(trim(BOTH {_quoted(_EDGES)} FROM {word})))"
 
 
+def _terms(text: str) -> str:
+    """The different terms of a text; the empty one may be among them."""
+    return f"array_distinct(transform(split({text}, '[\\\\x20\\\\x09-\\\\x0D]+'), w -> {_term('w')}))"
+
+
 def _near(reach: int) -> str:
     """Words that lie whole within ``reach`` characters of the entity ``x``."""
     def side(low: str, high: str) -> str:
@@ -110,7 +130,7 @@ def revealing_words(docs: DataFrame, found: DataFrame, *, generalise_at: float =
                .where(F.col("n") >= min_contexts).select("entity"))
     by_doc = (held.join(telling, "entity").groupBy("doc_id", "entity").agg(F.collect_set("near").alias("places"))
               .groupBy("doc_id").agg(F.collect_list(F.struct("entity", "places")).alias("held")))
-    terms = F.expr(f"transform({_matches('rest', _WORD)}, w -> {_term('w.value')})")
+    terms = F.expr(_terms("rest"))
     pairs = (found.where("rest IS NOT NULL").select("doc_id", "rest").join(by_doc, "doc_id")
              .select("doc_id", "held", terms.alias("terms"))
              .groupBy("doc_id").agg(F.first("held").alias("held"), F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
@@ -123,8 +143,7 @@ def revealing_words(docs: DataFrame, found: DataFrame, *, generalise_at: float =
             for k in range(4)]
     together = (seen.groupBy("entity", "term").agg(F.count("*").alias("together"), F.greatest(
         *(F.bit_count(b) for b in bits)).alias("contexts")).where(F.col("contexts") >= min_contexts))
-    words = F.expr(f"array_distinct(transform(split(text, '[\\\\x20\\\\x09-\\\\x0D]+'), w -> {_term('w')}))")
-    everywhere = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_docs"))
+    everywhere = docs.select(F.explode(F.expr(_terms("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_docs"))
     return (together.join(everywhere, "term").withColumn("posterior", F.col("together") / F.col("n_docs"))
             .where((F.col("posterior") >= generalise_at) & (F.col("term") != F.expr(_term("''")))))
 
@@ -139,6 +158,9 @@ def find_private_spans(docs: DataFrame, *, generalise_at: float = 0.5, remove_at
     by_entity = revealing.groupBy("entity").agg(F.collect_list(F.struct("term", "posterior")).alias("terms"))
     by_doc = (found.where("rest IS NOT NULL").select("doc_id", F.explode("entities.entity").alias("entity")).distinct()
               .join(by_entity, "entity").groupBy("doc_id").agg(F.flatten(F.collect_list("terms")).alias("terms")))
+    # Most revealing terms of an entity are missing from a given text.
+    present = F.expr(f"transform(array(array_intersect(transform(terms, t -> t.term), {_terms('rest')})), "
+                     "p -> filter(terms, t -> array_contains(p, t.term)))[0]")
     words = F.expr(
         f"transform(filter(transform({_matches('rest', _WORD)}, w -> struct(w.`start` AS `start`, w.`end` AS `end`, "
         f"array_max(transform(filter(terms, t -> t.term = {_term('w.value')}), t -> t.posterior)) AS posterior)), "
@@ -146,7 +168,8 @@ def find_private_spans(docs: DataFrame, *, generalise_at: float = 0.5, remove_at
         "ELSE 'generalise' END AS kind, w.`start` AS `start`, w.`end` AS `end`))")
     spans = ("concat(transform(entities, x -> struct(x.kind AS kind, x.`start` AS `start`, x.`end` AS `end`)), "
              "coalesce(array_sort(words), array()))")
-    return (found.join(by_doc, "doc_id", "left").withColumn("words", F.when(F.col("terms").isNotNull(), words))
+    return (found.join(by_doc, "doc_id", "left").withColumn("terms", present)
+            .withColumn("words", F.when(F.size("terms") > 0, words))
             .select("doc_id", F.expr(spans).alias("spans")))
 
 
