@@ -22,10 +22,10 @@ def test_parse_int_truncates_and_nulls_junk(spark):
 
 
 def test_clean_amount(spark):
-    values = ["1,200.50", "-5", "abc", None, "0", " 4.27 ", "1,234.5"]
+    values = ["1,200.50", "-5", "abc", None, "0", " 4.27 ", "1,234.5", "-0.00001"]
     assert _apply(spark, values, fn.clean_amount) == [
         Decimal("1200.5000"), None, None, None, Decimal("0.0000"), Decimal("4.2700"),
-        Decimal("1234.5000")]
+        Decimal("1234.5000"), None]
 
 
 def test_round_total_amount_keeps_commas_as_junk(spark):
@@ -67,7 +67,7 @@ def test_customer_ratings_age(spark):
 
 def test_multi_format_dates(spark):
     values = ["03/04/2023", "12/25/2023", "9/18/2023", "18-SEP-2023", "Sep-18-2023",
-              "2023/09/18", "2023-09-18 10:01:02", " 2023-9-8 ", "2023-02-30", "18-09-2023",
+              "2023/09/18", "2023-09-18 10:01:02", " 2023-9-8\t", "2023-02-30", "18-09-2023",
               "September-18-2023", "2023-09-18 extra", "n/a", "", None]
     got = _apply(spark, values, fn.parse_multi_format_date)
     d = dt.datetime

@@ -18,6 +18,7 @@ from tillstar.functions.cleansing import (
     parse_int,
     parse_multi_format_date,
     round_total_amount,
+    signed_amount,
     strip_name_delimiters,
 )
 from tillstar.functions.rules import RULES, rule_failed

@@ -57,10 +57,14 @@ def parse_decimal(text: Column | str, strip_commas: bool = False) -> Column:
     return F.trim(c).try_cast("decimal(18,4)")
 
 
+def signed_amount(text: Column | str) -> Column:
+    """Unit price with enough places to tell the sign of tiny values."""
+    return F.trim(F.regexp_replace(_col(text), ",", "")).try_cast("decimal(38,18)")
+
+
 def clean_amount(text: Column | str) -> Column:
     """Unit price: commas dropped, parsed; negative or junk becomes null."""
-    value = parse_decimal(text, strip_commas=True)
-    return F.when(value >= 0, value)
+    return F.when(signed_amount(text) >= 0, parse_decimal(text, strip_commas=True))
 
 
 def round_total_amount(text: Column | str) -> Column:
@@ -138,7 +142,7 @@ def parse_multi_format_date(text: Column | str, layouts=DATE_LAYOUTS) -> Column:
 
     Times are read in the session time zone, which jobs pin to UTC.
     """
-    trimmed = F.trim(_col(text))
+    trimmed = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
     attempts = []
     for layout in layouts:
         parsed = F.try_to_timestamp(trimmed, F.lit(layout))

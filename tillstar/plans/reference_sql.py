@@ -21,7 +21,9 @@ def _digits(c: str, width: int) -> str:
 
 
 _AMOUNT = "TRY_CAST(trim(replace(amount, ',', '')) AS DECIMAL(18,4))"
-_CLEAN_AMOUNT = f"CASE WHEN {_AMOUNT} >= 0 THEN {_AMOUNT} END"
+# Enough places to tell the sign of tiny values.
+_SIGNED_AMOUNT = "TRY_CAST(trim(replace(amount, ',', '')) AS DECIMAL(38,18))"
+_CLEAN_AMOUNT = f"CASE WHEN {_SIGNED_AMOUNT} >= 0 THEN {_AMOUNT} END"
 _TOTAL = "TRY_CAST(ROUND(TRY_CAST(trim(total_amount) AS DECIMAL(38,10)), 2) AS DECIMAL(18,4))"
 _PRODUCT = ("CASE WHEN products IS NULL OR regexp_full_match(products, '\\s*') "
             "THEN 'Unknown_Product' ELSE products END")
@@ -45,9 +47,10 @@ _DATE_LAYOUTS = (
     ("\\d{1,2}-[A-Za-z]{3}-\\d{4}", "%d-%b-%Y"),
     ("\\d{4}/\\d{1,2}/\\d{1,2}", "%Y/%m/%d"),
 )
+_DATE_TEXT = "regexp_replace(date, '^\\s+|\\s+$', '', 'g')"
 _TS = "COALESCE(" + ", ".join(
-    f"CASE WHEN regexp_full_match(trim(date), '{shape}') "
-    f"THEN try_strptime(trim(date), '{layout}') END"
+    f"CASE WHEN regexp_full_match({_DATE_TEXT}, '{shape}') "
+    f"THEN try_strptime({_DATE_TEXT}, '{layout}') END"
     for shape, layout in _DATE_LAYOUTS) + ")"
 _EMAIL = "[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\\.[A-Za-z]{2,}"
 
@@ -226,7 +229,7 @@ CAST_INT_COLUMNS_SQL = _per_row(", ".join(
 STRIP_NAME_DELIMITERS_SQL = _per_row("regexp_replace(name, '[,;]', '', 'g') AS name")
 RULE_INVALID_AGE_SQL = _per_row(
     f"COALESCE({_int('age')} NOT BETWEEN 10 AND 100, false) AS failed")
-RULE_NEGATIVE_AMOUNTS_SQL = _per_row(f"COALESCE({_AMOUNT} < 0, false) AS failed")
+RULE_NEGATIVE_AMOUNTS_SQL = _per_row(f"COALESCE({_SIGNED_AMOUNT} < 0, false) AS failed")
 RULE_INVALID_RATINGS_SQL = _per_row(f"({_RATINGS}) NOT BETWEEN 1 AND 5 AS failed")
 RULE_INVALID_EMAIL_SQL = _per_row(
     f"COALESCE(NOT regexp_full_match(email, '{_EMAIL}'), false) AS failed")
@@ -472,6 +475,48 @@ SELECT source_file, line_no, """ + ", ".join(
               "shipping_method", "payment_method", "order_status", "ratings",
               "products")) + " FROM padded"
 
+SALES_CUBE_SQL = PIPELINE_CTES + """
+SELECT GROUPING(date_trunc('month', f.transaction_date)) = 0 AS by_month,
+       GROUPING(c.country) = 0 AS by_country, GROUPING(p.product_category) = 0 AS by_category,
+       CAST(year(date_trunc('month', f.transaction_date)) AS INTEGER) AS year,
+       CAST(month(date_trunc('month', f.transaction_date)) AS INTEGER) AS month,
+       c.country, p.product_category, COUNT(*) AS sales, COUNT(DISTINCT c.customer_id) AS customers,
+       CAST(SUM(f.total_amount) AS DOUBLE) AS total_sales
+FROM fact f JOIN dim_customer c USING (customer_key) JOIN dim_product p USING (product_key)
+GROUP BY CUBE (date_trunc('month', f.transaction_date), c.country, p.product_category)"""
+CUSTOMER_HISTORY_SQL = PIPELINE_CTES + """
+, filled AS (
+  SELECT customer_id, transaction_id, transaction_date AS at, (
+           COALESCE(name, 'unknown'), COALESCE(email, 'unknown'), COALESCE(address, 'unknown'),
+           COALESCE(phone, 'unknown'), COALESCE(city, 'unknown'), COALESCE(state, 'unknown'),
+           COALESCE(zipcode, 'unknown'), COALESCE(country, 'unknown'), COALESCE(age, 0),
+           COALESCE(gender, 'unknown'), COALESCE(income, 'unknown'),
+           COALESCE(customer_segment, 'unknown')) AS v,
+         max(transaction_date) OVER (PARTITION BY customer_id) AS latest
+  FROM silver
+), compared AS (
+  SELECT *, lag(v) OVER sale IS DISTINCT FROM v AS starts FROM filled WHERE at IS NOT NULL
+  WINDOW sale AS (PARTITION BY customer_id ORDER BY at, transaction_id)
+), versions AS (
+  SELECT customer_id, v, at AS valid_from, row_number() OVER sale AS version, lead(at) OVER sale AS valid_to
+  FROM compared WHERE starts WINDOW sale AS (PARTITION BY customer_id ORDER BY at, transaction_id)
+  UNION ALL
+  SELECT customer_id, arg_max(v, transaction_id), NULL, 1, NULL FROM filled WHERE latest IS NULL GROUP BY customer_id
+)
+SELECT h.customer_id, h.version, d.customer_key, h.v[1], h.v[2], h.v[3], h.v[4], h.v[5], h.v[6], h.v[7], h.v[8],
+       h.v[9], h.v[10], h.v[11], h.v[12], h.valid_from, h.valid_to, h.valid_to IS NULL AS is_current
+FROM versions h JOIN dim_customer d USING (customer_id)"""
+# Exact counts, which the estimates of the daily sketches come close to.
+EXACT_ACTIVE_CUSTOMERS_SQL = PIPELINE_CTES + f"""
+, bought AS (
+  SELECT DISTINCT date_trunc('month', f.transaction_date) AS m, customer_id, {_AGE_BAND} AS age_group
+  FROM fact f JOIN dim_customer USING (customer_key) WHERE f.transaction_date IS NOT NULL
+), months AS (
+  SELECT unnest(generate_series(MIN(m), MAX(m), INTERVAL 1 MONTH)) AS month_start FROM bought
+)
+SELECT CAST(year(month_start) AS INTEGER), CAST(month(month_start) AS INTEGER), age_group, COUNT(DISTINCT customer_id)
+FROM months JOIN bought ON m <= month_start AND m > month_start - INTERVAL 12 MONTH GROUP BY month_start, age_group"""
+
 # Plan name -> reference SQL.
 REFERENCE_SQL = {
     "clean_amount": CLEAN_AMOUNT_SQL,
@@ -511,6 +556,8 @@ REFERENCE_SQL = {
     "dq_metrics": DQ_METRICS_SQL,
     "dim_customer": DIM_CUSTOMER_SQL,
     "customer_attribute_versions": CUSTOMER_ATTRIBUTE_VERSIONS_SQL,
+    "sales_cube": SALES_CUBE_SQL,
+    "customer_history": CUSTOMER_HISTORY_SQL,
     "dim_initial_load": DIM_INITIAL_LOAD_SQL,
     "dim_product": DIM_PRODUCT_SQL,
     "dim_payment": DIM_PAYMENT_SQL,

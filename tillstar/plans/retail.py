@@ -148,8 +148,7 @@ def rule_invalid_age(spark, tables_dir):
 
 
 def rule_negative_amounts(spark, tables_dir):
-    amount = fn.parse_decimal("amount", strip_commas=True)
-    return _per_row(spark, tables_dir, failed=rules.negative_amounts(amount))
+    return _per_row(spark, tables_dir, failed=rules.negative_amounts(fn.signed_amount("amount")))
 
 
 def rule_invalid_ratings(spark, tables_dir):
