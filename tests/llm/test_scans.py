@@ -1,5 +1,6 @@
 """Host rules and license scans against plain Python counts."""
 
+import random
 import re
 
 from tests.llm.texts import ODD, WHITE, frame, random_texts
@@ -59,9 +60,10 @@ def test_phrases_equal_plain_search(spark):
     assert scan_licenses(frame(spark, ODD).limit(0)).count() == 0
 
 
-def test_notices_need_enough_of_their_words_in_one_paragraph(spark):
+def test_notices_need_enough_of_their_word_pairs_close_together(spark):
     notice = "Redistribution and use in source and binary forms, with or without modification, are permitted"
-    texts = [f"Intro.\n\n{notice.upper()} here", notice.replace("binary", "x"), notice.replace(" forms,", "\n \n"), "binary forms"]
+    texts = [f"Intro.\n\n{notice.upper()} here", notice.replace("binary", "x"),
+             notice.replace(" forms,", " forms " + "and so on " * 9), "binary forms"]
     got = {r.doc_id: r for r in scan_licenses(frame(spark, texts)).collect()}
     assert [got[i].labels for i in range(4)] == ["bsd", "bsd", "", ""]
     assert got[0].score == 1.0 and 0.8 <= got[1].score < 1 and got[0].notices[0].word == 1
@@ -75,3 +77,38 @@ def test_notices_wrapped_over_lines(spark):
     got = {r.doc_id: r for r in scan_licenses(frame(spark, [bsd, gpl])).collect()}
     assert got[0].labels == "bsd" and got[0].score == 1.0
     assert got[1].labels == "gpl" and (0, "gpl", 1.0) in [tuple(n) for n in got[1].notices]
+
+
+def test_similar_licenses_are_told_apart(spark):
+    cases = {
+        "Licensed under the Eclipse Public License, Version 2.0": "",
+        "This work is licensed under the Mozilla Public License, version 3": "",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.": "cc-by-nc-nd",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "This guide is free. The software of the city was released to the public. This public domain is unencumbered, "
+        "and the guide is into parks.": "",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License. "
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "lgpl",
+    }
+    got = {r.doc_id: r.labels for r in scan_licenses(frame(spark, list(cases))).collect()}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())
+
+
+def test_notices_equal_plain_search(spark):
+    notices = {"a b c d e f g h": "one", "c d e f x": "two", "w1 w2 w3 w1 w2": "three"}
+    rng = random.Random(7)
+    texts = [" ".join(rng.choice("abcdefghx") if rng.random() < 0.1 else "abcdefghx"[(i + k) % 9] for i in range(rng.randrange(30)))
+             for k in range(300)] + ["w1 w2 w3 w1 w2 w3 w1", "w1 w2 w1 w2"]
+
+    def expected(text):
+        words = text.split()
+        pairs = list(zip(words, words[1:]))
+        for notice, label in notices.items():
+            known = set(zip(notice.split(), notice.split()[1:]))
+            reach = -(-5 * len(known) // 4)
+            if any(len(known & set(pairs[i:i + reach])) >= 0.8 * len(known) for i in range(len(pairs))):
+                yield label
+
+    for r in scan_licenses(frame(spark, texts), phrases={"zzz": "z"}, notices=notices).collect():
+        want, labels = set(expected(texts[r.doc_id])), set(filter(None, r.labels.split(",")))
+        assert labels <= want and bool(labels) == bool(want), texts[r.doc_id]

@@ -1,16 +1,18 @@
 """License scan: known phrases, and an exact containment join with notices.
 
-The join finds every paragraph that holds at least ``containment`` of a notice's
-distinct words. Paragraphs end at a line without words, so a notice may be
-wrapped over lines. Words are ordered by how often the whole corpus has them. A
-paragraph that reaches the threshold must hold one of the notice's rarest words
-(all but the ``need - 1`` most frequent, ``need`` being the words required), so
-only paragraphs with such a word are looked at. They must be long enough, and the
-rarest word found must leave enough words behind it in the order. What remains
-is counted exactly.
-
-Words are runs of digits, letters and non-ASCII characters, without case. Null
-texts have no words. Repeated rows are scanned like any other.
+Notices and texts are compared as sets of word pairs, so words in another order
+or context do not count. The join finds every stretch of a text, up to a quarter
+longer than the notice, that holds at least ``containment`` of its pairs. Pairs
+are ordered by how often the whole corpus has them. A stretch that reaches the
+threshold must hold one of the notice's rarest pairs (all but the ``need - 1``
+most frequent, ``need`` being the pairs required). One index of all notices'
+pairs finds these places, texts too short for a notice are passed over, and what
+remains is counted exactly. Where notices overlap, the closest one counts (of
+equally close ones, the longest), so a license is not taken for a similar one.
+
+Words are runs of digits, letters and non-ASCII characters, without case; so
+notices may be wrapped over lines. Null texts have no words. Repeated rows are
+scanned like any other.
 """
 
 from __future__ import annotations
@@ -36,37 +38,57 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
+_PROGRAM = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}General "
+            "Public License")
+_CREATIVE = "This work is licensed under a Creative Commons Attribution{0} {1} License"
 #: Opening statements of common license notices, with their labels.
 NOTICES = {
     "Licensed under the Apache License, Version 2.0": "apache",
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
-    "This program is free software: you can redistribute it and/or modify it under the terms of the "
-    "GNU General Public License": "gpl",
-    "This work is licensed under the GNU General Public License, version 3": "gpl",
-    "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
-    "Licensed under CC BY-NC 4.0": "cc-by-nc",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+    "accompanying documentation covered by this license": "boost",
     "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+    "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable "
+    "for any damages arising from the use of this software": "zlib",
+    _PROGRAM.format(""): "gpl",
+    _PROGRAM.format("Lesser "): "lgpl",
+    _PROGRAM.format("Affero "): "agpl",
+    "This work is licensed under the GNU General Public License, version 3": "gpl",
     "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License": "epl",
     "This is free and unencumbered software released into the public domain": "unlicense",
+    "has waived all copyright and related or neighboring rights to this work": "cc0",
+    "Licensed under CC BY-NC 4.0": "cc-by-nc",
+    **{_CREATIVE.format(terms, version): f"cc-by{short}"
+       for version in ("4.0 International", "3.0 Unported")
+       for terms, short in (("", ""), ("-NonCommercial", "-nc"), ("-NoDerivatives", "-nd"), ("-ShareAlike", "-sa"),
+                            ("-NonCommercial-ShareAlike", "-nc-sa"), ("-NonCommercial-NoDerivatives", "-nc-nd"))},
 }
+#: Words in a unit of comparison.
+PAIR = 2
 
 
 def _hashes(text: str) -> np.ndarray:
     return find_words(pa.array([text]), NON_ALNUM, fold_case=True).hashes
 
 
-def word_counts(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """How often the corpus has each word of a sorted array of hashes."""
+def _pairs(text: str) -> np.ndarray:
+    return np.unique(find_words(pa.array([text]), NON_ALNUM, fold_case=True).windows(PAIR)[1])
+
+
+def pair_counts(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+    """How often the corpus has each word pair of a sorted array of hashes."""
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(vocabulary), dtype=np.int64)
         for batch in small_batches(batches):
-            found = find_words(batch.column("text"), NON_ALNUM, fold_case=True).hashes
+            found = find_words(batch.column("text"), NON_ALNUM, fold_case=True).windows(PAIR)[1]
             at = np.minimum(np.searchsorted(vocabulary, found), len(vocabulary) - 1)
             counts += np.bincount(at[vocabulary[at] == found], minlength=len(vocabulary))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(vocabulary))), pa.array(counts)], ["word", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(vocabulary))), pa.array(counts)], ["pair", "n"])
 
     out = np.zeros(len(vocabulary), dtype=np.int64)
-    for row in docs.select("text").mapInArrow(partial, "word long, n long").groupBy("word").agg(F.sum("n")).collect():
+    for row in docs.select("text").mapInArrow(partial, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():
         out[row[0]] = row[1]
     return out
 
@@ -81,42 +103,80 @@ def _phrase_places(words: Words, phrases: Mapping[str, str]) -> pd.DataFrame:
     return pd.concat(found)
 
 
-def _notice_blocks(words: Words, notices: list[tuple[str, np.ndarray]], containment: float) -> pd.DataFrame:
-    """Paragraphs (by their first word) that hold enough of a notice, whose words
-    come with the rarest first."""
-    line = np.searchsorted(np.flatnonzero(words.data == 0x0A), words.begin)
-    breaks = np.flatnonzero(np.diff(line) > 1) + 1
-    first = np.unique(np.concatenate([[0], breaks, words.bounds[:-1]]))
-    first = first[first < len(words.hashes)]
-    length = np.diff(np.append(first, len(words.hashes)))
-    found = []
-    for label, notice in notices:
-        need = int(np.ceil(containment * len(notice) - 1e-9))
-        rare = np.flatnonzero(np.isin(words.hashes, notice[:len(notice) - need + 1]))
-        blocks = np.unique(np.searchsorted(first, rare, "right") - 1)
-        blocks = blocks[length[blocks] >= need]
-        if not len(blocks):
-            continue
-        at = np.concatenate([np.arange(first[x], first[x] + length[x]) for x in blocks])
-        hit = np.isin(words.hashes[at], notice)
-        pairs = pd.DataFrame({"block": np.repeat(blocks, length[blocks])[hit], "hash": words.hashes[at][hit]})
-        share = pairs.drop_duplicates().groupby("block").size() / len(notice)
-        share = share[share * len(notice) >= need]
-        found.append(pd.DataFrame({"word": first[share.index], "label": label, "share": share.to_numpy()}))
-    return pd.concat(found) if found else pd.DataFrame({"word": np.zeros(0, np.int64), "label": "", "share": 0.0})
+class NoticeIndex:
+    """All notices under their word pairs, which are numbered in the order of
+    ``vocabulary``."""
+
+    def __init__(self, notices: Mapping[str, str], vocabulary: np.ndarray, frequency: np.ndarray, containment: float):
+        self.vocabulary, self.labels = vocabulary, list(notices.values())
+        self.member = np.zeros((len(notices), len(vocabulary)), dtype=bool)
+        self.rare = np.zeros_like(self.member)
+        self.size, self.need, self.reach = [], [], []
+        for k, notice in enumerate(notices):
+            pairs = np.searchsorted(vocabulary, _pairs(notice))
+            need = int(np.ceil(containment * len(pairs) - 1e-9))
+            self.member[k, pairs] = True
+            self.rare[k, pairs[np.argsort(frequency[pairs], kind="stable")][:len(pairs) - need + 1]] = True
+            self.size.append(len(pairs))
+            self.need.append(need)
+            self.reach.append(-(-5 * len(pairs) // 4))
+
+    def find(self, words: Words) -> pd.DataFrame:
+        """First word, label and share of the notices found in the texts."""
+        start, runs = words.windows(PAIR)
+        pair = np.minimum(np.searchsorted(self.vocabulary, runs), len(self.vocabulary) - 1)
+        hit = np.flatnonzero(self.vocabulary[pair] == runs)
+        start, pair = start[hit], pair[hit]
+        text = np.searchsorted(words.bounds, start, "right") - 1
+        telling = np.flatnonzero(self.rare.any(axis=0)[pair])
+        found = []
+        for t in np.unique(text[telling]):
+            mine = slice(*np.searchsorted(text, [t, t + 1]))
+            at, which = start[mine], pair[mine]
+            length = words.bounds[t + 1] - words.bounds[t]
+            places = []
+            for k in np.flatnonzero(self.rare[:, np.unique(which)].any(axis=1)):
+                if length > self.need[k]:
+                    inside = self.member[k, which]
+                    places += [(-shared / self.size[k], -self.size[k], first, last, self.labels[k])
+                               for shared, first, last in _stretches(at[inside], which[inside], self.need[k], self.reach[k])]
+            taken: list[tuple[int, int]] = []
+            for share, _, first, last, label in sorted(places):
+                if all(last < a or first > b for a, b in taken):
+                    taken.append((first, last))
+                    found.append((first, label, -share))
+        return pd.DataFrame(found, columns=["word", "label", "share"]).astype({"word": np.int64, "share": float})
+
+
+def _stretches(at: np.ndarray, which: np.ndarray, need: int, reach: int) -> Iterator[tuple[int, int, int]]:
+    """Stretches of at most ``reach`` pairs with at least ``need`` different ones:
+    how many, and their first and last place. Of overlapping ones the fullest
+    remains, and of these the first."""
+    counts: dict[int, int] = {}
+    low, best = 0, None
+    for high, (place, pair) in enumerate(zip(at.tolist(), which.tolist(), strict=True)):
+        counts[pair] = counts.get(pair, 0) + 1
+        while at[low] <= place - reach or counts[which[low]] > 1:
+            counts[which[low]] -= 1
+            if not counts[which[low]]:
+                del counts[which[low]]
+            low += 1
+        if best and at[low] > best[2]:
+            yield best
+            best = None
+        if len(counts) >= need and (best is None or len(counts) > best[0]):
+            best = len(counts), int(at[low]), place
+    if best:
+        yield best
 
 
 def scan_licenses(docs: DataFrame, *, phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, str] = NOTICES,
                   containment: float = 0.8) -> DataFrame:
     """Per document: ``n_words``; number, first and last word of the phrases
     found and their labels; all ``labels``; the highest share of a notice found
-    (``score``, 1 for a phrase); and the matching paragraphs in ``notices``."""
-    vocabulary = np.unique(np.concatenate([_hashes(n) for n in notices]))
-    frequency = word_counts(docs, vocabulary)
-    ordered = []
-    for notice, label in notices.items():
-        members = np.unique(_hashes(notice))
-        ordered.append((label, members[np.lexsort((members, frequency[np.searchsorted(vocabulary, members)]))]))
+    (``score``, 1 for a phrase); and in ``notices`` where each one starts."""
+    vocabulary = np.unique(np.concatenate([_pairs(n) for n in notices]))
+    index = NoticeIndex(notices, vocabulary, pair_counts(docs, vocabulary), containment)
 
     def joined(labels: pd.Series) -> str:
         return ",".join(sorted(set(labels)))
@@ -125,7 +185,7 @@ def scan_licenses(docs: DataFrame, *, phrases: Mapping[str, str] = PHRASES, noti
         for batch in small_batches(batches):
             words = find_words(batch.column("text"), NON_ALNUM, fold_case=True)
             size = batch.num_rows
-            base, near = _phrase_places(words, phrases), _notice_blocks(words, ordered, containment)
+            base, near = _phrase_places(words, phrases), index.find(words)
             for part in (base, near):
                 part["text"] = np.searchsorted(words.bounds, part["word"], "right") - 1
                 part["word"] -= words.bounds[part["text"]]
