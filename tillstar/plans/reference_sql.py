@@ -486,7 +486,7 @@ FROM fact f JOIN dim_customer c USING (customer_key) JOIN dim_product p USING (p
 GROUP BY CUBE (date_trunc('month', f.transaction_date), c.country, p.product_category)"""
 CUSTOMER_HISTORY_SQL = PIPELINE_CTES + """
 , filled AS (
-  SELECT customer_id, transaction_id, transaction_date AS at, (
+  SELECT customer_id, transaction_id, transaction_date AS sold_at, (
            COALESCE(name, 'unknown'), COALESCE(email, 'unknown'), COALESCE(address, 'unknown'),
            COALESCE(phone, 'unknown'), COALESCE(city, 'unknown'), COALESCE(state, 'unknown'),
            COALESCE(zipcode, 'unknown'), COALESCE(country, 'unknown'), COALESCE(age, 0),
@@ -495,11 +495,11 @@ CUSTOMER_HISTORY_SQL = PIPELINE_CTES + """
          max(transaction_date) OVER (PARTITION BY customer_id) AS latest
   FROM silver
 ), compared AS (
-  SELECT *, lag(v) OVER sale IS DISTINCT FROM v AS starts FROM filled WHERE at IS NOT NULL
-  WINDOW sale AS (PARTITION BY customer_id ORDER BY at, transaction_id)
+  SELECT *, (lag(v) OVER sale) IS DISTINCT FROM v AS starts FROM filled WHERE sold_at IS NOT NULL
+  WINDOW sale AS (PARTITION BY customer_id ORDER BY sold_at, transaction_id)
 ), versions AS (
-  SELECT customer_id, v, at AS valid_from, row_number() OVER sale AS version, lead(at) OVER sale AS valid_to
-  FROM compared WHERE starts WINDOW sale AS (PARTITION BY customer_id ORDER BY at, transaction_id)
+  SELECT customer_id, v, sold_at AS valid_from, row_number() OVER sale AS version, lead(sold_at) OVER sale AS valid_to
+  FROM compared WHERE starts WINDOW sale AS (PARTITION BY customer_id ORDER BY sold_at, transaction_id)
   UNION ALL
   SELECT customer_id, arg_max(v, transaction_id), NULL, 1, NULL FROM filled WHERE latest IS NULL GROUP BY customer_id
 )
