@@ -1,22 +1,24 @@
 """Line deduplication by a segment-partition edit join, in SQL functions only.
 
 A line is a copy when an earlier line of the corpus equals it or lies within
-``max_edits`` character edits. "Earlier" is the order of first occurrence:
-smaller ``doc_id``, then smaller line number. Copies are judged on the input,
-not on what is left after other removals.
-
-Near copies are found without comparing all lines: every distinct line is cut
-into ``max_edits + 1`` segments, so a line within that many edits holds at
-least one of them unchanged, and close to its old place. Lines meet on equal
-segments of lines of suitable length and are verified by a banded edit
-distance. The join keeps a line at its first match, so a family of many
-variants never yields all its pairs.
-
-Lines of white space alone are never copies, and lines shorter than
-``min_chars`` only of equal lines. Null texts stay null. Rows without a
-``doc_id`` have no place in the order: they stay as they are and make no other
-line a copy. Rows that repeat a ``doc_id`` share its places: what is removed
-from one is removed from all.
+``max_edits`` edits, an edit being one word that is changed, added or left out.
+"Earlier" is the order of first occurrence: smaller ``doc_id``, then smaller
+line number. Copies are judged on the input, not on what is left after other
+removals.
+
+For comparison every word becomes a single character, chosen by its hash, so
+edits of words are edits of such short texts. Near copies are found without
+comparing all lines: every distinct line is cut into ``max_edits + 1`` segments,
+so a line within that many edits holds at least one of them unchanged, and close
+to its old place. Lines meet on equal segments of lines of suitable length and
+are verified by a banded edit distance. The join keeps a line at its first
+match, so a family of many variants never yields all its pairs.
+
+Lines of white space alone are never copies, and lines of fewer than
+``min_words`` words only of equal lines: in a short line one word may make all
+the difference. Null texts stay null. Rows without a ``doc_id`` have no place in
+the order: they stay as they are and make no other line a copy. Rows that repeat
+a ``doc_id`` share its places: what is removed from one is removed from all.
 """
 
 from __future__ import annotations
@@ -27,9 +29,17 @@ from pyspark.sql import functions as F
 LINE_BREAK = "\n"
 
 
+def _symbols(line: str) -> Column:
+    """The line with one character for each word. Their codes end before those
+    that only have a meaning in pairs."""
+    return F.expr(
+        f"decode(unhex(array_join(transform(filter(split({line}, '\\\\s+'), w -> w <> ''), "
+        "w -> lpad(hex(32 + pmod(xxhash64(w), 53248)), 4, '0')), '')), 'UTF-16BE')")
+
+
 def _segments(size: Column, max_edits: int) -> list[tuple[Column, Column]]:
     """Start (from 1) and length of each segment of a line of ``size``
-    characters: even cuts, the last ones longer by one where needed."""
+    words: even cuts, the last ones longer by one where needed."""
     parts = max_edits + 1
     short = F.floor(size / parts)
     longer = size % parts
@@ -86,19 +96,20 @@ def _near_copies(docs: DataFrame, first: DataFrame, max_edits: int) -> DataFrame
              .select("doc_id", F.explode(F.expr(
                  "transform(array(split(text, '\\n', -1)), l -> transform(met, m -> "
                  "struct(m.line_no, m.key, m.own, l[m.line_no] AS line)))[0]")).alias("k"))
-             .select("doc_id", "k.*"))
+             .select("doc_id", "k.line_no", "k.key", "k.own", _symbols("k.line").alias("line")))
     close = F.levenshtein(F.col("l.line"), F.col("r.line"), max_edits) >= 0
     return (texts.alias("l").join(
         texts.alias("r"), (F.col("l.key") == F.col("r.key")) & F.expr("l.own OR r.own") & _earlier("r", "l") & close,
         "left_semi").select("doc_id", "line_no").distinct())
 
 
-def copied_lines(docs: DataFrame, *, max_edits: int = 1, min_chars: int = 20) -> DataFrame:
+def copied_lines(docs: DataFrame, *, max_edits: int = 1, min_words: int = 10) -> DataFrame:
     """For each document with copied lines, their numbers: ``copied`` holds
     all, ``near`` those of which only near copies come earlier."""
     lines = _lines(docs).select(
-        "doc_id", "line_no", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"),
-        F.when(F.length("line") >= min_chars, _keys(F.col("line"), max_edits)).alias("keys"))
+        "doc_id", "line_no", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"), _symbols("line").alias("s"))
+    lines = lines.select("doc_id", "line_no", "a", "b",
+                         F.when(F.length("s") >= min_words, _keys(F.col("s"), max_edits)).alias("keys"))
     first = (lines.groupBy("a", "b").agg(F.min(F.struct("doc_id", "line_no", "keys")).alias("first"))
              .select("a", "b", "first.*"))
     near = _near_copies(docs, first, max_edits).withColumn("near", F.lit(True))
@@ -110,11 +121,11 @@ def copied_lines(docs: DataFrame, *, max_edits: int = 1, min_chars: int = 20) ->
                                    F.collect_set(F.when(is_first, F.col("line_no"))).alias("near")))
 
 
-def dedup_lines(docs: DataFrame, *, max_edits: int = 1, min_chars: int = 20) -> DataFrame:
+def dedup_lines(docs: DataFrame, *, max_edits: int = 1, min_words: int = 10) -> DataFrame:
     """``docs`` with copied lines taken out of ``text``, and the columns
     ``n_lines`` (before), ``n_copied`` and ``n_near`` (taken out)."""
     named = docs.where("doc_id IS NOT NULL")
-    copies = copied_lines(named.select("doc_id", "text"), max_edits=max_edits, min_chars=min_chars).select(
+    copies = copied_lines(named.select("doc_id", "text"), max_edits=max_edits, min_words=min_words).select(
         F.col("doc_id").alias("_copy_doc"), F.col("copied").alias("_copied"), F.col("near").alias("_near"))
     joined = named.join(copies, F.col("doc_id") == F.col("_copy_doc"), "left")
     return (joined.unionByName(docs.where("doc_id IS NULL"), allowMissingColumns=True)

@@ -53,7 +53,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that copy an earlier line of the
-    corpus, exactly or within one edit, and how many lines that took out."""
+    corpus, exactly or but for one word, and how many lines that took out."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_dedup.dedup_lines(docs)
 
