@@ -55,3 +55,14 @@ def test_common_passage_in_different_surroundings(spark, monkeypatch):
     common = substring_dedup._common_anchors(docs, 20, 12)
     sent = [b.to_pandas() for b in substring_dedup._pieces(iter(near.combine_chunks().to_batches()), 20, 12, common)]
     assert sent and max(x.groupby("key").size().max() for x in sent) < substring_dedup.COMMON
+
+
+def test_only_so_many_anchors_count_as_common(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "SAMPLED", 1)
+    monkeypatch.setattr(substring_dedup, "COMMON", 2)
+    often, seldom = (" ".join(f"{c}{i}" for i in range(40)) for c in "os")
+    docs = frame(spark, [often] * 20 + [seldom] * 3)
+    every = substring_dedup._common_anchors(docs, 20, 12)
+    of_often = substring_dedup._common_anchors(docs.where("doc_id < 20"), 20, 12)
+    monkeypatch.setattr(substring_dedup, "MOST_COMMON", len(every) - 1)
+    assert set(substring_dedup._common_anchors(docs, 20, 12)) == set(of_often) < set(every)

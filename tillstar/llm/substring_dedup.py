@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.anchors import passage_anchors, passages_at, shared_anchors
 from tillstar.llm.fm_index import WordIndex
 from tillstar.llm.words import Words, find_words, small_batches
+from tillstar.session import stage
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -44,6 +45,8 @@ SHARD_WORDS = 1_000_000
 #: One in so many documents is looked at for common anchors, which occur there so often.
 SAMPLED = 64
 COMMON = 32
+#: Most common anchors that are told apart from others, whatever the corpus has.
+MOST_COMMON = 1 << 20
 _PIECE = "key long, doc_id long, at long, words binary"
 
 
@@ -52,15 +55,24 @@ def _earliest(pieces: pd.DataFrame) -> pd.DataFrame:
 
 
 def _common_anchors(docs: DataFrame, length: int, spread: int) -> np.ndarray:
-    """Hashes of the anchors that very many places of the corpus have."""
+    """Hashes of the anchors that very many places of the corpus have: no more
+    than ``MOST_COMMON``, so any other has at most that share of all anchors."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             _, at, found = passage_anchors(find_words(batch.column("text")), length, spread)
             yield pa.RecordBatch.from_arrays([pa.array(found[np.unique(at, return_index=True)[1]])], ["key"])
 
-    common = (docs.where(F.expr(f"pmod(xxhash64(doc_id), {SAMPLED}) = 0")).select("text").mapInArrow(keys, "key long")
-              .groupBy("key").count().where(F.col("count") >= COMMON))
-    return np.array([r["key"] for r in common.collect()], dtype=np.int64)
+    counts = stage(docs.where(F.expr(f"pmod(xxhash64(doc_id), {SAMPLED}) = 0")).select("text").mapInArrow(keys, "key long")
+                   .groupBy("key").count().where(F.col("count") >= COMMON), "common-anchors")
+    # Counts by powers of two tell from which one on the anchors are few enough.
+    level, total = 64, 0
+    for row in (counts.groupBy(F.floor(F.log2("count")).alias("level")).agg(F.count("*").alias("n"))
+                .orderBy(F.desc("level")).collect()):
+        total += row["n"]
+        if total > MOST_COMMON:
+            break
+        level = row["level"]
+    return np.array([r["key"] for r in counts.where(F.log2("count") >= level).select("key").collect()], dtype=np.int64)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], length: int, spread: int,
