@@ -1,5 +1,7 @@
 """Benchmark items in documents, also with other numbers and names."""
 
+import random
+
 import pyarrow as pa
 
 from tillstar.llm.decontaminate import leaked_items, template
@@ -43,3 +45,15 @@ def test_a_unit_needs_a_number_in_its_own_text():
 
 def test_unknown_items_match_nothing(spark):
     assert not found(spark, [ITEM], item="12 13 14 15 16 17 18 19 20 21 22 23")
+
+
+def test_every_item_in_its_documents_and_repeated_rows(spark):
+    rng = random.Random(2)
+    prose = lambda n: " ".join(rng.choice(["river", "stone", "walks", "over", "green", "and", "quiet", "seven", "lamps", "under"])
+                               + str(rng.randrange(500)) for _ in range(n))
+    items = [prose(rng.randrange(8, 40)) for _ in range(60)]
+    texts = [f"{prose(30)} {items[i % 60]} {prose(20)}" if i % 3 else prose(60) for i in range(150)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(1, texts[1])] * 2 + [(None, texts[2])], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, t) for i, t in enumerate(items)] + [(1, items[1])], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in leaked_items(docs, benchmark).collect()}
+    assert got == {(i, k) for i, t in enumerate(texts) for k, item in enumerate(items) if item in t} | {(None, 2)}

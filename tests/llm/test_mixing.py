@@ -48,3 +48,12 @@ def test_exponent_meets_the_entropy(spark):
 
 def test_empty_table(docs):
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_clashing_columns_and_repeated_rows(spark):
+    rows = [(i // 2, "a", "one two", "x", -1, 7) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, pass string, place int, block int")
+    mix = mix_sources(docs, max_repeats=1.0)
+    assert mix.columns == ["doc_id", "source", "text", "pass", "place", "block"]
+    assert sorted(r.doc_id for r in mix.collect()) == [r[0] for r in rows]
+    assert mix.where("pass <> 0 OR place < 0 OR place > 1 OR block < 0").isEmpty()
