@@ -90,3 +90,11 @@ def test_rules_pass_nulls(spark):
     assert _apply(spark, ["HIGH", "Medium", None], rules.invalid_income) == [True, False, False]
     assert _apply(spark, ["Barter", "Other", None], rules.invalid_payment) == [
         True, False, False]
+
+
+def test_the_month_column_settles_day_and_month(spark):
+    rows = [("03/04/2023", "3"), ("03/04/2023", "March "), ("03/04/2023", "4"), ("03/04/2023", "x"), ("03/04/2023", None),
+            ("25/04/2023", "4"), ("04/25/2023", "4"), ("5/5/2023", "5"), ("2023-03-04", "4"), (" 12/1/2023", "12.0"), (None, "3")]
+    frame = spark.createDataFrame(rows, "d string, m string")
+    got = [r[0] for r in frame.select(fn.date_id(fn.parse_multi_format_date(fn.settle_day_and_month("d", "m")))).collect()]
+    assert got == [20230304, 20230304, 20230403, 20230403, 20230403, 20230425, 20230425, 20230505, 20230304, 20231201, None]

@@ -18,6 +18,7 @@ from tillstar.functions.cleansing import (
     parse_int,
     parse_multi_format_date,
     round_total_amount,
+    settle_day_and_month,
     signed_amount,
     strip_name_delimiters,
 )

@@ -33,6 +33,9 @@ _LAYOUT_SHAPES = {
     "yyyy/M/d": r"^\d{4}/\d{1,2}/\d{1,2}$",
 }
 
+MONTHS = ("january", "february", "march", "april", "may", "june", "july", "august", "september", "october", "november",
+          "december")
+
 UNKNOWN_CUSTOMER = "Unknown_Customer"
 UNKNOWN_PRODUCT = "Unknown_Product"
 
@@ -151,6 +154,20 @@ def parse_multi_format_date(text: Column | str, layouts=DATE_LAYOUTS) -> Column:
     return F.coalesce(*attempts)
 
 
+def settle_day_and_month(date: Column | str, month: Column | str) -> Column:
+    """Date text with its day and month in the order that the row's own month
+    tells. Only a text like 3/4/2023 can be read both ways; it becomes
+    2023-3-4 if ``month`` (a number or an English name) is its first number and
+    not its second, and stays as it is otherwise."""
+    text = F.regexp_replace(_col(date), r"^\s+|\s+$", "")
+    first, second, year = (F.regexp_extract(text, r"^(\d{1,2})/(\d{1,2})/(\d{4})$", k) for k in (1, 2, 3))
+    name = F.lower(F.regexp_replace(_col(month), r"^\s+|\s+$", ""))
+    number = F.coalesce(parse_int(month), F.nullif(F.array_position(F.array(*map(F.lit, MONTHS)), name), F.lit(0)).cast("int"))
+    a, b = (x.try_cast("int") for x in (first, second))
+    swapped = a.between(1, 12) & b.between(1, 12) & (number == a) & (number != b)
+    return F.when(swapped, F.concat_ws("-", year, first, second)).otherwise(_col(date))
+
+
 def date_id(ts: Column | str) -> Column:
     """Calendar day of a timestamp as the integer yyyyMMdd."""
     return F.date_format(_col(ts), "yyyyMMdd").cast("int")

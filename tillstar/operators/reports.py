@@ -17,10 +17,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.cleansing import UNKNOWN_CUSTOMER, UNKNOWN_PRODUCT
 from tillstar.operators import dimensions as dims
 from tillstar.operators import facts
 from tillstar.operators.dimensions import Dimension
 from tillstar.schema import FACT_COLUMNS, PRODUCT_NATURAL_KEY
+from tillstar.session import stage
 
 
 @dataclass
@@ -286,6 +288,47 @@ def customer_retention(star: Star) -> DataFrame:
                          "months_since", "active_customers", (F.col("active_customers") / size).alias("retention"))
 
 
+def delivery_times(versions: DataFrame) -> DataFrame:
+    """Days from an order's first open version to its first delivered one, per
+    shipping method: ``orders``, ``median_days`` and ``p90_days``.
+
+    ``versions`` are cleansed rows before deduplication, which keeps only the
+    last state of an order. Orders that were never seen open, are not delivered
+    or were delivered before they opened are left out.
+    """
+    known = versions.where("transaction_id IS NOT NULL AND transaction_ts IS NOT NULL AND order_status IS NOT NULL")
+    delivered = F.col("order_status") == "Delivered"
+    # Of several delivering versions at one time, the first method counts, a missing one last.
+    arrival = F.struct("transaction_ts", F.col("shipping_method").isNull().alias("unknown"), "shipping_method")
+    orders = known.groupBy("transaction_id").agg(F.min(F.when(~delivered, F.col("transaction_ts"))).alias("opened"),
+                                                 F.min(F.when(delivered, arrival)).alias("arrival"))
+    days = orders.where("arrival.transaction_ts >= opened").select(
+        "arrival.shipping_method", F.datediff("arrival.transaction_ts", "opened").alias("days"))
+    return days.groupBy("shipping_method").agg(
+        F.count(F.lit(1)).alias("orders"), F.expr("percentile(days, 0.5)").alias("median_days"),
+        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY days)").cast("int").alias("p90_days"))
+
+
+def products_bought_together(star: Star) -> DataFrame:
+    """Pairs of products that a customer bought both of, with ``lift``: how much
+    more often than if customers chose them independently. A customer has no
+    more rows here than there are products, however much they buy. The rows that
+    stand for unknown customers and products are left out."""
+    sales = star.sales("customer_key", "product_key").select("customer_key", "product_key").distinct()
+    bought = stage(
+        sales.join(star.customers.where(F.col("customer_id") != UNKNOWN_CUSTOMER).select("customer_key"), "customer_key")
+        .join(star.products.where(F.col("products") != UNKNOWN_PRODUCT).select("product_key", "products"), "product_key")
+        .select("customer_key", "products").distinct(), "bought")
+    buyers = bought.groupBy("products").agg(F.count(F.lit(1)).alias("n"))
+    everyone = bought.agg(F.count_distinct("customer_key")).scalar()
+    pairs = (bought.alias("a").join(bought.alias("b"), "customer_key").where("a.products < b.products")
+             .groupBy(F.col("a.products").alias("product_a"), F.col("b.products").alias("product_b"))
+             .agg(F.count(F.lit(1)).alias("customers_both")))
+    return (pairs.join(buyers.toDF("product_a", "customers_a"), "product_a").join(buyers.toDF("product_b", "customers_b"), "product_b")
+            .select("product_a", "product_b", "customers_both", "customers_a", "customers_b",
+                    (F.col("customers_both") * everyone / (F.col("customers_a") * F.col("customers_b"))).alias("lift")))
+
+
 def star_integrity(star: Star) -> DataFrame:
     """Per foreign key of the fact: rows without a key, rows whose key the
     dimension lacks, and dimension rows that repeat a natural key."""

@@ -506,6 +506,47 @@ CUSTOMER_HISTORY_SQL = PIPELINE_CTES + """
 SELECT h.customer_id, h.version, d.customer_key, h.v[1], h.v[2], h.v[3], h.v[4], h.v[5], h.v[6], h.v[7], h.v[8],
        h.v[9], h.v[10], h.v[11], h.v[12], h.valid_from, h.valid_to, h.valid_to IS NULL AS is_current
 FROM versions h JOIN dim_customer d USING (customer_id)"""
+PRODUCTS_BOUGHT_TOGETHER_SQL = PIPELINE_CTES + """
+, bought AS (
+  SELECT DISTINCT customer_id, p.products AS product
+  FROM fact JOIN dim_customer USING (customer_key) JOIN dim_product p USING (product_key)
+  WHERE customer_id <> 'Unknown_Customer' AND p.products <> 'Unknown_Product'
+), buyers AS (SELECT product, COUNT(*) AS n FROM bought GROUP BY product)
+SELECT a.product, b.product, COUNT(*) AS customers_both, x.n, y.n,
+       CAST(COUNT(*) AS DOUBLE) * (SELECT COUNT(DISTINCT customer_id) FROM bought) / (x.n * y.n) AS lift
+FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product < b.product
+     JOIN buyers x ON x.product = a.product JOIN buyers y ON y.product = b.product
+GROUP BY a.product, b.product, x.n, y.n"""
+# The pipeline over rows whose month column settles what is day and what is month.
+_MONTH = (f"COALESCE({_int('month')}, CASE WHEN regexp_full_match(trim(month), '[A-Za-z]+') "
+          "THEN month(try_strptime('1 ' || trim(month) || ' 2000', '%d %B %Y')) END)")
+_SETTLED_CTES = PIPELINE_CTES.replace("WITH bronze AS (", f"""
+WITH parts AS (
+  SELECT *, regexp_extract({_DATE_TEXT}, '^(\\d{{1,2}})/(\\d{{1,2}})/(\\d{{4}})$', ['a', 'b', 'y']) AS p, {_TS} AS booked,
+         {_MONTH} AS month_number
+  FROM retail_rows
+), settled AS (
+  SELECT * REPLACE (CASE WHEN TRY_CAST(p.a AS INTEGER) BETWEEN 1 AND 12 AND TRY_CAST(p.b AS INTEGER) BETWEEN 1 AND 12
+                          AND month_number = TRY_CAST(p.a AS INTEGER) AND month_number <> TRY_CAST(p.b AS INTEGER)
+                         THEN p.y || '-' || p.a || '-' || p.b ELSE date END AS date)
+  FROM parts
+), bronze AS (""", 1).replace("FROM retail_rows\n), clean", "FROM settled\n), clean", 1)
+REDATED_SALES_SQL = _SETTLED_CTES + """
+SELECT s.transaction_id, CAST(s.transaction_ts AS DATE), CAST(r.booked AS DATE)
+FROM survivors s JOIN settled r USING (source_file, line_no)"""
+DELIVERY_TIMES_SQL = _SETTLED_CTES + """
+, orders AS (
+  SELECT transaction_id, MIN(transaction_ts) FILTER (WHERE order_status <> 'Delivered') AS opened,
+         MIN(transaction_ts) FILTER (WHERE order_status = 'Delivered') AS arrived
+  FROM clean WHERE transaction_id IS NOT NULL AND transaction_ts IS NOT NULL AND order_status IS NOT NULL
+  GROUP BY transaction_id
+), delivered AS (
+  SELECT o.transaction_id, date_diff('day', CAST(opened AS DATE), CAST(arrived AS DATE)) AS days, MIN(c.shipping_method) AS shipping_method
+  FROM orders o JOIN clean c ON c.transaction_id = o.transaction_id AND c.transaction_ts = o.arrived AND c.order_status = 'Delivered'
+  WHERE arrived >= opened GROUP BY ALL
+)
+SELECT shipping_method, COUNT(*), CAST(quantile_cont(days, 0.5) AS DOUBLE), CAST(quantile_disc(days, 0.9) AS INTEGER)
+FROM delivered GROUP BY shipping_method"""
 # Exact counts, which the estimates of the daily sketches come close to.
 EXACT_ACTIVE_CUSTOMERS_SQL = PIPELINE_CTES + f"""
 , bought AS (
@@ -558,6 +599,9 @@ REFERENCE_SQL = {
     "customer_attribute_versions": CUSTOMER_ATTRIBUTE_VERSIONS_SQL,
     "sales_cube": SALES_CUBE_SQL,
     "customer_history": CUSTOMER_HISTORY_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "redated_sales": REDATED_SALES_SQL,
+    "delivery_times": DELIVERY_TIMES_SQL,
     "dim_initial_load": DIM_INITIAL_LOAD_SQL,
     "dim_product": DIM_PRODUCT_SQL,
     "dim_payment": DIM_PAYMENT_SQL,

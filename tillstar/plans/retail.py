@@ -443,6 +443,35 @@ def customer_retention(spark, tables_dir):
     return reports.customer_retention(_star(spark, tables_dir))
 
 
+def products_bought_together(spark, tables_dir):
+    """Products that the same customers buy more often than chance would have it."""
+    return reports.products_bought_together(_star(spark, tables_dir))
+
+
+def _settled_rows(spark, tables_dir) -> DataFrame:
+    """Bronze with swapped days and months put right by the month column, and
+    the day as it would have been booked."""
+    raw = raw_rows(spark, tables_dir)
+    settled = raw.withColumns({"booked_date": F.to_date(fn.parse_multi_format_date("date")),
+                               "date": fn.settle_day_and_month("date", "month")})
+    return bronze_from_raw(settled, (*LINEAGE, "booked_date"))
+
+
+def redated_sales(spark, tables_dir):
+    """Loads the star with every sale on its true day; returns that day beside
+    the one that the date alone would have given."""
+    wh, keep = _warehouse(spark), (*LINEAGE, "booked_date")
+    result = silver_job(spark, _settled_rows(spark, tables_dir), wh, "retail_rows", keep=keep)
+    booked = quality.accepted(result.run.tagged).select("transaction_id", "booked_date")
+    return spark.read.parquet(result.fact_path).join(booked, "transaction_id").select(
+        "transaction_id", "transaction_date", "booked_date")
+
+
+def delivery_times(spark, tables_dir):
+    """Days until delivery per shipping method, from all versions of the orders."""
+    return reports.delivery_times(clean_rows(_settled_rows(spark, tables_dir)))
+
+
 def sales_cube(spark, tables_dir):
     """Sales by month, country and category with every subtotal."""
     return summaries.sales_cube(_star(spark, tables_dir))
