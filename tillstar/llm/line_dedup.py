@@ -51,24 +51,29 @@ def _segments(size: Column, max_edits: int) -> list[tuple[Column, Column]]:
     return out
 
 
-def _keys(line: Column, max_edits: int) -> Column:
-    """Keys under which near copies meet: hashes of a segment's number, the
-    length of the line it is cut from, and its text. A line has its ``own``
-    segments and those that an equally long or shorter line could share with
-    it, at all places where they can lie."""
-    length = F.length(line)
-    keys = []
+def _places(max_edits: int) -> list[tuple[int, int, int]]:
+    """How a line's keys are cut: by how many words the line is taken to be
+    ``shorter``, the segment's number and how far it has moved."""
+    places = []
     for shorter in range(max_edits + 1):
-        size = length - shorter
-        for k, (start, width) in enumerate(_segments(size, max_edits)):
+        for k in range(max_edits + 1):
             # A segment has moved by no more than the edits on either side of
             # it allow: k of them on its left, the others on its right.
             low = max(-k, shorter - (max_edits - k))
             high = min(k, shorter + (max_edits - k))
-            for move in range(low, high + 1):
-                keys.append(F.struct(
-                    F.xxhash64(F.lit(k), size, F.substring(line, start + move, width)).alias("key"),
-                    F.lit(shorter == 0 and move == 0).alias("own")))
+            places += [(shorter, k, move) for move in range(low, high + 1)]
+    return places
+
+
+def _keys(line: Column, max_edits: int) -> Column:
+    """Keys under which near copies meet: hashes of a segment's number, the
+    length of the line it is cut from, and its text. A line has its own segments
+    and those that an equally long or shorter line could share with it, at all
+    places where they can lie."""
+    length, keys = F.length(line), []
+    for shorter, k, move in _places(max_edits):
+        start, width = _segments(length - shorter, max_edits)[k]
+        keys.append(F.xxhash64(F.lit(k), length - shorter, F.substring(line, start + move, width)))
     return F.array(*keys)
 
 
@@ -86,7 +91,9 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _near_copies(docs: DataFrame, first: DataFrame, max_edits: int) -> DataFrame:
     """Distinct lines, by ``doc_id`` and ``line_no`` of their first occurrence,
     that are near copies of an earlier line."""
-    keyed = first.select("doc_id", "line_no", F.explode("keys").alias("k")).select("doc_id", "line_no", "k.*")
+    own = [n for n, (shorter, _, move) in enumerate(_places(max_edits)) if shorter == move == 0]
+    keyed = first.select("doc_id", "line_no", F.posexplode("keys").alias("place", "key")).select(
+        "doc_id", "line_no", "key", F.col("place").isin(own).alias("own"))
     meets = F.expr("(l.own OR r.own) AND (l.doc_id <> r.doc_id OR l.line_no <> r.line_no)")
     # Most lines meet no other; only the rest fetch their text.
     met = (keyed.alias("l").join(keyed.alias("r"), (F.col("l.key") == F.col("r.key")) & meets, "left_semi")
