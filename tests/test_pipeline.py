@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import raw_frame
@@ -89,13 +88,12 @@ def test_impute_uses_category_then_overall_mean(spark):
     assert got[4] == Decimal("4.3333")
 
 
-@pytest.mark.parametrize("number", [keys.number_rows, keys.number_few_rows])
-def test_keys_are_dense_in_binary_order(spark, number):
+def test_keys_are_dense_in_binary_order(spark):
     ids = ["10007", "1000999", "Unknown_Customer", "9", "10", "1", "b", "B", "é", "a"]
     df = spark.createDataFrame([(i,) for i in ids], "customer_id string").repartition(5)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several ranges
     try:
-        got = [tuple(r) for r in number(df, ["customer_id"], "k", offset=100).orderBy("k").collect()]
+        got = [tuple(r) for r in keys.number_rows(df, ["customer_id"], "k", offset=100).orderBy("k").collect()]
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert got == [(c, 101 + n) for n, c in enumerate(sorted(ids, key=lambda s: s.encode("utf-8")))]

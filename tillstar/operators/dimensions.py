@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstar.operators.keys import number_few_rows, number_rows
+from tillstar.operators.keys import number_rows
 from tillstar.schema import (
     CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, DATE_COLUMNS, PAYMENT_COLUMNS,
     PRODUCT_COLUMNS, PRODUCT_NATURAL_KEY, SHIPPING_COLUMNS,
@@ -86,8 +86,7 @@ def shipping_candidates(rows: DataFrame) -> DataFrame:
 
 
 def merge_dimension(candidates: DataFrame, natural_key: Sequence[str], key: str,
-                    columns: Sequence[str], existing: DataFrame | None = None,
-                    number=number_rows) -> Dimension:
+                    columns: Sequence[str], existing: DataFrame | None = None) -> Dimension:
     """Insert-only dimension load.
 
     Without ``existing`` (first load) every candidate is numbered 1..N in
@@ -96,12 +95,12 @@ def merge_dimension(candidates: DataFrame, natural_key: Sequence[str], key: str,
     are written, so lookups know their size.
     """
     if existing is None:
-        dim = number(candidates, natural_key, key).select(*columns)
+        dim = number_rows(candidates, natural_key, key).select(*columns)
         return Dimension(dim, dim, unique=True)
     existing = existing.select(*columns)
     new = candidates.join(existing.select(*natural_key), list(natural_key), "left_anti")
     last = int(existing.agg(F.max(key)).first()[0] or 0)
-    added = number(new, natural_key, key, last).select(*columns)
+    added = number_rows(new, natural_key, key, last).select(*columns)
     return Dimension(existing.unionByName(added), added)
 
 
@@ -117,12 +116,12 @@ def dim_product(rows: DataFrame, existing: DataFrame | None = None) -> Dimension
 
 def dim_payment(rows: DataFrame, existing: DataFrame | None = None) -> Dimension:
     return merge_dimension(payment_candidates(rows), ["payment_method", "order_status"],
-                           "payment_id", PAYMENT_COLUMNS, existing, number_few_rows)
+                           "payment_id", PAYMENT_COLUMNS, existing)
 
 
 def dim_shipping(rows: DataFrame, existing: DataFrame | None = None) -> Dimension:
     return merge_dimension(shipping_candidates(rows), ["shipping_method"], "shipping_id",
-                           SHIPPING_COLUMNS, existing, number_few_rows)
+                           SHIPPING_COLUMNS, existing)
 
 
 def calendar_rows(days: DataFrame, column: str = "date") -> DataFrame:

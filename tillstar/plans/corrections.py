@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.plans.bronze import Warehouse
-from tillstar.plans.pipeline import DIMENSION_TABLES, read_prior
+from tillstar.plans.pipeline import append_members, read_prior
 from tillstar.plans.silver import run_silver
 from tillstar.sources.parts import last_load, read_changes, read_parts, replace_rows, write_parts
-from tillstar.sources.tables import create_or_append
 
 #: Transaction ids in one part of the stored sales.
 PART_IDS = 1 << 20
@@ -47,8 +46,7 @@ def correct_sales(spark: SparkSession, bronze: DataFrame, warehouse: Warehouse,
     prior = read_prior(spark, warehouse)
     prior.facts = None
     run = run_silver(bronze, run_ts, prior)
-    for name, table in DIMENSION_TABLES.items():
-        create_or_append(getattr(run.dims, name).added, warehouse.path(table))
+    append_members(run.dims, warehouse)
     stored = read_parts(spark, warehouse.path("sales"))
     fact = run.fact if stored is None else run.fact.select(
         *(F.col(f.name).cast(f.dataType) for f in stored.schema if f.name in run.fact.columns))

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ from pyspark.sql import types as T
 
 from tillstar.operators import quality
 from tillstar.operators.cleanse import LINEAGE
+from tillstar.operators.facts import Dimensions
 from tillstar.plans.bronze import Warehouse, committed_bronze, ingest_landing, read_bronze
 from tillstar.plans.silver import PriorState, SilverRun, run_silver
 from tillstar.session import run_timestamp, stage
@@ -60,6 +62,14 @@ def read_prior(spark: SparkSession, warehouse: Warehouse) -> PriorState:
     return PriorState(facts=read_table(spark, warehouse.path(FACT_TABLE)), **t)
 
 
+def append_members(dims: Dimensions, warehouse: Warehouse) -> None:
+    """Appends the members that a run added to the stored dimensions. The tables
+    are independent, so they are written side by side."""
+    with ThreadPoolExecutor(max_workers=len(DIMENSION_TABLES)) as pool:
+        list(pool.map(lambda item: create_or_append(getattr(dims, item[0]).added, warehouse.path(item[1])),
+                      DIMENSION_TABLES.items()))
+
+
 def silver_job(spark: SparkSession, bronze: DataFrame, warehouse: Warehouse,
                batch_id: str, run_ts: _dt.datetime | None = None,
                as_of: _dt.date | None = None, keep: Sequence[str] = LINEAGE,
@@ -76,9 +86,7 @@ def silver_job(spark: SparkSession, bronze: DataFrame, warehouse: Warehouse,
     run_ts = run_ts or run_timestamp()
     prior = read_prior(spark, warehouse)
     run = run_silver(bronze, run_ts, prior, as_of, keep, tiebreak, identity)
-    for attr, table in DIMENSION_TABLES.items():
-        dim = getattr(run.dims, attr)
-        create_or_append(dim.added, warehouse.path(table))
+    append_members(run.dims, warehouse)
     fact_path = warehouse.path(FACT_TABLE)
     appended = stage(run.new_fact, "new-fact")
     create_or_append(appended, fact_path)

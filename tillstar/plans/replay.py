@@ -17,7 +17,7 @@ from tillstar.functions.rules import RULES, first_failing_rule
 from tillstar.operators.cleanse import derive_total_amount, impute_amount, silver_projection
 from tillstar.operators.facts import fact_sales
 from tillstar.plans.bronze import Warehouse
-from tillstar.plans.pipeline import DIMENSION_TABLES, FACT_TABLE, read_prior
+from tillstar.plans.pipeline import FACT_TABLE, append_members, read_prior
 from tillstar.plans.silver import build_dimensions
 from tillstar.session import run_timestamp, stage, use_utc
 from tillstar.sources.tables import create_or_append, read_table, write_table
@@ -49,8 +49,7 @@ def replay_unrated(spark: SparkSession, warehouse: Warehouse, batch_id: str,
     if silver.isEmpty():
         return facts.limit(0)
     dims = build_dimensions(silver, read_prior(spark, warehouse))
-    for name, table in DIMENSION_TABLES.items():
-        create_or_append(getattr(dims, name).added, warehouse.path(table))
+    append_members(dims, warehouse)
     added = stage(fact_sales(silver, dims), "added")
     plan = warehouse.path("quarantine/replay")
     write_table(added, f"{plan}/facts", "overwrite")
