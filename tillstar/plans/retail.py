@@ -248,7 +248,7 @@ def silver_run(spark, tables_dir, prior: PriorState | None = None):
 
 def dq_metrics(spark, tables_dir):
     tagged = stage(_tagged(spark, tables_dir), "tagged")
-    silver = stage(accepted_silver(tagged, run_timestamp()), "silver")
+    silver = accepted_silver(tagged, run_timestamp())
     return quality.dq_metrics(quality.dedup_keep_latest(tagged), silver)
 
 

@@ -5,10 +5,10 @@ transaction), reject missing mandatory fields, apply the business rules,
 parse line totals, impute unit prices, project to Silver columns, then
 build the five dimensions and the sales fact.
 
-Two intermediate results are staged as Parquet tables in the shared
-checkpoint folder because several outputs fan out of them: the tagged rows (every Bronze row with its outcome, feeding rejects,
-metrics and the accepted rows) and the accepted Silver rows (feeding five
-dimensions and the fact).
+The tagged rows (every Bronze row with its outcome) are staged as a Parquet table
+in the shared checkpoint folder, because rejects, metrics, five dimensions and
+the fact all start from them. What turns an accepted row into a Silver row is
+cheap, and each output only does it for the columns that it reads.
 """
 
 from __future__ import annotations
@@ -127,10 +127,10 @@ def run_silver(bronze: DataFrame, run_ts: _dt.datetime | None = None,
                keep: Sequence[str] = LINEAGE, tiebreak: Sequence[str] = LINEAGE,
                identity: Sequence[str] = LINEAGE) -> SilverRun:
     """Runs the Silver job over ``bronze`` and returns its outputs (lazily,
-    apart from the two materialised fan-out points and the dimensions)."""
+    apart from the tagged rows and the dimensions)."""
     run_ts = run_ts or run_timestamp()
     tagged = stage(tag_rows(bronze, keep, tiebreak, identity), "tagged")
-    silver = stage(accepted_silver(tagged, run_ts), "silver")
+    silver = accepted_silver(tagged, run_ts)
     dims = build_dimensions(silver, prior, as_of)
     fact = fact_sales(silver, dims)
     new_fact = fact if prior is None or prior.facts is None else fact_incremental(fact, prior.facts)
@@ -138,9 +138,9 @@ def run_silver(bronze: DataFrame, run_ts: _dt.datetime | None = None,
 
 
 def accepted_only(bronze: DataFrame, run_ts=None, keep: Sequence[str] = LINEAGE) -> DataFrame:
-    """Accepted Silver rows only (no dimensions), materialised."""
-    tagged = stage(tag_rows(bronze, keep), "tagged")
-    return stage(accepted_silver(tagged, run_ts or run_timestamp()), "silver")
+    """Accepted Silver rows only (no dimensions), from a staged table."""
+    accepted = stage(quality.accepted(tag_rows(bronze, keep)), "accepted")
+    return accepted_silver(accepted, run_ts or run_timestamp())
 
 
 def monthly_sales(silver: DataFrame) -> DataFrame:
