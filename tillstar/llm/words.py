@@ -1,7 +1,7 @@
 """Vectorised word hashing shared by the text operators.
 
 Texts arrive as Arrow string arrays. Words are found and hashed on the UTF-8
-bytes with numpy, about a megabyte at a time, so memory stays bounded while
+bytes with numpy, half a megabyte at a time, so memory stays bounded while
 whole texts are read, however long they are.
 """
 
@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 # Tasks get these helpers by value, also where the package is not installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 5
 _BYTE_VALUES = np.random.RandomState(7).randint(0, 2**63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _TABLES: dict[str, np.ndarray] = {}
