@@ -134,6 +134,20 @@ def test_scan_binds_by_name(spark, scratch):
     assert "8" not in rows
 
 
+def test_column_orders_share_one_scan(spark, scratch):
+    root = os.path.join(scratch, "in")
+    orders = [CONTRACT_COLUMNS[i:] + CONTRACT_COLUMNS[:i] for i in range(5)]
+    for i, names in enumerate(orders):
+        _write(root, f"landing/retail_20240101_00000{i}.csv",
+               [",".join(names), _line({"transaction_id": str(i), "city": f"City {i}"}, names)], 1_700_000_000)
+    pairs = [(f"landing/retail_20240101_00000{i}.csv", ",".join(names)) for i, names in enumerate(orders)]
+    scans = list(landing.scan_csv_groups(spark, root, pairs))
+    assert [sorted(paths) for paths, _ in scans] == [[path for path, _ in pairs]]
+    rows = scans[0][1].collect()
+    assert sorted((r.transaction_id, r.city, r.line_no, r.name) for r in rows) == [
+        (str(i), f"City {i}", 2, None) for i in range(5)]
+
+
 def test_pad_mode_loads_files_missing_columns(spark, scratch):
     root = os.path.join(scratch, "in")
     _landing(root)
