@@ -183,3 +183,14 @@ def test_unknown_sales_find_the_one_customer_with_their_email(spark):
     key = {r.customer_id: r.customer_key for r in run.dims.customers.df.collect()}["7"]
     got = {tuple(r) for r in match_unknown_customers(run.silver, run.dims.customers).collect()}
     assert got == {(5, "7", key), (8, "7", key), (6, None, None), (7, None, None)}
+
+
+def test_latest_versions_are_flagged_where_the_rows_lie(spark):
+    rows = spark.range(3000).selectExpr(
+        "IF(id % 50 = 0, NULL, int(IF(id < 2000, id, id % 700))) AS transaction_id",
+        "IF(id % 7 = 0, NULL, timestamp_seconds(id * 7919 % 1000)) AS transaction_ts",
+        "concat('file ', id % 3) AS source_file", "id AS line_no")
+    found = quality.flag_latest_in_place(rows)
+    want = quality.flag_latest(rows).select(*found.columns)
+    assert sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
+    assert found.where("_latest").count() == rows.select("transaction_id").distinct().count()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.cleansing import UNKNOWN_CUSTOMER
 from tillstar.functions.rules import RULES, first_failing_rule
+from tillstar.session import stage
 
 DUPLICATE = "duplicate_transaction"
 MANDATORY_NULL = "mandatory_null"
@@ -45,16 +46,59 @@ def flag_latest(rows: DataFrame, key: str = "transaction_id",
     so a hot key or the null group never lands whole in one task) and is
     joined back on the row ``identity``, which is unique and spreads evenly.
     """
+    winners = _winners(rows if versions is None else versions, key, ts, tiebreak, identity)
+    return _flag(rows, winners, identity)
+
+
+def _winners(versions: DataFrame, key: str, ts: str, tiebreak: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """Per ``key`` the ``identity`` of the row kept, and how many ``_versions`` there are."""
     fields = _unique(list(tiebreak) + list(identity))
     order = F.struct(F.col(ts).isNotNull().alias("_has_ts"), F.col(ts).alias("_ts"),
                      *[F.col(c) for c in fields])
-    winners = ((rows if versions is None else versions).groupBy(key).agg(F.max(order).alias("_best"))
-               .select(*[F.col(f"_best.{c}").alias(c) for c in identity],
-                       F.lit(True).alias("_latest")))
-    return (rows.join(winners, list(identity), "left")
+    return (versions.groupBy(key).agg(F.max(order).alias("_best"), F.count(F.lit(1)).alias("_versions"))
+            .select(key, *[F.col(f"_best.{c}").alias(c) for c in identity if c != key], "_versions"))
+
+
+def _flag(rows: DataFrame, winners: DataFrame, identity: Sequence[str]) -> DataFrame:
+    return (rows.join(winners.select(*identity, F.lit(True).alias("_latest")), list(identity), "left")
             .withColumn("_latest", F.coalesce("_latest", F.lit(False))))
 
 
+#: Bits of the filter for keys with several versions (8 MB), and of one bitmap.
+_FILTER_BITS, _BITMAP_BITS = 1 << 26, 1 << 15
+
+
+def flag_latest_in_place(rows: DataFrame, key: str = "transaction_id", ts: str = "transaction_ts",
+                         tiebreak: Sequence[str] = ("source_file", "line_no"),
+                         identity: Sequence[str] = ("source_file", "line_no")) -> DataFrame:
+    """``flag_latest`` for large tables: most rows stay where they lie.
+
+    A row that is the only version of its key is the latest. A filter of fixed
+    size knows every key with several versions, and a few others by chance. Only
+    rows that it picks travel to be compared with the winners.
+    """
+    winners = stage(_winners(rows, key, ts, tiebreak, identity), "winners")
+    place = F.pmod(F.xxhash64(key), F.lit(_FILTER_BITS))
+    bits = (winners.where("_versions > 1").select(place.alias("_place"))
+            .groupBy(F.expr(f"_place div {_BITMAP_BITS}").alias("_bitmap"))
+            .agg(F.bitmap_construct_agg(F.col("_place") % _BITMAP_BITS).alias("_bits")))
+    bits = F.broadcast(stage(bits, "filter"))
+    byte = F.conv(F.hex(F.expr(f"substring(_bits, int(_place % {_BITMAP_BITS} div 8) + 1, 1)")), 16, 10).cast("int")
+    picked = F.coalesce(F.getbit(byte, (F.col("_place") % 8).cast("int")) == 1, F.lit(False))
+    for c in (key, *identity):
+        picked = picked | F.col(c).isNull()
+
+    def pick(table: DataFrame) -> DataFrame:
+        placed = table.withColumn("_place", place)
+        return (placed.join(bits, F.expr(f"_place div {_BITMAP_BITS}") == F.col("_bitmap"), "left")
+                .withColumn("_picked", picked).drop("_place", "_bitmap", "_bits"))
+
+    marked = pick(rows)
+    alone = marked.where(~F.col("_picked")).drop("_picked").withColumn("_latest", F.lit(True))
+    compared = _flag(marked.where("_picked").drop("_picked"), pick(winners).where("_picked"), identity)
+    return alone.unionByName(compared)
+
+
 def mandatory_missing(columns: Sequence[str] = ("transaction_id", "customer_id")) -> Column:
     cond = None
     for c in columns:

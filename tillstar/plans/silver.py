@@ -85,7 +85,10 @@ def tag_rows(bronze: DataFrame, keep: Sequence[str] = LINEAGE,
     of one transaction that share the same time (greatest wins).
     """
     use_utc(bronze.sparkSession)
-    # The join that flags the latest versions needs the rows partitioned by
+    if bronze.rdd.getNumPartitions() >= bronze.sparkSession.sparkContext.defaultParallelism:
+        return quality.tag_rejects(quality.flag_latest_in_place(
+            clean_transform(bronze, keep), tiebreak=tiebreak, identity=identity))
+    # A table in few pieces is spread first, to keep all tasks busy. The join that flags the latest versions needs the rows partitioned by
     # identity. Doing it before cleansing costs no further shuffle, and cleansing
     # runs in parallel however the input was split. The search for the latest
     # versions needs few columns and starts from the rows where they lie.
