@@ -33,10 +33,16 @@ def customer_versions(silver: DataFrame) -> DataFrame:
 
     in_order = Window.partitionBy("customer_id").orderBy("day")
     before, after = in_order.rowsBetween(Window.unboundedPreceding, -1), in_order.rowsBetween(1, Window.unboundedFollowing)
-    days = starts.groupBy("customer_id", "day").agg(
+    # Most days have one run, which both opens and closes them; only others are gathered.
+    single = F.expr("run = 1 AND next IS NULL")
+    days = starts.where(~single).groupBy("customer_id", "day").agg(
         F.min_by("v", "run").alias("opening"), F.max_by("v", "run").alias("closing"), F.count(F.lit(1)).alias("runs"),
         F.min("at").alias("first"), F.min(F.when(F.col("run") > 1, F.col("at"))).alias("second"))
-    days = days.withColumn("continued", F.coalesce(F.lag("closing").over(in_order) == F.col("opening"), F.lit(False)))
+    days = days.unionByName(starts.where(single).select(
+        "customer_id", "day", F.col("v").alias("opening"), F.lit(None).cast(starts.schema["v"].dataType).alias("closing"),
+        F.lit(1).cast("long").alias("runs"), F.col("at").alias("first"), F.lit(None).cast("timestamp").alias("second")))
+    last = F.lag(F.coalesce("closing", "opening")).over(in_order)
+    days = days.withColumn("continued", F.coalesce(last == F.col("opening"), F.lit(False)))
     days = days.withColumn("new", F.when(F.col("continued"), F.col("second")).otherwise(F.col("first"))).select(
         F.col("customer_id").alias("_customer"), F.col("day").alias("_day"), "continued",
         F.coalesce(F.sum(F.col("runs") - F.col("continued").cast("int")).over(before), F.lit(0)).alias("earlier"),
