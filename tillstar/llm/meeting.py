@@ -14,7 +14,9 @@ from tillstar.llm.words import mix, small_batches
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ROWS_IN_MEMORY = 1_000_000
+#: Rows that a task gathers before it sorts them. Sorting and sending takes several
+#: times their size, in Python and once more in the executor that receives them.
+ROWS_IN_MEMORY = 1 << 18
 
 
 def _starts(keys: np.ndarray) -> np.ndarray:
@@ -31,36 +33,41 @@ def _distinct(rows: np.ndarray) -> np.ndarray:
     return rows[new]
 
 
+def _combined(held: list[np.ndarray], fields: list[str]) -> pa.RecordBatch:
+    """The distinct gathered rows, where each goes and whether it has met another.
+    ``held`` is emptied, so its arrays do not outlive their copy."""
+    rows = np.concatenate(held)
+    held.clear()
+    rows = _distinct(rows)
+    first = _starts(rows[:, 0])
+    met = ~first
+    met[:-1] |= ~first[1:]
+    spread = np.where(first, rows[:, 0], mix(rows.view(np.uint64).sum(axis=1, dtype=np.uint64)).view(np.int64))
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (spread, *rows.T, met.astype(np.int64))], fields)
+
+
 def rows_that_meet(docs: DataFrame, rows_of: Callable[[pa.RecordBatch], np.ndarray], names: list[str]) -> DataFrame:
     """Distinct rows whose first column, the key, two or more of them have.
 
     ``rows_of`` turns a batch of ``docs`` (with a column ``text``) into an array
     of whole numbers with the columns ``names``. Keys are sorted and compared
-    with their neighbours, first within a task. Of each key a task sends one row
-    to the place where tasks compare; its other rows are known to meet and are
-    spread evenly. So no key gathers more rows than there are tasks, however
-    common it is.
+    with their neighbours, first within the rows that a task gathers. Of each key
+    these send one row to the place where they are compared with others; the
+    key's other rows are known to meet and are spread evenly. So no key sends
+    more rows to one place than there are such gatherings, however common it is.
     """
     fields = ["spread", *names, "met"]
 
-    def combined(held: list[np.ndarray]) -> pa.RecordBatch:
-        rows = _distinct(np.concatenate(held))
-        first = _starts(rows[:, 0])
-        met = ~first
-        met[:-1] |= ~first[1:]
-        spread = np.where(first, rows[:, 0], mix(rows.astype(np.uint64).sum(axis=1, dtype=np.uint64)).view(np.int64))
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in (spread, *rows.T, met.astype(np.int64))], fields)
-
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
         for batch in small_batches(batches):
             held.append(rows_of(batch))
             count += len(held[-1])
             if count > ROWS_IN_MEMORY:
-                yield combined(held)
-                held, count = [], 0
+                yield _combined(held, fields)
+                count = 0
         if count:
-            yield combined(held)
+            yield _combined(held, fields)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [np.column_stack([c.to_numpy() for c in b.columns[1:]]) for b in batches if b.num_rows]
