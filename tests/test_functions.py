@@ -98,3 +98,10 @@ def test_the_month_column_settles_day_and_month(spark):
     frame = spark.createDataFrame(rows, "d string, m string")
     got = [r[0] for r in frame.select(fn.date_id(fn.parse_multi_format_date(fn.settle_day_and_month("d", "m")))).collect()]
     assert got == [20230304, 20230304, 20230403, 20230403, 20230403, 20230425, 20230425, 20230505, 20230304, 20231201, None]
+
+
+def test_the_month_is_read_only_for_dates_that_have_two_readings(spark):
+    frame = spark.createDataFrame([("2023-03-04 10:00:00",), ("29-DEC-2020",), ("3/4/23",), (None,)], "d string")
+    month = F.raise_error(F.concat(F.lit("month read for "), F.coalesce("d", F.lit("null")))).cast("string")
+    got = [r[0] for r in frame.select(fn.settle_day_and_month("d", month)).collect()]
+    assert got == ["2023-03-04 10:00:00", "29-DEC-2020", "3/4/23", None]
