@@ -21,7 +21,7 @@ def test_gathered_rows_are_sorted_in_little_memory():
     finally:
         tracemalloc.stop()
     assert batch.num_rows == meeting.ROWS_IN_MEMORY
-    assert peak < 64 << 20
+    assert peak < 16 << 20
 
 
 def test_rows_meet_across_gathered_pieces(spark):
@@ -40,3 +40,15 @@ def test_rows_meet_across_gathered_pieces(spark):
     docs = spark.createDataFrame([(str(i),) for i in range(5)], "text string").coalesce(1)
     met = meeting.rows_that_meet(docs, rows_of, ["key", "id"]).distinct().collect()
     assert sorted((r["key"], r["id"]) for r in met) == [(0, i) for i in range(5)]
+
+
+def test_rows_from_all_tasks_are_compared_where_they_can_spill(spark):
+    """However many rows come to one place, no task holds them all in Python."""
+    docs = spark.createDataFrame([("1",), ("2",), ("2",)], "text string").repartition(3)
+
+    def rows_of(batch: pa.RecordBatch) -> np.ndarray:
+        return np.array([[key, int(text)] for text in batch.column("text").to_pylist() for key in (0, int(text))])
+
+    met = meeting.rows_that_meet(docs, rows_of, ["key", "id"])
+    assert {(r["key"], r["id"]) for r in met.collect()} == {(0, 1), (0, 2)}
+    assert met._jdf.queryExecution().analyzed().toString().count("MapInArrow") == 1

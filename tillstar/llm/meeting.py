@@ -8,7 +8,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tillstar.llm.words import mix, small_batches
 
@@ -16,7 +17,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Rows that a task gathers before it sorts them. Sorting and sending takes several
 #: times their size, in Python and once more in the executor that receives them.
-ROWS_IN_MEMORY = 1 << 18
+ROWS_IN_MEMORY = 1 << 16
 
 
 def _starts(keys: np.ndarray) -> np.ndarray:
@@ -47,7 +48,8 @@ def _combined(held: list[np.ndarray], fields: list[str]) -> pa.RecordBatch:
 
 
 def rows_that_meet(docs: DataFrame, rows_of: Callable[[pa.RecordBatch], np.ndarray], names: list[str]) -> DataFrame:
-    """Distinct rows whose first column, the key, two or more of them have.
+    """Rows whose first column, the key, two or more different ones have. A row
+    may come more than once.
 
     ``rows_of`` turns a batch of ``docs`` (with a column ``text``) into an array
     of whole numbers with the columns ``names``. Keys are sorted and compared
@@ -55,6 +57,7 @@ def rows_that_meet(docs: DataFrame, rows_of: Callable[[pa.RecordBatch], np.ndarr
     these send one row to the place where they are compared with others; the
     key's other rows are known to meet and are spread evenly. So no key sends
     more rows to one place than there are such gatherings, however common it is.
+    Spark sorts the rows of a place, on disk if need be.
     """
     fields = ["spread", *names, "met"]
 
@@ -69,22 +72,8 @@ def rows_that_meet(docs: DataFrame, rows_of: Callable[[pa.RecordBatch], np.ndarr
         if count:
             yield _combined(held, fields)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [np.column_stack([c.to_numpy() for c in b.columns[1:]]) for b in batches if b.num_rows]
-        if not parts:
-            return
-        # A row may come twice, once known to meet: that one is sorted last and counts.
-        rows = np.concatenate(parts)
-        rows = rows[np.lexsort(rows.T[::-1])]
-        last = np.ones(len(rows), dtype=bool)
-        last[:-1] = (rows[1:, :-1] != rows[:-1, :-1]).any(axis=1)
-        rows = rows[last]
-        first = _starts(rows[:, 0])
-        alone = first.copy()
-        alone[:-1] &= first[1:]
-        rows = rows[~alone | (rows[:, -1] == 1)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in rows[:, :-1].T], names)
-
     schema = ", ".join(f"{c} long" for c in fields)
-    return (docs.mapInArrow(emit, schema).repartition("spread")
-            .mapInArrow(compare, ", ".join(f"{c} long" for c in names)))
+    place, others = Window.partitionBy("spread", names[0]), F.struct(*names[1:])
+    return (docs.mapInArrow(emit, schema)
+            .withColumn("several", F.min(others).over(place) != F.max(others).over(place))
+            .where("met = 1 OR several").select(*names))
