@@ -163,3 +163,5 @@ def small_batches(batches: Iterator[pa.RecordBatch], text: str = "text",
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, "right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+        # Workers outlive their task; Arrow would keep the memory of batches that are gone.
+        pa.default_memory_pool().release_unused()
